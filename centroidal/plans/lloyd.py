@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centroidal.functions.vectors import is_fixed_clean
-from centroidal.operators.assign import nearest_struct
+from centroidal.operators.assign import distance_columns, nearest_of
 from centroidal.operators.model import Model
 
 HISTORY_SCHEMA = T.StructType(
@@ -89,11 +89,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def with_nearest(df: DataFrame, xs, model: Model) -> DataFrame:
+    """``df`` plus ``_b``: the nearest usable centroid as ``struct(dist_sq, cluster_id)``."""
+    with_d = df.select("*", *distance_columns(xs, model))
+    return with_d.withColumn("_b", nearest_of([F.col(f"_d{j}") for j in range(model.k)], model))
+
+
 def one_round(xcols: DataFrame, model: Model, dim: int) -> tuple[Model, Cost]:
     """Assign every point to ``model`` and average per cluster; returns (next model, cost)."""
     xs = [F.col(f"_x{i}") for i in range(dim)]
-    best = nearest_struct(xs, model)
-    labelled = xcols.select(best.alias("_b"), *xs)
+    labelled = with_nearest(xcols, xs, model).select("_b", *xs)
     cid = F.coalesce(F.col("_b.cluster_id"), F.lit(-1)).alias("cluster_id")
     agg = labelled.groupBy(cid).agg(
         F.count(F.lit(1)).alias("num_points"),
@@ -119,8 +124,7 @@ def one_round(xcols: DataFrame, model: Model, dim: int) -> tuple[Model, Cost]:
 def measure(xcols: DataFrame, model: Model, dim: int) -> Cost:
     """Cost of the points against ``model`` without building a next model."""
     xs = [F.col(f"_x{i}") for i in range(dim)]
-    best = nearest_struct(xs, model)
-    r = xcols.select(best.alias("_b")).agg(
+    r = with_nearest(xcols, xs, model).agg(
         F.sum("_b.dist_sq").alias("cost"),
         F.count(F.when(F.col("_b").isNull(), 1)).alias("u"),
         F.count(F.lit(1)).alias("n"),
@@ -224,17 +228,23 @@ def train_many(
             if not active:
                 return results
             parts = []
+            with_d = xcols
+            bests = []
+            for idx, name in enumerate(active):
+                model = current[name][1]
+                with_d = with_d.select("*", *distance_columns(xs, model, prefix=f"_d{idx}_"))
+                bests.append(nearest_of([F.col(f"_d{idx}_{j}") for j in range(model.k)], model))
             for idx, name in enumerate(active):
-                spec, (_, model) = state[name], current[name]
+                spec = state[name]
                 inside = F.lit(True) if spec.max_shard is None else F.col("_shard") <= F.lit(spec.max_shard)
-                best = nearest_struct(xs, model)
+                best = bests[idx]
                 parts.append(
                     F.struct(
                         F.lit(idx).alias("_run"),
                         F.when(inside, F.coalesce(best["cluster_id"], F.lit(-1))).alias("_cid"),
                     )
                 )
-            labelled = xcols.select(F.inline(F.array(*parts)), *xs).where(F.col("_cid").isNotNull())
+            labelled = with_d.select(F.inline(F.array(*parts)), *xs).where(F.col("_cid").isNotNull())
             agg = labelled.groupBy("_run", F.col("_cid").alias("cluster_id")).agg(
                 F.count(F.lit(1)).alias("num_points"), *[F.sum(f"_x{i}").alias(f"_s{i}") for i in range(dim)]
             )
