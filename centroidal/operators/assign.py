@@ -20,7 +20,10 @@ Two kernels compute the same labels:
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +34,10 @@ from centroidal.operators.model import Model
 
 UNROLL_LIMIT = 4096
 
+# Functions of this module run inside Python workers; ship them by value so
+# that executors need only pyspark, pandas and NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _columns(features: Column, dim: int) -> list[Column]:
     return [F.get(features, i) for i in range(dim)]

@@ -1,5 +1,420 @@
-"""Placeholder replaced below."""
-def _todo(spark, tables_dir):
-    raise NotImplementedError
-stream_ingest_lines = stream_assign_points = stream_cluster_counts = stream_merge_partials = _todo
-stream_hourly_cluster_counts = streaming_kmeans = _todo
+"""Streaming jobs over point lines, point versions and partial summaries.
+
+Every job reads its table as a stream, keeps its state in the query's
+checkpoint and writes through an exactly-once sink, so stopping and restarting
+a job (or losing executors) neither loses nor repeats input.  The functions
+taking ``(spark, tables_dir)`` run the stream over everything available
+(``availableNow``) and return the final result; ``start_*`` functions return
+the running query for long-lived use.
+
+State kept per key (point versions, batches, clusters) grows with the number
+of keys; on large inputs run these jobs with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import math
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from centroidal.functions.vectors import is_fixed_clean
+from centroidal.operators.assign import assign
+from centroidal.operators.model import Model
+from centroidal.plans import labelling
+from centroidal.plans.workspace import new_dir
+from centroidal.sources.point_lines import INGEST_POINT_FILES_SQL, POINT_DIM, classify
+from centroidal.streaming.io import ChangelogSink, latest_rows, read_stream, run_to_end
+
+DIM = POINT_DIM
+
+# Functions of this module run inside Python workers; ship them by value so
+# that executors need only pyspark, pandas and NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+# ---------------------------------------------------------------- ingest lines
+
+
+def start_ingest_lines(lines: DataFrame, output_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Parse streamed point lines into ``<out>/points`` and ``<out>/quarantine``.
+
+    Both tables are written per micro-batch into ``batch_id`` folders that a
+    replayed batch overwrites, so a restart from the checkpoint never
+    duplicates or drops a line.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        c = classify(batch, POINT_DIM).persist()
+        try:
+            c.where(F.col("reason").isNull()).select("file_name", "line_no", "features").write.mode("overwrite").parquet(
+                f"{output_dir}/points/batch_id={batch_id}"
+            )
+            c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
+                "overwrite"
+            ).parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
+        finally:
+            c.unpersist()
+
+    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def stream_ingest_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed rows of every valid streamed line (the quarantine is written beside them)."""
+    out = output_dir or new_dir(spark, "stream-ingest")
+    run_to_end(start_ingest_lines(read_stream(spark, _path(tables_dir, "point_lines")), out, f"{out}/_checkpoint"))
+    return spark.read.parquet(f"{out}/points").select("file_name", "line_no", "features")
+
+
+# ---------------------------------------------------------------- assign versions
+
+
+def assigned_versions(versions: DataFrame, model: Model) -> DataFrame:
+    """Distinct ``(point_id, revision)`` with usable vectors, labelled against ``model``."""
+    once = versions.dropDuplicates(["point_id", "revision"])
+    usable = once.where(is_fixed_clean(F.col("features"), DIM))
+    return assign(usable, model, dim=DIM)
+
+
+def start_assign_points(versions: DataFrame, model: Model, output_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Label streamed point versions into a Parquet file sink (exactly-once)."""
+    labelled = assigned_versions(versions, model).select("point_id", "revision", "cluster_id", "dist_sq")
+    w = (
+        labelled.writeStream.format("parquet")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def stream_assign_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Streamed point versions labelled against model M of run R, each version once."""
+    out = output_dir or new_dir(spark, "stream-assign")
+    _, _, model = labelling.saved_model(spark, tables_dir)
+    q = start_assign_points(read_stream(spark, _path(tables_dir, "points")), model, f"{out}/labels", f"{out}/_checkpoint")
+    run_to_end(q)
+    return spark.read.parquet(f"{out}/labels")
+
+
+# ---------------------------------------------------------------- running cluster counts
+
+# Per element a delta row carries the finite part of the value and counts of
+# NaN, +Infinity and −Infinity, so that removing a point subtracts exactly what
+# adding it added, and the mean is rebuilt with IEEE rules at the end.
+_PARTS = ("fin", "nan", "pinf", "ninf")
+
+
+def _delta_schema() -> T.StructType:
+    fields = [T.StructField("cluster_id", T.IntegerType()), T.StructField("sign", T.LongType())]
+    for i in range(DIM):
+        fields.append(T.StructField(f"fin{i}", T.DoubleType()))
+        for p in _PARTS[1:]:
+            fields.append(T.StructField(f"{p}{i}", T.LongType()))
+    return T.StructType(fields)
+
+
+_STATE_SCHEMA = T.StructType(
+    [T.StructField("revision", T.IntegerType()), T.StructField("cluster_id", T.IntegerType())]
+    + [T.StructField(f"x{i}", T.DoubleType()) for i in range(DIM)]
+)
+
+
+def _delta(cluster_id: int, sign: int, xs) -> dict:
+    row = {"cluster_id": int(cluster_id), "sign": sign}
+    for i, x in enumerate(xs):
+        x = float(x)
+        nan, pinf, ninf = math.isnan(x), x == math.inf, x == -math.inf
+        row[f"fin{i}"] = 0.0 if (nan or pinf or ninf) else sign * x
+        row[f"nan{i}"] = sign * int(nan)
+        row[f"pinf{i}"] = sign * int(pinf)
+        row[f"ninf{i}"] = sign * int(ninf)
+    return row
+
+
+def _follow_current_version(key, batches, state: GroupState):
+    """Keep each point's highest revision; emit a retraction and an insertion when it changes."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    top = rows.loc[rows["revision"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and int(top["revision"]) <= int(old[0]):
+        return
+    out = []
+    if old is not None and old[1] is not None and not pd.isna(old[1]):
+        out.append(_delta(old[1], -1, old[2:]))
+    cid = None if pd.isna(top["cluster_id"]) else int(top["cluster_id"])
+    xs = [float(top[f"x{i}"]) if cid is not None else None for i in range(DIM)]
+    if cid is not None:
+        out.append(_delta(cid, 1, xs))
+    state.update((int(top["revision"]), cid, *xs))
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in _delta_schema().fields])
+
+
+def cluster_count_changes(versions: DataFrame, model: Model) -> DataFrame:
+    """Streaming per-cluster sums over each point's current version."""
+    labelled = assign(versions, model, dim=DIM, dist_col=None)
+    slim = labelled.select(
+        "point_id",
+        "revision",
+        "cluster_id",
+        *[F.get(F.col("features"), i).alias(f"x{i}") for i in range(DIM)],
+    )
+    deltas = slim.groupBy("point_id").applyInPandasWithState(
+        _follow_current_version,
+        outputStructType=_delta_schema(),
+        stateStructType=_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    sums = [F.sum("sign").alias("num_points")]
+    for i in range(DIM):
+        sums += [F.sum(f"{p}{i}").alias(f"{p}{i}") for p in _PARTS]
+    return deltas.groupBy("cluster_id").agg(*sums)
+
+
+def mean_from_parts(i: int) -> F.Column:
+    """Element i of the mean, with the IEEE result of summing the non-finite values."""
+    n = F.col("num_points").cast("double")
+    nan, pinf, ninf = F.col(f"nan{i}"), F.col(f"pinf{i}"), F.col(f"ninf{i}")
+    return (
+        F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
+        .when(pinf > 0, F.lit(math.inf))
+        .when(ninf > 0, F.lit(-math.inf))
+        .otherwise(F.col(f"fin{i}") / n)
+    )
+
+
+def stream_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Running count and mean per cluster of model M over every point's highest revision."""
+    out = output_dir or new_dir(spark, "stream-counts")
+    _, _, model = labelling.saved_model(spark, tables_dir)
+    changes = cluster_count_changes(read_stream(spark, _path(tables_dir, "points")), model)
+    q = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(ChangelogSink(f"{out}/changes"))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    return current_cluster_counts(spark, f"{out}/changes")
+
+
+def current_cluster_counts(spark: SparkSession, changes_path: str) -> DataFrame:
+    cur = latest_rows(spark, changes_path, ["cluster_id"]).where(F.col("num_points") > 0)
+    return cur.select("cluster_id", "num_points", F.array(*[mean_from_parts(i) for i in range(DIM)]).alias("center"))
+
+
+# ---------------------------------------------------------------- merge partial summaries
+
+
+def partial_element_sums(partials: DataFrame) -> DataFrame:
+    """Streaming sums per (run, iteration, cluster, position) of deduplicated partials.
+
+    Position −1 carries the point count and the range of centre lengths;
+    positions 0… carry Σ n·c.  Rows with n = 0 are ignored.
+    """
+    once = partials.dropDuplicates(["batch_id", "cluster_id"]).where(F.col("num_points") != 0)
+    n = F.col("num_points")
+    head = F.struct(
+        F.lit(-1).alias("pos"), F.lit(None).cast("double").alias("v"), n.alias("n"), F.size("center").alias("len")
+    )
+    elems = F.transform(
+        F.col("center"),
+        lambda x, i: F.struct(i.alias("pos"), (x * n.cast("double")).alias("v"), F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("int").alias("len")),
+    )
+    rows = once.select("run", "iteration", "cluster_id", F.inline(F.concat(F.array(head), elems)))
+    return rows.groupBy("run", "iteration", "cluster_id", "pos").agg(
+        F.sum("v").alias("sum_v"), F.sum("n").alias("sum_n"), F.min("len").alias("lo"), F.max("len").alias("hi")
+    )
+
+
+def merged_from_elements(elements: DataFrame) -> DataFrame:
+    """Assemble merged centroids from per-position sums (at most d values per group)."""
+    keys = ["run", "iteration", "cluster_id"]
+    heads = elements.where(F.col("pos") == -1).select(*keys, F.col("sum_n").alias("num_points"), "lo", "hi")
+    vecs = (
+        elements.where(F.col("pos") >= 0)
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "sum_v"))).alias("_e"))
+    )
+    j = heads.join(vecs, keys, "left")
+    n = F.col("num_points").cast("double")
+    center = F.when(F.col("hi") == 0, F.array().cast("array<double>")).when(
+        F.col("lo") == F.col("hi"), F.transform(F.col("_e"), lambda e: e["sum_v"] / n)
+    )
+    return j.select(*keys, F.col("num_points").cast("bigint").alias("num_points"), center.alias("center"))
+
+
+def stream_merge_partials(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per (run, iteration, cluster) weighted merge of streamed partials, each batch counted once."""
+    out = output_dir or new_dir(spark, "stream-merge")
+    elements = partial_element_sums(read_stream(spark, _path(tables_dir, "partial_summaries")))
+    q = (
+        elements.writeStream.outputMode("update")
+        .foreachBatch(ChangelogSink(f"{out}/changes"))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    return merged_from_elements(latest_rows(spark, f"{out}/changes", ["run", "iteration", "cluster_id", "pos"]))
+
+
+# ---------------------------------------------------------------- hourly counts
+
+LATE_LIMIT = "31 days"
+
+
+def hourly_counts(versions: DataFrame, model: Model, late_limit: str = LATE_LIMIT) -> DataFrame:
+    """Labelled versions per UTC hour of observation and cluster, late rows within the limit included.
+
+    The watermark on ``observed_at`` bounds both the deduplication state and the
+    open windows: rows observed more than ``late_limit`` before the latest
+    observation seen so far are treated as too late.
+    """
+    timed = versions.withWatermark("observed_at", late_limit)
+    once = timed.dropDuplicatesWithinWatermark(["point_id", "revision"])
+    usable = once.where(is_fixed_clean(F.col("features"), DIM))
+    labelled = assign(usable, model, dim=DIM, dist_col=None)
+    g = labelled.groupBy(F.window("observed_at", "1 hour"), "cluster_id").agg(F.count(F.lit(1)).alias("num_versions"))
+    return g.select(F.col("window.start").alias("window_start"), "cluster_id", "num_versions")
+
+
+def stream_hourly_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = output_dir or new_dir(spark, "stream-hourly")
+    _, _, model = labelling.saved_model(spark, tables_dir)
+    counts = hourly_counts(read_stream(spark, _path(tables_dir, "points")), model)
+    q = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(ChangelogSink(f"{out}/changes"))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    return latest_rows(spark, f"{out}/changes", ["window_start", "cluster_id"])
+
+
+# ---------------------------------------------------------------- online k-means
+
+
+class OnlineKMeans:
+    """``foreachBatch`` target that updates a k-means model with every micro-batch.
+
+    Batch n labels its usable points against model n−1 and moves each centroid
+    to the weighted mean of its old position (weight: its count times
+    ``decay``) and the batch's points.  Model n is written to
+    ``<path>/batch_id=<n>``, so a replayed batch recomputes the same model from
+    model n−1.  The first batch seeds the model with its first k points by
+    ``point_id`` when no initial model is given.
+    """
+
+    def __init__(self, path: str, k: int = 10, decay: float = 1.0, initial: Model | None = None):
+        self.path, self.k, self.decay, self.initial = path.rstrip("/"), k, decay, initial
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> Model | None:
+        from centroidal.plans.workspace import list_dirs
+
+        done = sorted(int(d.split("=")[1]) for d in list_dirs(spark, self.path) if d.startswith("batch_id="))
+        done = [b for b in done if b < batch_id]
+        if not done:
+            return self.initial
+        return Model.of(spark.read.parquet(f"{self.path}/batch_id={done[-1]}").collect())
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pts = batch.where(is_fixed_clean(F.col("features"), DIM))
+        model = self._previous(spark, batch_id)
+        if model is None:
+            rows = pts.orderBy("point_id").limit(self.k).collect()
+            if len(rows) < self.k:
+                return
+            model = Model.of([{"cluster_id": i, "num_points": 0, "center": r["features"]} for i, r in enumerate(rows)])
+        lab = assign(pts, model, dim=DIM, dist_col=None).where(F.col("cluster_id") != -1)
+        sums = lab.groupBy("cluster_id").agg(
+            F.count(F.lit(1)).alias("n"), *[F.sum(F.get(F.col("features"), i)).alias(f"s{i}") for i in range(DIM)]
+        )
+        got = {r["cluster_id"]: r for r in sums.collect()}
+        rows = []
+        for c in model.centroids:
+            w_old = c.num_points * self.decay
+            r = got.get(c.cluster_id)
+            if r is None:
+                rows.append((c.cluster_id, int(round(w_old)), list(c.center)))
+                continue
+            total = w_old + r["n"]
+            center = [(x * w_old + r[f"s{i}"]) / total for i, x in enumerate(c.center)]
+            rows.append((c.cluster_id, int(round(total)), center))
+        schema = "cluster_id int, num_points bigint, center array<double>"
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+
+def streaming_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Online k-means over the point stream; returns the model after the last micro-batch."""
+    out = output_dir or new_dir(spark, "stream-kmeans")
+    versions = read_stream(spark, _path(tables_dir, "points"))
+    q = (
+        versions.writeStream.foreachBatch(OnlineKMeans(f"{out}/models", k=k))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    from centroidal.plans.workspace import list_dirs
+
+    last = sorted(int(d.split("=")[1]) for d in list_dirs(spark, f"{out}/models") if d.startswith("batch_id="))[-1]
+    return spark.read.parquet(f"{out}/models/batch_id={last}")
+
+
+# Reference SQL (DuckDB) for the final results of the streaming jobs.
+def _versions_sql() -> str:
+    return """
+usable_versions AS (
+  SELECT DISTINCT ON (point_id, revision) point_id, revision, observed_at, features FROM points
+  WHERE features IS NOT NULL AND len(features) = 6 AND len(list_filter(features, lambda x: x IS NULL)) = 0
+  ORDER BY point_id, revision
+)"""
+
+
+_LABELLED_VERSIONS = (
+    f"WITH {_versions_sql()}, {labelling.MODEL_SQL}, {labelling.nearest_sql('usable_versions', 'point_id, revision')}"
+)
+
+STREAM_INGEST_LINES_SQL = INGEST_POINT_FILES_SQL
+
+STREAM_ASSIGN_POINTS_SQL = _LABELLED_VERSIONS + "\nSELECT point_id, revision, cluster_id, dist_sq FROM labels"
+
+STREAM_HOURLY_CLUSTER_COUNTS_SQL = (
+    _LABELLED_VERSIONS
+    + """
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', v.observed_at)) AS window_start, l.cluster_id, count(*)::BIGINT AS num_versions
+FROM labels l JOIN usable_versions v USING (point_id, revision)
+GROUP BY 1, 2"""
+)
+
+
+def _cluster_counts_sql() -> str:
+    from centroidal.plans.point_versions import CURRENT_POINTS_SQL
+
+    mean = ", ".join(f"sum(p.features[{i}]) / count(*)" for i in range(1, 7))
+    return f"""WITH {CURRENT_POINTS_SQL}, {labelling.MODEL_SQL}, {labelling.nearest_sql('usable_points', 'point_id')}
+SELECT l.cluster_id, count(*)::BIGINT AS num_points, [{mean}] AS center
+FROM labels l JOIN usable_points p USING (point_id)
+GROUP BY l.cluster_id"""
+
+
+STREAM_CLUSTER_COUNTS_SQL = _cluster_counts_sql()
