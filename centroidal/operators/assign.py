@@ -105,51 +105,106 @@ def assign(
     return with_best.select(*[F.col(c) for c in points.columns], F.inline(F.array(F.struct(*fields))))
 
 
-def _assign_arrow(points, model, features, cluster_col, dist_col, dim) -> DataFrame:
-    spark = points.sparkSession
+def nearest_numpy(x: np.ndarray, ids: np.ndarray, centers: np.ndarray):
+    """Nearest usable centroid for each row of ``x``: (ids with −1 for none, distances).
+
+    Distances are summed in element order like the SQL kernel; centroids are
+    visited in ascending id order and only a strictly smaller distance wins, so
+    ties go to the lower id.  NaN never compares smaller, so it never wins.
+    """
+    n, dim = x.shape
+    best_d = np.full(n, np.inf)
+    best_i = np.full(n, -1, dtype=np.int64)
+    order = np.argsort(ids, kind="stable")
+    with np.errstate(over="ignore", invalid="ignore"):
+        for j in order:
+            dist = np.zeros(n)
+            for i in range(dim):
+                diff = x[:, i] - centers[j, i]
+                dist = dist + diff * diff
+            better = (dist < DOUBLE_MAX) & (dist < best_d)
+            best_d = np.where(better, dist, best_d)
+            best_i = np.where(better, ids[j], best_i)
+    return best_i, best_d
+
+
+def _clean_matrix(values: list, ok, dim: int):
+    """Stack the rows flagged ``ok`` (checked by Spark: NULL elements look like NaN here)."""
+    ok = np.asarray(ok, dtype=bool)
+    x = np.zeros((len(values), dim), dtype=np.float64)
+    if ok.any():
+        x[ok] = np.array([list(v) for v, good in zip(values, ok) if good], dtype=np.float64)
+    return ok, x
+
+
+def _model_arrays(model: Model, dim: int):
     ids = np.array(model.ids, dtype=np.int64)
     centers = np.array([list(c.center) for c in model.centroids], dtype=np.float64).reshape(len(ids), dim)
-    shared = spark.sparkContext.broadcast((ids, centers))
+    return ids, centers
+
+
+def _assign_arrow(points, model, features, cluster_col, dist_col, dim) -> DataFrame:
+    spark = points.sparkSession
+    shared = spark.sparkContext.broadcast(_model_arrays(model, dim))
+    flagged = points.withColumn("_ok", is_fixed_clean(F.col(features), dim))
     fields = list(points.schema.fields) + [T.StructField(cluster_col, T.IntegerType(), True)]
     if dist_col:
         fields.append(T.StructField(dist_col, T.DoubleType(), True))
     schema = T.StructType(fields)
-    fidx = features
 
     def kernel(batches):
         import pandas as pd
 
-        cids, cs = shared.value
+        ids, centers = shared.value
         for pdf in batches:
-            vals = pdf[fidx].tolist()
-            ok = np.array(
-                [v is not None and len(v) == dim and all(x is not None for x in v) for v in vals], dtype=bool
-            )
-            n = len(vals)
-            x = np.zeros((n, dim), dtype=np.float64)
-            if ok.any():
-                x[ok] = np.array([list(v) for v, good in zip(vals, ok) if good], dtype=np.float64)
-            best_d = np.full(n, np.inf)
-            best_i = np.full(n, -1, dtype=np.int64)
-            with np.errstate(over="ignore", invalid="ignore"):
-                for j in range(len(cids)):
-                    dist = np.zeros(n)
-                    for i in range(dim):
-                        diff = x[:, i] - cs[j, i]
-                        dist = dist + diff * diff
-                    better = (dist < DOUBLE_MAX) & (dist < best_d)
-                    best_d = np.where(better, dist, best_d)
-                    best_i = np.where(better, cids[j], best_i)
-            cid = pd.array(np.where(ok, best_i, 0), dtype="Int32")
+            ok, x = _clean_matrix(pdf[features].tolist(), pdf.pop("_ok").to_numpy(), dim)
+            best_i, best_d = nearest_numpy(x, ids, centers)
+            cid = pd.array(best_i, dtype="Int32")
             cid[~ok] = pd.NA
             pdf[cluster_col] = cid
             if dist_col:
                 d = pd.array(best_d, dtype="Float64")
-                d[(best_i == -1) | ~ok] = pd.NA
+                d[np.isinf(best_d) | ~ok] = pd.NA
                 pdf[dist_col] = d
             yield pdf
 
-    return points.mapInPandas(kernel, schema)
+    return flagged.mapInPandas(kernel, schema)
+
+
+def chosen_centroids(points: DataFrame, models: list[Model], features: str = "features", dim: int | None = None) -> DataFrame:
+    """Distinct ``(model, cluster_id)`` pairs: which centroid of each model some point chooses.
+
+    Many models are evaluated in one pass by a NumPy kernel over Arrow batches;
+    each batch emits only its distinct choices, so the output is bounded by the
+    total number of centroids per batch.  Points without a usable centroid
+    choose nothing.
+    """
+    dims = {m.dim for m in models if m.k}
+    dim = dim if dim is not None else (dims.pop() if len(dims) == 1 else None)
+    if dim is None:
+        raise ValueError("models must share one dimension")
+    spark = points.sparkSession
+    shared = spark.sparkContext.broadcast([_model_arrays(m, dim) for m in models])
+    schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("cluster_id", T.IntegerType())])
+
+    def kernel(batches):
+        import pandas as pd
+
+        arrays = shared.value
+        for pdf in batches:
+            ok, x = _clean_matrix(pdf[features].tolist(), pdf["_ok"].to_numpy(), dim)
+            x = x[ok]
+            out = []
+            for m, (ids, centers) in enumerate(arrays):
+                if len(ids) == 0 or len(x) == 0:
+                    continue
+                best_i, _ = nearest_numpy(x, ids, centers)
+                for cid in np.unique(best_i[best_i != -1]):
+                    out.append((m, int(cid)))
+            yield pd.DataFrame(out, columns=["model", "cluster_id"]).astype({"model": "int32", "cluster_id": "int32"})
+
+    flagged = points.select(features, is_fixed_clean(F.col(features), dim).alias("_ok"))
+    return flagged.mapInPandas(kernel, schema).distinct()
 
 
 def centroid_distances(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import DOUBLE_MAX
 from centroidal.functions.vectors import is_fixed_clean
-from centroidal.operators.assign import assign, centroid_distances, nearest_struct
+from centroidal.operators.assign import assign, centroid_distances, chosen_centroids, distance_columns, nearest_of
 from centroidal.operators.model import Model, collect_model
 from centroidal.operators.ordering import number_rows
 from centroidal.plans.point_versions import CURRENT_POINTS_SQL, current
@@ -246,7 +246,10 @@ def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, s
     xs = [F.get(F.col("features"), i) for i in range(POINT_DIM)]
     cols = pts.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)])
     xcols = [F.col(f"_x{i}") for i in range(POINT_DIM)]
-    best = nearest_struct(xcols, model)
+    sampled = F.rand(seed) < F.lit(rate) if rate < 1.0 else F.lit(True)
+    cols = cols.select("*", sampled.alias("_s"), *distance_columns(xcols, model))
+    cols = cols.withColumn("_b", nearest_of([F.col(f"_d{j}") for j in range(model.k)], model))
+    best = F.col("_b")
     tame = F.lit(True)
     for x in xcols:
         tame = tame & (F.abs(x) <= F.lit(bound))
@@ -258,8 +261,7 @@ def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, s
         counted = F.when(tame, F.lit(True)).otherwise(best.isNotNull())
     else:
         counted = best.isNotNull()
-    sampled = F.rand(seed) < F.lit(rate) if rate < 1.0 else F.lit(True)
-    sampled_cost = F.when(sampled, F.when(best["cluster_id"] != -1, best["dist_sq"]))
+    sampled_cost = F.when(F.col("_s"), F.when(best["cluster_id"] != -1, best["dist_sq"]))
     r = cols.agg(F.count(F.when(counted, 1)).alias("n"), F.sum(sampled_cost).alias("c")).first()
     est = None if r["c"] is None else float(r["c"]) / rate
     return spark.createDataFrame([(est, int(r["n"]))], "est_cost double, n_points bigint")
@@ -374,16 +376,9 @@ def lost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in rows:
         models.setdefault((r["run_dir"], r["run"], r["iteration"]), []).append(r)
     pts = current(spark, tables_dir).where(is_fixed_clean(F.col("features"), POINT_DIM))
-    xs = [F.get(F.col("features"), i) for i in range(POINT_DIM)]
     keys = sorted(models)
-    choices = F.array(
-        *[
-            F.struct(F.lit(i).alias("_run"), F.coalesce(nearest_struct(xs, Model.of(models[key]))["cluster_id"], F.lit(-1)).alias("_cid"))
-            for i, key in enumerate(keys)
-        ]
-    )
-    chosen = pts.select(F.inline(choices)).distinct().collect()
-    picked = {(r["_run"], r["_cid"]) for r in chosen}
+    chosen = chosen_centroids(pts, [Model.of(models[key]) for key in keys], dim=POINT_DIM).collect()
+    picked = {(r["model"], r["cluster_id"]) for r in chosen}
     lost = [
         (key[1], int(key[2]), int(r["cluster_id"]))
         for i, key in enumerate(keys)
@@ -391,3 +386,19 @@ def lost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         if (i, r["cluster_id"]) not in picked
     ]
     return spark.createDataFrame(lost, "run string, iteration int, cluster_id int")
+
+
+LOST_CLUSTERS_SQL = f"""WITH {SAVED_HISTORY_SQL}, {CURRENT_POINTS_SQL},
+last AS (SELECT run_dir, max(iteration) AS it FROM saved_history GROUP BY run_dir),
+last_models AS (SELECT h.* FROM saved_history h JOIN last l ON h.run_dir = l.run_dir AND h.iteration = l.it),
+six AS (
+  SELECT * FROM last_models WHERE run_dir IN
+    (SELECT run_dir FROM last_models GROUP BY run_dir HAVING min(len(center)) = 6 AND max(len(center)) = 6)
+),
+pairs AS (SELECT m.run_dir, p.point_id, m.cluster_id, {_DIST_SQL} AS dist_sq FROM usable_points p, six m),
+best AS (
+  SELECT run_dir, point_id, cluster_id FROM pairs WHERE dist_sq < 1.7976931348623157e308
+  QUALIFY row_number() OVER (PARTITION BY run_dir, point_id ORDER BY dist_sq, cluster_id) = 1
+),
+chosen AS (SELECT DISTINCT run_dir, cluster_id FROM best)
+SELECT s.run, s.iteration, s.cluster_id FROM six s ANTI JOIN chosen c ON s.run_dir = c.run_dir AND s.cluster_id = c.cluster_id"""

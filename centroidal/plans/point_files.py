@@ -31,13 +31,13 @@ def scan_point_shards(spark: SparkSession, tables_dir: str, n_files: int = 10) -
 SCAN_POINT_SHARDS_SQL = pl.SCAN_POINT_SHARDS_SQL
 
 
-def ingest(point_lines: DataFrame, output_dir: str) -> tuple[str, str]:
+def ingest(point_lines: DataFrame, output_dir: str, dim: int = pl.POINT_DIM) -> tuple[str, str]:
     """Write valid lines to ``<out>/points`` and invalid ones to ``<out>/quarantine``.
 
     Both come from one classified plan; each write replaces what a previous run
     left there, so a rerun never duplicates rows.  Returns the two folders.
     """
-    classified = pl.classify(point_lines, pl.POINT_DIM).select("file_name", "line_no", "line", "reason", "features")
+    classified = pl.classify(point_lines, dim).select("file_name", "line_no", "line", "reason", "features")
     points_dir, quarantine_dir = f"{output_dir}/points", f"{output_dir}/quarantine"
     classified.where(F.col("reason").isNull()).select("file_name", "line_no", "features").write.mode(
         "overwrite"
