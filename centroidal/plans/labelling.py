@@ -76,7 +76,7 @@ pairs AS (
 ),
 best AS (
   SELECT {key}, cluster_id, dist_sq FROM pairs
-  WHERE dist_sq < 1.7976931348623157e308
+  WHERE NOT isnan(dist_sq) AND dist_sq < 1.7976931348623157e308
   QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY dist_sq, cluster_id) = 1
 ),
 labels AS (
@@ -397,7 +397,7 @@ six AS (
 ),
 pairs AS (SELECT m.run_dir, p.point_id, m.cluster_id, {_DIST_SQL} AS dist_sq FROM usable_points p, six m),
 best AS (
-  SELECT run_dir, point_id, cluster_id FROM pairs WHERE dist_sq < 1.7976931348623157e308
+  SELECT run_dir, point_id, cluster_id FROM pairs WHERE NOT isnan(dist_sq) AND dist_sq < 1.7976931348623157e308
   QUALIFY row_number() OVER (PARTITION BY run_dir, point_id ORDER BY dist_sq, cluster_id) = 1
 ),
 chosen AS (SELECT DISTINCT run_dir, cluster_id FROM best)

@@ -119,7 +119,7 @@ def vector_add(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _PAIRS_SQL = """
 pairs AS (
-  SELECT point_id, arg_min(features, revision) AS a, arg_max(features, revision) AS b
+  SELECT point_id, first(features ORDER BY revision) AS a, first(features ORDER BY revision DESC) AS b
   FROM points GROUP BY point_id HAVING min(revision) <> max(revision)
 )"""
 

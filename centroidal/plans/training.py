@@ -125,7 +125,7 @@ def lloyd_sql(points: str, key: str, seeds: str, rounds: int, extra_label: bool
         parts.append(
             f"""best_{t} AS (
   SELECT {pk}, m.cluster_id, {dist} AS dist_sq FROM {points} p, model_{t - 1} m
-  WHERE {dist} < {_MAX}
+  WHERE NOT isnan({dist}) AND {dist} < {_MAX}
   QUALIFY row_number() OVER (PARTITION BY {pk} ORDER BY dist_sq, m.cluster_id) = 1
 ),
 labels_{t} AS (

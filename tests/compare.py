@@ -100,6 +100,19 @@ def compare(spark_rows, ref_rows, key_idx: list[int] | None = None, rel: float =
     cb = Counter(tuple(_norm(x, 9) for x in r) for r in ref_rows)
     only_a = list((ca - cb).elements())
     only_b = list((cb - ca).elements())
+    # rows that differ only by rounding at the ninth digit: pair them by tolerance
+    if only_a and len(only_a) == len(only_b) and len(only_a) < 2000:
+        raw_a = [r for r in spark_rows if tuple(_norm(x, 9) for x in r) in set(only_a)]
+        raw_b = [r for r in ref_rows if tuple(_norm(x, 9) for x in r) in set(only_b)]
+        unmatched = list(raw_b)
+        left = []
+        for a in raw_a:
+            hit = next((i for i, b in enumerate(unmatched) if _close(list(a), list(b), rel)), None)
+            if hit is None:
+                left.append(a)
+            else:
+                unmatched.pop(hit)
+        only_a, only_b = left, unmatched
     if only_a or only_b:
         problems.append(f"{len(only_a)} rows only in spark, e.g. {only_a[:2]}; {len(only_b)} only in reference, e.g. {only_b[:2]}")
     return problems
