@@ -44,21 +44,47 @@ def _columns(features: Column, dim: int) -> list[Column]:
 
 
 def distance_columns(xs: list[Column], model: Model, prefix: str = "_d") -> list[Column]:
-    """One squared-distance column per centroid, named ``<prefix><position>``."""
+    """One squared-distance expression per centroid, named ``<prefix><position>``."""
     return [fixed_squared_distance(xs, c.center).alias(f"{prefix}{j}") for j, c in enumerate(model.centroids)]
 
 
 def nearest_of(distances: list[Column], model: Model) -> Column:
-    """``struct(dist_sq, cluster_id)`` of the least usable distance, ties to the lower id, or NULL."""
+    """``struct(dist_sq, cluster_id)`` of the least usable distance, ties to the lower id, or NULL.
+
+    A single expression, for plans that evaluate it once per row; ``add_nearest``
+    is the faster form for large inputs.
+    """
     cands = [
         F.when(d < F.lit(DOUBLE_MAX), F.struct(d.alias("dist_sq"), F.lit(c.cluster_id).alias("cluster_id")))
         for d, c in zip(distances, model.centroids)
     ]
     if not cands:
         return F.lit(None).cast("struct<dist_sq:double,cluster_id:int>")
-    if len(cands) == 1:
-        return cands[0]
-    return F.least(*cands)
+    return cands[0] if len(cands) == 1 else F.least(*cands)
+
+
+def add_nearest(df: DataFrame, xs: list[Column], model: Model, out: str = "_b", prefix: str = "_d") -> DataFrame:
+    """Add ``out`` = ``struct(dist_sq, cluster_id)`` of the nearest usable centroid (or NULL).
+
+    Three projections, each value computed once per row: the squared distance
+    to every centroid; their minimum over usable distances (below the largest
+    finite double, so NaN and overflow drop out) as a plain ``least``; then the
+    id of the first centroid in ascending id order at that minimum, so ties go
+    to the lower id.  All of it is primitive arithmetic in generated code.
+    """
+    if model.k == 0:
+        return df.withColumn(out, F.lit(None).cast("struct<dist_sq:double,cluster_id:int>"))
+    names = [f"{prefix}{j}" for j in range(model.k)]
+    with_d = df.select("*", *[d.alias(n) for d, n in zip(distance_columns(xs, model, prefix), names)])
+    usable = [F.when(F.col(n) < F.lit(DOUBLE_MAX), F.col(n)) for n in names]
+    low = f"{prefix}min"
+    with_min = with_d.withColumn(low, usable[0] if len(usable) == 1 else F.least(*usable))
+    pick = None
+    for n, c in sorted(zip(names, model.centroids), key=lambda pair: pair[1].cluster_id):
+        cond = F.col(n) == F.col(low)
+        pick = F.when(cond, F.lit(c.cluster_id)) if pick is None else pick.when(cond, F.lit(c.cluster_id))
+    best = F.when(F.col(low).isNotNull(), F.struct(F.col(low).alias("dist_sq"), pick.alias("cluster_id")))
+    return with_min.withColumn(out, best).drop(*names, low)
 
 
 def nearest_struct(xs: list[Column], model: Model) -> Column:
@@ -92,11 +118,8 @@ def assign(
         raise ValueError(f"unknown assignment method {method!r}")
     f = F.col(features)
     valid = is_fixed_clean(f, dim)
-    # Distances are their own columns so that each is computed once; the
-    # nearest one is picked in the next projection.
-    with_d = points.select("*", *distance_columns(_columns(f, dim), model))
-    dists = [F.col(f"_d{j}") for j in range(model.k)]
-    with_best = with_d.withColumn("_best", F.when(valid, nearest_of(dists, model)))
+    with_best = add_nearest(points, _columns(f, dim), model, out="_best")
+    with_best = with_best.withColumn("_best", F.when(valid, F.col("_best")))
     fields = [F.when(valid, F.coalesce(F.col("_best.cluster_id"), F.lit(-1))).alias(cluster_col)]
     if dist_col:
         fields.append(F.col("_best.dist_sq").alias(dist_col))

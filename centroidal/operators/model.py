@@ -106,9 +106,23 @@ class Model:
         return True
 
 
-def collect_model(df: DataFrame, max_values: int = MAX_MODEL_VALUES) -> Model:
-    """Collect a ``cluster_id, num_points, center`` table as a model, with a size check."""
+MAX_CENTROIDS = 1_000_000
+
+
+def collect_model(df: DataFrame, max_values: int = MAX_MODEL_VALUES, checked: bool = False) -> Model:
+    """Collect a ``cluster_id, num_points, center`` table as a model, with a size check.
+
+    The size is measured first, so an oversized table is refused before any of
+    it reaches the driver.  ``checked=True`` skips that pass for inputs already
+    known to be one saved model (bounded by its file), reading at most
+    ``MAX_CENTROIDS`` + 1 rows and failing if there are more.
+    """
     sized = df.select("cluster_id", "num_points", "center")
+    if checked:
+        rows = sized.limit(MAX_CENTROIDS + 1).collect()
+        if len(rows) > MAX_CENTROIDS:
+            raise ValueError(f"model has more than {MAX_CENTROIDS} centroids")
+        return Model.of(rows)
     probe = sized.select(F.count(F.lit(1)).alias("k"), F.max(F.size("center")).alias("d")).first()
     k, d = int(probe["k"] or 0), int(probe["d"] or 0)
     if k * max(d, 1) > max_values:

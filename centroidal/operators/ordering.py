@@ -5,7 +5,9 @@ the rows are range-partitioned and sorted by Spark, saved to the checkpoint
 folder (so the order is fixed and survives lost executors), each sorted
 partition is counted, and a row's number is its place in its partition plus
 the rows of all earlier partitions.  The offset table has one row per
-partition, so broadcasting it is bounded by the partition count.
+partition, so broadcasting it is bounded by the partition count.  The input
+is cached while the sort samples its range bounds and sorts, so it is
+computed once.
 """
 
 from __future__ import annotations
@@ -19,12 +21,16 @@ from centroidal.plans.workspace import shared_dir
 def number_rows(df: DataFrame, order_by: list, out_col: str = "position") -> DataFrame:
     """``df`` with ``out_col`` = 1-based place in ``order_by`` order (keys must be unique)."""
     shared_dir(df.sparkSession)
-    ordered = (
-        df.orderBy(*order_by)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    source = df.persist()
+    try:
+        ordered = (
+            source.orderBy(*order_by)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))

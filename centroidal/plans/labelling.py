@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import DOUBLE_MAX
 from centroidal.functions.vectors import is_fixed_clean
-from centroidal.operators.assign import assign, centroid_distances, chosen_centroids, distance_columns, nearest_of
+from centroidal.operators.assign import add_nearest, assign, centroid_distances, chosen_centroids
 from centroidal.operators.model import Model, collect_model
 from centroidal.operators.ordering import number_rows
 from centroidal.plans.point_versions import CURRENT_POINTS_SQL, current
@@ -47,9 +47,12 @@ def pick_run(history: DataFrame, dim: int = POINT_DIM):
 
 def saved_model(spark: SparkSession, tables_dir: str) -> tuple[str, int, Model]:
     """(run, iteration, model) of model M of run R."""
-    h = history_from_lines(table(spark, tables_dir, "centroid_lines"))
-    run_dir, run, last = pick_run(h)
-    model = collect_model(h.where((F.col("run_dir") == run_dir) & (F.col("iteration") == last)))
+    h = history_from_lines(table(spark, tables_dir, "centroid_lines")).persist()
+    try:
+        run_dir, run, last = pick_run(h)
+        model = collect_model(h.where((F.col("run_dir") == run_dir) & (F.col("iteration") == last)), checked=True)
+    finally:
+        h.unpersist()
     return run, last, model
 
 
@@ -247,8 +250,7 @@ def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, s
     cols = pts.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)])
     xcols = [F.col(f"_x{i}") for i in range(POINT_DIM)]
     sampled = F.rand(seed) < F.lit(rate) if rate < 1.0 else F.lit(True)
-    cols = cols.select("*", sampled.alias("_s"), *distance_columns(xcols, model))
-    cols = cols.withColumn("_b", nearest_of([F.col(f"_d{j}") for j in range(model.k)], model))
+    cols = add_nearest(cols.select("*", sampled.alias("_s")), xcols, model, out="_b")
     best = F.col("_b")
     tame = F.lit(True)
     for x in xcols:

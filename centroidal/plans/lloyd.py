@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centroidal.functions.vectors import is_fixed_clean
-from centroidal.operators.assign import distance_columns, nearest_of
+from centroidal.operators.assign import add_nearest
 from centroidal.operators.model import Model
 
 HISTORY_SCHEMA = T.StructType(
@@ -91,8 +91,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def with_nearest(df: DataFrame, xs, model: Model) -> DataFrame:
     """``df`` plus ``_b``: the nearest usable centroid as ``struct(dist_sq, cluster_id)``."""
-    with_d = df.select("*", *distance_columns(xs, model))
-    return with_d.withColumn("_b", nearest_of([F.col(f"_d{j}") for j in range(model.k)], model))
+    return add_nearest(df, xs, model, out="_b")
 
 
 def one_round(xcols: DataFrame, model: Model, dim: int) -> tuple[Model, Cost]:
@@ -231,9 +230,8 @@ def train_many(
             with_d = xcols
             bests = []
             for idx, name in enumerate(active):
-                model = current[name][1]
-                with_d = with_d.select("*", *distance_columns(xs, model, prefix=f"_d{idx}_"))
-                bests.append(nearest_of([F.col(f"_d{idx}_{j}") for j in range(model.k)], model))
+                with_d = add_nearest(with_d, xs, current[name][1], out=f"_b{idx}", prefix=f"_d{idx}_")
+                bests.append(F.col(f"_b{idx}"))
             for idx, name in enumerate(active):
                 spec = state[name]
                 inside = F.lit(True) if spec.max_shard is None else F.col("_shard") <= F.lit(spec.max_shard)

@@ -53,6 +53,20 @@ def new_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Tables that carry the data volume; the others are catalogues of models and requests.
+LARGE_TABLES = ("point_lines", "points", "partial_summaries")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str):
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A large table that arrives in fewer splits than the cluster has cores (a
+    file written as one big row group) is spread once, so parsing and labelling
+    use every core; inputs with enough splits are read as they are.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in LARGE_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
