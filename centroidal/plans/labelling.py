@@ -9,12 +9,14 @@ so labelling is a map-only pass over the points.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import DOUBLE_MAX
-from centroidal.functions.vectors import is_fixed_clean
-from centroidal.operators.assign import add_nearest, assign, centroid_distances, chosen_centroids
+from centroidal.functions.vectors import fixed_squared_distance, is_fixed_clean
+from centroidal.operators.assign import assign, centroid_distances, chosen_centroids, nearest_struct
 from centroidal.operators.model import Model, collect_model
 from centroidal.operators.ordering import number_rows
 from centroidal.plans.point_versions import CURRENT_POINTS_SQL, current
@@ -70,21 +72,22 @@ model AS (
 _DIST_SQL = " + ".join(f"(p.features[{i}] - m.center[{i}]) * (p.features[{i}] - m.center[{i}])" for i in range(1, 7))
 
 
-def nearest_sql(points_cte: str, key: str) -> str:
-    """CTE ``labels``: for each row of ``points_cte`` (key columns ``key``) cluster_id and dist_sq."""
+def nearest_sql(points_cte: str, key: str, suffix: str = "") -> str:
+    """CTE ``labels<suffix>``: for each row of ``points_cte`` (key columns ``key``) cluster_id and dist_sq."""
+    keys = ", ".join("p." + k for k in key.split(", "))
     return f"""
-pairs AS (
-  SELECT {', '.join('p.' + k for k in key.split(', '))}, m.cluster_id, {_DIST_SQL} AS dist_sq
+pairs{suffix} AS (
+  SELECT {keys}, m.cluster_id, {_DIST_SQL} AS dist_sq
   FROM {points_cte} p, model m
 ),
-best AS (
-  SELECT {key}, cluster_id, dist_sq FROM pairs
+best{suffix} AS (
+  SELECT {key}, cluster_id, dist_sq FROM pairs{suffix}
   WHERE NOT isnan(dist_sq) AND dist_sq < 1.7976931348623157e308
   QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY dist_sq, cluster_id) = 1
 ),
-labels AS (
-  SELECT {', '.join('p.' + k for k in key.split(', '))}, coalesce(b.cluster_id, -1) AS cluster_id, b.dist_sq
-  FROM {points_cte} p LEFT JOIN best b USING ({key})
+labels{suffix} AS (
+  SELECT {keys}, coalesce(b.cluster_id, -1) AS cluster_id, b.dist_sq
+  FROM {points_cte} p LEFT JOIN best{suffix} b USING ({key})
 )"""
 
 
@@ -234,38 +237,47 @@ def approx_cluster_sizes(spark: SparkSession, tables_dir: str, budget: int = 2_0
 def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, seed: int | None = None) -> DataFrame:
     """Estimated total cost against model M, with the exact number of assignable points.
 
-    The cost is summed over a Bernoulli sample of about ``budget`` points and
-    scaled by 1/rate.  Whether a point is assignable is decided exactly for every
-    point, but a distance is computed only where it is needed: a point whose
-    coordinates are all finite and at most 1e150 in magnitude has a usable
-    distance to any centre of that kind, so no distance is evaluated for it
-    unless it is sampled.
+    Stratified so that rare far points, which can hold most of the cost, are
+    never left to chance.  Every point gets a cheap upper bound on its cost: the
+    squared distance u to one reference centroid (the nearest centroid is never
+    farther).  Points with u above four times the model's squared radius around
+    that centroid are measured exactly; the others have costs bounded by that
+    threshold and are Bernoulli-sampled (about ``budget`` lines) and scaled by
+    1/rate.  Full distances are computed only for measured and sampled points,
+    yet assignability is exact for all: a bounded u is itself a usable distance.
     """
     _, _, model = saved_model(spark, tables_dir)
     lines = table(spark, tables_dir, "point_lines")
     rate = _sample_rate(spark, lines, budget)
-    pts = valid_points(lines, POINT_DIM)
-    bound = 1e150
-    xs = [F.get(F.col("features"), i) for i in range(POINT_DIM)]
-    cols = pts.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)])
-    xcols = [F.col(f"_x{i}") for i in range(POINT_DIM)]
-    sampled = F.rand(seed) < F.lit(rate) if rate < 1.0 else F.lit(True)
-    cols = add_nearest(cols.select("*", sampled.alias("_s")), xcols, model, out="_b")
-    best = F.col("_b")
-    tame = F.lit(True)
-    for x in xcols:
-        tame = tame & (F.abs(x) <= F.lit(bound))
-    tame_centre = any(all(abs(v) <= bound for v in c.center) for c in model.centroids)
-    minus_one_usable = any(c.cluster_id == -1 and not any(v != v for v in c.center) for c in model.centroids)
-    if minus_one_usable:
-        counted = F.coalesce(best["cluster_id"], F.lit(-1)) != -1
-    elif tame_centre:
-        counted = F.when(tame, F.lit(True)).otherwise(best.isNotNull())
+    sample_flag = F.rand(seed) < F.lit(rate) if rate < 1.0 else F.lit(True)
+    pts = valid_points(lines, POINT_DIM).select(
+        *[F.get(F.col("features"), i).alias(f"_x{i}") for i in range(POINT_DIM)], sample_flag.alias("_s")
+    )
+    xs = [F.col(f"_x{i}") for i in range(POINT_DIM)]
+    sampled = F.col("_s")
+    finite = [c for c in model.centroids if all(math.isfinite(v) for v in c.center)]
+    minus_one_usable = any(c.cluster_id == -1 for c in finite)
+    best = nearest_struct(xs, model)
+    if finite and not minus_one_usable:
+        ref = max(finite, key=lambda c: (c.num_points, -c.cluster_id))
+        radius2 = max(sum((a - b) ** 2 for a, b in zip(c.center, ref.center)) for c in finite)
+        u = fixed_squared_distance(xs, ref.center)
+        light = u <= F.lit(4.0 * radius2) if radius2 > 0 else F.lit(False)
+        counted = F.when(light, F.lit(True)).otherwise(best.isNotNull())
+        exact_part = F.when(~light, best["dist_sq"])
+        sampled_part = F.when(light & sampled, best["dist_sq"])
     else:
-        counted = best.isNotNull()
-    sampled_cost = F.when(F.col("_s"), F.when(best["cluster_id"] != -1, best["dist_sq"]))
-    r = cols.agg(F.count(F.when(counted, 1)).alias("n"), F.sum(sampled_cost).alias("c")).first()
-    est = None if r["c"] is None else float(r["c"]) / rate
+        counted = F.coalesce(best["cluster_id"], F.lit(-1)) != -1
+        exact_part = F.lit(None).cast("double")
+        sampled_part = F.when(sampled & counted, best["dist_sq"])
+    r = pts.agg(
+        F.count(F.when(counted, 1)).alias("n"),
+        F.sum(exact_part).alias("exact"),
+        F.sum(sampled_part).alias("sampled"),
+    ).first()
+    parts = [r["exact"], None if r["sampled"] is None else r["sampled"] / rate]
+    known = [p for p in parts if p is not None]
+    est = float(sum(known)) if known else None
     return spark.createDataFrame([(est, int(r["n"]))], "est_cost double, n_points bigint")
 
 
@@ -361,6 +373,22 @@ def reclassified_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+_USABLE = "{v} IS NOT NULL AND len({v}) = 6 AND len(list_filter({v}, lambda x: x IS NULL)) = 0"
+
+RECLASSIFIED_POINTS_SQL = f"""WITH
+pairs_rev AS (
+  SELECT point_id, min(revision) AS old_revision, max(revision) AS new_revision,
+         first(features ORDER BY revision) AS a, first(features ORDER BY revision DESC) AS b
+  FROM points GROUP BY point_id HAVING min(revision) <> max(revision)
+),
+olds AS (SELECT point_id, a AS features FROM pairs_rev WHERE {_USABLE.format(v="a")}),
+news AS (SELECT point_id, b AS features FROM pairs_rev WHERE {_USABLE.format(v="b")}),
+{MODEL_SQL}, {nearest_sql("olds", "point_id", "_old")}, {nearest_sql("news", "point_id", "_new")}
+SELECT p.point_id, o.cluster_id AS old_cluster, n.cluster_id AS new_cluster, p.old_revision, p.new_revision
+FROM pairs_rev p LEFT JOIN labels_old o USING (point_id) LEFT JOIN labels_new n USING (point_id)
+WHERE o.cluster_id IS DISTINCT FROM n.cluster_id"""
+
+
 def lost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids of each run's last model that no usable current point chooses.
 

@@ -197,7 +197,7 @@ vectors AS (
   SELECT run, iteration, cluster_id, list(s ORDER BY pos) AS sums FROM elements GROUP BY ALL
 )"""
 
-CENTROID_MERGE_SQL = f"""WITH {_PARTIALS_SQL},
+MERGED_PARTIALS_SQL = f"""{_PARTIALS_SQL},
 live AS (
   SELECT run, iteration, cluster_id, num_points, list_transform(center, lambda x: x * CAST(num_points AS DOUBLE)) AS center
   FROM partials WHERE num_points <> 0
@@ -206,11 +206,15 @@ groups AS (
   SELECT run, iteration, cluster_id, CAST(sum(num_points) AS BIGINT) AS num_points,
          min(len(center)) AS lo, max(len(center)) AS hi
   FROM live GROUP BY ALL
-),{_MERGE_ELEMENTS_SQL}
-SELECT g.run, g.iteration, g.cluster_id, g.num_points,
-       CASE WHEN g.hi = 0 THEN []::DOUBLE[]
-            WHEN g.lo = g.hi THEN list_transform(v.sums, lambda x: x / CAST(g.num_points AS DOUBLE)) END AS center
-FROM groups g LEFT JOIN vectors v USING (run, iteration, cluster_id)"""
+),{_MERGE_ELEMENTS_SQL},
+merged AS (
+  SELECT g.run, g.iteration, g.cluster_id, g.num_points,
+         CASE WHEN g.hi = 0 THEN []::DOUBLE[]
+              WHEN g.lo = g.hi THEN list_transform(v.sums, lambda x: x / CAST(g.num_points AS DOUBLE)) END AS center
+  FROM groups g LEFT JOIN vectors v USING (run, iteration, cluster_id)
+)"""
+
+CENTROID_MERGE_SQL = f"WITH {MERGED_PARTIALS_SQL}\nSELECT run, iteration, cluster_id, num_points, center FROM merged"
 
 
 def cluster_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
