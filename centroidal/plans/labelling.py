@@ -257,23 +257,26 @@ def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, s
     sampled = F.col("_s")
     finite = [c for c in model.centroids if all(math.isfinite(v) for v in c.center)]
     minus_one_usable = any(c.cluster_id == -1 for c in finite)
-    best = nearest_struct(xs, model)
     if finite and not minus_one_usable:
         ref = max(finite, key=lambda c: (c.num_points, -c.cluster_id))
         radius2 = max(sum((a - b) ** 2 for a, b in zip(c.center, ref.center)) for c in finite)
         u = fixed_squared_distance(xs, ref.center)
         light = u <= F.lit(4.0 * radius2) if radius2 > 0 else F.lit(False)
-        counted = F.when(light, F.lit(True)).otherwise(best.isNotNull())
-        exact_part = F.when(~light, best["dist_sq"])
-        sampled_part = F.when(light & sampled, best["dist_sq"])
     else:
-        counted = F.coalesce(best["cluster_id"], F.lit(-1)) != -1
-        exact_part = F.lit(None).cast("double")
-        sampled_part = F.when(sampled & counted, best["dist_sq"])
-    r = pts.agg(
+        light = F.lit(False)
+    # the nearest centroid is evaluated once, and only for measured or sampled points
+    flagged = pts.withColumn("_light", light)
+    flagged = flagged.withColumn("_b", F.when(~F.col("_light") | sampled, nearest_struct(xs, model)))
+    b, lit_ = F.col("_b"), F.col("_light")
+    if minus_one_usable:
+        counted = F.coalesce(b["cluster_id"], F.lit(-1)) != -1
+    else:
+        counted = lit_ | b.isNotNull()
+    assigned = F.when(b["cluster_id"] != -1, b["dist_sq"])
+    r = flagged.agg(
         F.count(F.when(counted, 1)).alias("n"),
-        F.sum(exact_part).alias("exact"),
-        F.sum(sampled_part).alias("sampled"),
+        F.sum(F.when(~lit_, assigned)).alias("exact"),
+        F.sum(F.when(lit_ & sampled, assigned)).alias("sampled"),
     ).first()
     parts = [r["exact"], None if r["sampled"] is None else r["sampled"] / rate]
     known = [p for p in parts if p is not None]
