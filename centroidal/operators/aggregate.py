@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.vectors import is_fixed_clean
 
 
 def cluster_means(df: DataFrame, keys: list[str], features: str, dim: int) -> DataFrame:
@@ -27,10 +26,6 @@ def cluster_means(df: DataFrame, keys: list[str], features: str, dim: int) -> Da
     return agg.select(*keys, "num_points", F.array(*[F.col(f"_s{i}") / n for i in range(dim)]).alias("center"))
 
 
-def clean_points(df: DataFrame, features: str, dim: int) -> DataFrame:
-    return df.where(is_fixed_clean(F.col(features), dim))
-
-
 def _exploded_sums(df: DataFrame, keys: list[str], n_col: str, center_col: str, weighted: bool) -> DataFrame:
     """Per group and position: Σ value (or Σ n·value), plus count and length range."""
     n = F.col(n_col)

@@ -33,16 +33,6 @@ def current_points(deliveries: DataFrame, existing: DataFrame | None = None) ->
     return best.select("point_id", *[F.col(f"_v.{c}").alias(c) for c in other])
 
 
-def distinct_versions(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``(point_id, revision)``; repeated deliveries are identical."""
-    cols = columns or VERSION_COLUMNS
-    other = [c for c in cols if c not in ("point_id", "revision")]
-    if not other:
-        return deliveries.select("point_id", "revision").distinct()
-    g = deliveries.groupBy("point_id", "revision").agg(*[F.first(c).alias(c) for c in other])
-    return g.select(*cols)
-
-
 def first_and_last(deliveries: DataFrame, extra: list[str]) -> DataFrame:
     """Points with more than one distinct revision: lowest and highest revision rows.
 

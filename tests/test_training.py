@@ -133,3 +133,27 @@ def test_train_many_matches_single_runs(spark):
     a = lloyd.train(pts.where("shard <= 2"), seeds, 3)
     b = lloyd.train(pts, seeds, 2, start=1)
     assert many["a"].models[3].close_to(a.models[3]) and many["b"].models[2].close_to(b.models[2])
+
+
+def _round_plan(spark, model):
+    pts = points_df(spark, [[float(i % 7), float(i % 5)] for i in range(200)])
+    xs = lloyd.point_columns(pts, 2)
+    labelled = lloyd.with_nearest(xs, [F.col("_x0"), F.col("_x1")], model)
+    agg = labelled.groupBy(F.coalesce(F.col("_b.cluster_id"), F.lit(-1))).agg(F.count(F.lit(1)), F.sum("_x0"))
+    return agg._jdf.queryExecution().executedPlan().toString()
+
+
+def test_round_shuffles_only_partial_aggregates(spark):
+    seeds = Model((Centroid(0, 0, (0.0, 0.0)), Centroid(1, 0, (5.0, 5.0))))
+    plan = _round_plan(spark, seeds)
+    exchange = plan.index("Exchange")
+    assert plan.count("Exchange") == 1
+    assert "partial_count" in plan[exchange:] and "Window" not in plan
+
+
+def test_round_plan_does_not_grow(spark):
+    pts = points_df(spark, [[float(i % 7), float(i % 5)] for i in range(200)])
+    seeds, _ = seeding.first_k(pts, 3)
+    result = lloyd.train(pts, seeds, 4)
+    sizes = [len(_round_plan(spark, result.models[t])) for t in (1, 4)]
+    assert abs(sizes[0] - sizes[1]) < 200
