@@ -157,3 +157,15 @@ def test_round_plan_does_not_grow(spark):
     result = lloyd.train(pts, seeds, 4)
     sizes = [len(_round_plan(spark, result.models[t])) for t in (1, 4)]
     assert abs(sizes[0] - sizes[1]) < 200
+
+
+def test_command_line_runs_the_whole_job(spark, scratch):
+    from centroidal.cli import main
+
+    write_files(f"{scratch}/in", BLOBS)
+    assert main(["2", f"{scratch}/in/", f"{scratch}/out", "3", "2", "--init", "first", "--dim", "2"]) == 0
+    assert model_rows(spark, f"{scratch}/out/cluster3") == [(0, 4, [1.0, 1.0]), (1, 4, [11.0, 11.0])]
+    with pytest.raises(FileExistsError):
+        main(["2", f"{scratch}/in", f"{scratch}/out", "3", "2"])
+    with pytest.raises(Exception):
+        main(["2", f"{scratch}/in", f"{scratch}/out2", "3", "4", "--dim", "2"])
