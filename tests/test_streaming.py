@@ -128,3 +128,40 @@ def test_online_kmeans_moves_towards_batches(spark, scratch):
     last = max(int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("batch_id="))
     got = {r["cluster_id"]: (r["num_points"], r["center"][0]) for r in spark.read.parquet(f"{out}/batch_id={last}").collect()}
     assert got == {0: (3, 4.0 / 3.0), 1: (3, 22.0)}
+
+
+def test_hourly_counts_keep_late_rows(spark, scratch):
+    from centroidal.streaming.jobs import hourly_counts
+
+    src, changes, ck = f"{scratch}/src", f"{scratch}/changes", f"{scratch}/ck"
+    os.makedirs(src)
+    base = dt.datetime(2025, 3, 1, 10, 30)
+
+    def row(pid, rev, value, observed, loaded):
+        return (pid, rev, "AC00000001", observed, loaded, [float(value)] * 6)
+
+    drop_file(spark, src, "b1", [row(1, 0, 1, base, base), row(2, 0, 19, base, base)], VERSION_SCHEMA)
+    later = base + dt.timedelta(days=29)
+    # the second delivery holds a row observed 29 days before it was loaded, a redelivery and a correction
+    drop_file(
+        spark,
+        src,
+        "b2",
+        [row(3, 0, 1, base - dt.timedelta(minutes=5), later), row(1, 0, 1, base, base), row(2, 1, 21, later, later)],
+        VERSION_SCHEMA,
+    )
+    q = (
+        hourly_counts(read_stream(spark, src, max_files_per_trigger=1), MODEL)
+        .writeStream.outputMode("update")
+        .foreachBatch(ChangelogSink(changes))
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    got = {(r["window_start"], r["cluster_id"]): r["num_versions"] for r in latest_rows(spark, changes, ["window_start", "cluster_id"]).collect()}
+    hour = base.replace(minute=0)
+    assert got[(hour, 0)] == 2
+    assert got[(hour, 2)] == 1
+    assert got[(later.replace(minute=0), 2)] == 1
+    assert len(got) == 3
