@@ -169,3 +169,10 @@ def test_command_line_runs_the_whole_job(spark, scratch):
         main(["2", f"{scratch}/in", f"{scratch}/out", "3", "2"])
     with pytest.raises(Exception):
         main(["2", f"{scratch}/in", f"{scratch}/out2", "3", "4", "--dim", "2"])
+
+
+def test_seeds_do_not_depend_on_partitioning(spark):
+    pts = points_df(spark, [[float(i), float(i % 3)] for i in range(500)])
+    base = seeding.replacement(pts, 4, seed=9)[1]
+    for parts in (1, 3, 17):
+        assert seeding.replacement(pts.repartition(parts), 4, seed=9)[1] == base
