@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from centroidal.functions.numbers import DOUBLE_MAX
 from centroidal.functions.vectors import fixed_squared_distance, is_fixed_clean
-from centroidal.operators.model import Model
+from centroidal.operators.model import MAX_MODEL_VALUES, Model
 
 UNROLL_LIMIT = 4096
 
@@ -167,6 +167,8 @@ def _model_arrays(model: Model, dim: int):
 
 
 def _assign_arrow(points, model, features, cluster_col, dist_col, dim) -> DataFrame:
+    if model.k * dim > MAX_MODEL_VALUES:
+        raise ValueError(f"model of {model.k} x {dim} values exceeds the broadcast limit of {MAX_MODEL_VALUES}")
     spark = points.sparkSession
     shared = spark.sparkContext.broadcast(_model_arrays(model, dim))
     flagged = points.withColumn("_ok", is_fixed_clean(F.col(features), dim))
@@ -206,6 +208,9 @@ def chosen_centroids(points: DataFrame, models: list[Model], features: str = "fe
     dim = dim if dim is not None else (dims.pop() if len(dims) == 1 else None)
     if dim is None:
         raise ValueError("models must share one dimension")
+    total = sum(m.k for m in models) * dim
+    if total > MAX_MODEL_VALUES:
+        raise ValueError(f"{total} centroid values exceed the broadcast limit of {MAX_MODEL_VALUES}")
     spark = points.sparkSession
     shared = spark.sparkContext.broadcast([_model_arrays(m, dim) for m in models])
     schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("cluster_id", T.IntegerType())])
