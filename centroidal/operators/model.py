@@ -1,7 +1,7 @@
 """The k-means model: a short, ordered list of centroids.
 
-A model is small by construction (k rows of d numbers), like the model every
-map task of a MapReduce k-means job reads into memory.  It is collected to the
+A model is small by construction (k rows of d numbers); every task that
+labels points holds it in memory.  It is collected to the
 Spark driver after each round and pushed back into the next plan as literals or
 a broadcast, so the points never move.  ``collect_model`` refuses a model that
 is larger than ``MAX_MODEL_VALUES`` numbers rather than pulling an unbounded

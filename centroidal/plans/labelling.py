@@ -58,7 +58,7 @@ def saved_model(spark: SparkSession, tables_dir: str) -> tuple[str, int, Model]:
     return run, last, model
 
 
-# Reference SQL (DuckDB): CTE ``model`` holding the lines of model M of run R.
+# DuckDB SQL stating the same result: CTE ``model`` holding the lines of model M of run R.
 MODEL_SQL = f"""{SAVED_HISTORY_SQL},
 run_sizes AS (
   SELECT run_dir, run, count(*) AS n, min(len(center)) AS lo, max(len(center)) AS hi, max(iteration) AS last
@@ -239,7 +239,7 @@ def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, s
 
     Stratified so that rare far points, which can hold most of the cost, are
     never left to chance.  Every point gets a cheap upper bound on its cost: the
-    squared distance u to one reference centroid (the nearest centroid is never
+    squared distance u to one anchor centroid (the nearest centroid is never
     farther).  Points with u above four times the model's squared radius around
     that centroid are measured exactly; the others have costs bounded by that
     threshold and are Bernoulli-sampled (about ``budget`` lines) and scaled by

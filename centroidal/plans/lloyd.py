@@ -147,7 +147,7 @@ def train(
 
     ``on_model(t, model)`` is called for every new model, for example to save
     it.  With ``strict`` an unassignable point or a vanished centroid raises, as
-    enabled assertions in the original job would.  ``final_cost`` adds one pass
+    a job run with assertions enabled would.  ``final_cost`` adds one pass
     measuring the last model.
     """
     if iterations < start:

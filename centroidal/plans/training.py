@@ -107,7 +107,7 @@ def count_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the training jobs.  Each round is a pair of CTEs:
+# DuckDB SQL stating the results of the training jobs.  Each round is a pair of CTEs:
 # the nearest usable centroid per point (ties to the lower id), then the count
 # and element-wise mean per receiving id (−1 for points with no usable centroid).
 _MAX = "1.7976931348623157e308"

@@ -88,7 +88,7 @@ def read_model_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): saved model lines parsed into a history CTE
+# DuckDB SQL: saved model lines parsed into a history CTE
 # ``saved_history(run, run_dir, iteration, path, line_no, key, cluster_id, num_points, center)``.
 SAVED_HISTORY_SQL = r"""
 saved_parts AS (

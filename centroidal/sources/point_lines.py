@@ -1,9 +1,8 @@
 """Point files: one point per line, numbers split by one comma or one space.
 
-The rules follow the line format of the original MapReduce job.  Trailing
-commas and spaces are dropped, then the line splits at every single comma or
-space, so ``'1, 2'``, a leading space and double delimiters leave an empty
-token that is not a number.  Tokens are read as JVM doubles (see
+Trailing commas and spaces are dropped, then the line splits at every single
+comma or space, so ``'1, 2'``, a leading space and double delimiters leave an
+empty token that is not a number.  Tokens are read as JVM doubles (see
 ``centroidal.functions.numbers``).
 
 ``classify`` gives each line its vector and, when it cannot be a point of the
@@ -108,7 +107,7 @@ def read_point_text(spark: SparkSession, paths, keep_path: bool = False) -> Data
     return lines.select(*cols)
 
 
-# Reference SQL (DuckDB) for the same line grammar, written independently of
+# DuckDB SQL for the same line grammar, written independently of
 # Spark's cast: regular expressions for the JVM double forms, with hex floats
 # and f/d suffixes converted by hand.  ``LINE_CLASSES_SQL`` is a list of CTEs
 # ending in ``line_classes(file_name, line_no, line, n_tokens, reason, features)``.

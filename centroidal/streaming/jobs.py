@@ -380,7 +380,7 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{out}/models/batch_id={last}")
 
 
-# Reference SQL (DuckDB) for the final results of the streaming jobs.
+# DuckDB SQL stating the final results of the streaming jobs.
 def _versions_sql() -> str:
     return """
 usable_versions AS (

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference rows (from DuckDB) as bags of rows.
+"""Compare a Spark result with rows computed by DuckDB as bags of rows.
 
 Doubles compare with a relative tolerance, NaN equals NaN, and arrays compare
 element by element, so summation order differences do not fail a test.
@@ -114,7 +114,7 @@ def compare(spark_rows, ref_rows, key_idx: list[int] | None = None, rel: float =
                 unmatched.pop(hit)
         only_a, only_b = left, unmatched
     if only_a or only_b:
-        problems.append(f"{len(only_a)} rows only in spark, e.g. {only_a[:2]}; {len(only_b)} only in reference, e.g. {only_b[:2]}")
+        problems.append(f"{len(only_a)} rows only in spark, e.g. {only_a[:2]}; {len(only_b)} only in DuckDB, e.g. {only_b[:2]}")
     return problems
 
 

@@ -9,7 +9,7 @@ from centroidal.sources.point_lines import LINE_CLASSES_SQL
 from conftest import duck
 
 
-def test_resume_matches_reference_rounds(spark, small_dir):
+def test_resume_matches_duckdb_rounds(spark, small_dir):
     got = {}
     for r in end_to_end.kmeans_resume(spark, small_dir).collect():
         got[(r["run"], r["iteration"], r["cluster_id"])] = (r["num_points"], r["center"])
