@@ -8,4 +8,7 @@ Parquet.  Everything runs as DataFrame plans; only models (k rows) ever reach
 the Spark driver.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+from centroidal.operators.model import Centroid, Model
+from centroidal.plans.lloyd import fit, predict
+
+__all__ = ["Centroid", "Model", "fit", "predict", "functions", "operators", "plans", "sources", "streaming"]

@@ -262,3 +262,41 @@ def train_many(
                     on_model(name, t + 1, nxt)
     finally:
         xcols.unpersist()
+
+
+def fit(
+    points: DataFrame,
+    k: int,
+    rounds: int,
+    init="replacement",
+    order_by: str | None = None,
+    seed: int | None = 0,
+    features: str = "features",
+    strict: bool = False,
+) -> Training:
+    """k-means on any table with an ``array<double>`` column.
+
+    ``init`` is "first" (the first k rows by ``order_by``), "replacement" (the
+    replacement rule over ``order_by`` with ``seed``) or a ``Model`` of initial
+    centroids.  Seeding from the table needs a unique ``order_by`` column.
+    """
+    from centroidal.operators import seeding
+
+    if isinstance(init, Model):
+        seeds = init
+    elif order_by is None:
+        raise ValueError("order_by names the unique column that orders the rows for seeding")
+    elif init == "first":
+        seeds, _ = seeding.first_k(points, k, order_by=order_by, features=features)
+    elif init == "replacement":
+        seeds, _ = seeding.replacement(points, k, seed=seed, order_by=order_by, features=features)
+    else:
+        raise ValueError(f"unknown init {init!r}")
+    return train(points, seeds, rounds, features=features, strict=strict)
+
+
+def predict(points: DataFrame, model: Model, features: str = "features") -> DataFrame:
+    """``points`` with ``cluster_id`` and ``dist_sq`` of the nearest usable centroid."""
+    from centroidal.operators.assign import assign
+
+    return assign(points, model, features=features)

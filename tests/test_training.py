@@ -176,3 +176,19 @@ def test_seeds_do_not_depend_on_partitioning(spark):
     base = seeding.replacement(pts, 4, seed=9)[1]
     for parts in (1, 3, 17):
         assert seeding.replacement(pts.repartition(parts), 4, seed=9)[1] == base
+
+
+def test_fit_and_predict_on_any_table(spark):
+    import centroidal
+
+    pts = spark.createDataFrame(
+        [(i, [float(i % 2) * 10.0 + (i % 3) * 0.1, 0.0]) for i in range(60)], "row_id int, features array<double>"
+    )
+    result = centroidal.fit(pts, 2, 3, init="first", order_by="row_id")
+    assert sorted(c.num_points for c in result.final.centroids) == [30, 30]
+    labelled = centroidal.predict(pts, result.final)
+    assert labelled.groupBy("cluster_id").count().count() == 2
+    again = centroidal.fit(pts, 2, 3, init=result.final)
+    assert again.final.close_to(result.final)
+    with pytest.raises(ValueError):
+        centroidal.fit(pts, 2, 3)
