@@ -44,6 +44,12 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def start_changelog(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Run a stateful streaming result in update mode into a ``ChangelogSink`` at ``path``."""
+    w = result.writeStream.outputMode("update").foreachBatch(ChangelogSink(path)).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 # ---------------------------------------------------------------- ingest lines
 
 
@@ -201,18 +207,16 @@ def stream_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str
     """Running count and mean per cluster of model M over every point's highest revision."""
     out = output_dir or new_dir(spark, "stream-counts")
     _, _, model = labelling.saved_model(spark, tables_dir)
-    changes = cluster_count_changes(read_stream(spark, _path(tables_dir, "points")), model)
-    q = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{out}/changes"))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    run_to_end(start_cluster_counts(read_stream(spark, _path(tables_dir, "points")), model, out))
     return current_cluster_counts(spark, f"{out}/changes")
 
 
+def start_cluster_counts(versions: DataFrame, model: Model, output_dir: str, trigger: dict | None = None):
+    """Keep per-cluster sums of current versions in ``<out>/changes`` (read with ``current_cluster_counts``)."""
+    changes = cluster_count_changes(versions, model)
+    return start_changelog(changes, f"{output_dir}/changes", f"{output_dir}/_checkpoint", trigger)
+
+
 def current_cluster_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     cur = latest_rows(spark, changes_path, ["cluster_id"]).where(F.col("num_points") > 0)
     return cur.select("cluster_id", "num_points", F.array(*[mean_from_parts(i) for i in range(DIM)]).alias("center"))
@@ -262,16 +266,18 @@ def merged_from_elements(elements: DataFrame) -> DataFrame:
 def stream_merge_partials(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per (run, iteration, cluster) weighted merge of streamed partials, each batch counted once."""
     out = output_dir or new_dir(spark, "stream-merge")
-    elements = partial_element_sums(read_stream(spark, _path(tables_dir, "partial_summaries")))
-    q = (
-        elements.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{out}/changes"))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return merged_from_elements(latest_rows(spark, f"{out}/changes", ["run", "iteration", "cluster_id", "pos"]))
+    run_to_end(start_merge_partials(read_stream(spark, _path(tables_dir, "partial_summaries")), out))
+    return current_merged_models(spark, out)
+
+
+def start_merge_partials(partials: DataFrame, output_dir: str, trigger: dict | None = None):
+    """Keep per-position sums of deduplicated partials in ``<out>/changes``."""
+    return start_changelog(partial_element_sums(partials), f"{output_dir}/changes", f"{output_dir}/_checkpoint", trigger)
+
+
+def current_merged_models(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The merged models as of the latest micro-batch of ``start_merge_partials``."""
+    return merged_from_elements(latest_rows(spark, f"{output_dir}/changes", ["run", "iteration", "cluster_id", "pos"]))
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -297,18 +303,15 @@ def hourly_counts(versions: DataFrame, model: Model, late_limit: str = LATE_LIMI
 def stream_hourly_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or new_dir(spark, "stream-hourly")
     _, _, model = labelling.saved_model(spark, tables_dir)
-    counts = hourly_counts(read_stream(spark, _path(tables_dir, "points")), model)
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(f"{out}/changes"))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    run_to_end(start_hourly_counts(read_stream(spark, _path(tables_dir, "points")), model, out))
     return latest_rows(spark, f"{out}/changes", ["window_start", "cluster_id"])
 
 
+def start_hourly_counts(versions: DataFrame, model: Model, output_dir: str, trigger: dict | None = None):
+    """Keep hourly per-cluster counts in ``<out>/changes`` (latest row per hour and cluster)."""
+    return start_changelog(hourly_counts(versions, model), f"{output_dir}/changes", f"{output_dir}/_checkpoint", trigger)
+
+
 # ---------------------------------------------------------------- online k-means
 
 
@@ -363,17 +366,19 @@ class OnlineKMeans:
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
+def start_online_kmeans(
+    versions: DataFrame, output_dir: str, k: int = 10, decay: float = 1.0, initial: Model | None = None, trigger: dict | None = None
+):
+    """Update a k-means model with every micro-batch; models go to ``<out>/models/batch_id=<n>``."""
+    w = versions.writeStream.foreachBatch(OnlineKMeans(f"{output_dir}/models", k=k, decay=decay, initial=initial))
+    w = w.option("checkpointLocation", f"{output_dir}/_checkpoint")
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def streaming_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Online k-means over the point stream; returns the model after the last micro-batch."""
     out = output_dir or new_dir(spark, "stream-kmeans")
-    versions = read_stream(spark, _path(tables_dir, "points"))
-    q = (
-        versions.writeStream.foreachBatch(OnlineKMeans(f"{out}/models", k=k))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    run_to_end(start_online_kmeans(read_stream(spark, _path(tables_dir, "points")), out, k=k))
     from centroidal.plans.workspace import list_dirs
 
     last = sorted(int(d.split("=")[1]) for d in list_dirs(spark, f"{out}/models") if d.startswith("batch_id="))[-1]
