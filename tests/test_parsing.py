@@ -7,6 +7,7 @@ from centroidal.functions.numbers import parse_vector, vector_text
 from centroidal.sources.models import parse_model_line
 from centroidal.sources.point_lines import classify
 
+# Made-up lines for the test, many deliberately malformed.
 GRAMMAR = [
     ("1,2", [1.0, 2.0]),
     ("1 2", [1.0, 2.0]),
