@@ -206,3 +206,17 @@ def read_labels_text(spark: SparkSession, path: str) -> DataFrame:
     """Labelled text back as ``cluster_id, line``."""
     raw = spark.read.text(path)
     return raw.select(F.split(F.col("value"), "\t", 2).getItem(0).cast("int").alias("cluster_id"), F.col("value").alias("line"))
+
+
+def read_point_shards(spark: SparkSession, directory: str, n_files: int) -> DataFrame:
+    """Text files ``Instance1.txt`` … ``Instance<n_files>.txt`` of ``directory`` as one bag.
+
+    The files are named explicitly (no glob), so other files in the folder are
+    ignored and a missing one fails the read.  Rows carry ``shard`` (the file
+    number), ``file_name``, ``line_no`` and ``line``.
+    """
+    if n_files < 1:
+        raise ValueError(f"file count must be at least 1, got {n_files}")
+    base = directory.rstrip("/")
+    lines = read_point_text(spark, [f"{base}/{shard_name(i)}" for i in range(1, n_files + 1)])
+    return lines.withColumn("shard", file_number("file_name"))

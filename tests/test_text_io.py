@@ -66,3 +66,18 @@ def test_model_text_round_trip(spark, scratch):
     )
     centers = {r["m"]["cluster_id"]: r["m"]["center"] for r in parsed.collect()}
     assert centers[0] == [0.001, 1e-4] and math.isnan(centers[-1][0]) and math.copysign(1, centers[-1][1]) == -1
+
+
+def test_point_shards_read_only_the_named_files(spark, scratch):
+    import pytest
+
+    from centroidal.sources.point_lines import read_point_shards
+
+    os.makedirs(f"{scratch}/in")
+    for name, body in {"Instance1.txt": "1,2\n3,4\n", "Instance2.txt": "5 6\n", "Instance3.txt": "7,8\n", "notes.txt": "x\n"}.items():
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write(body)
+    got = sorted((r["shard"], r["line_no"], r["line"]) for r in read_point_shards(spark, f"{scratch}/in/", 2).collect())
+    assert got == [(1, 0, "1,2"), (1, 1, "3,4"), (2, 0, "5 6")]
+    with pytest.raises(Exception):
+        read_point_shards(spark, f"{scratch}/in", 4).collect()
