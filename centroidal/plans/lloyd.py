@@ -278,18 +278,21 @@ def fit(
 
     ``init`` is "first" (the first k rows by ``order_by``), "replacement" (the
     replacement rule over ``order_by`` with ``seed``) or a ``Model`` of initial
-    centroids.  Seeding from the table needs a unique ``order_by`` column.
+    centroids.  Seeding from the table needs a unique ``order_by`` column and
+    considers only rows whose vector is non-empty with no NULL element.
     """
+    from centroidal.functions.vectors import is_clean
     from centroidal.operators import seeding
 
+    candidates = points.where(is_clean(F.col(features)) & (F.size(features) > 0))
     if isinstance(init, Model):
         seeds = init
     elif order_by is None:
         raise ValueError("order_by names the unique column that orders the rows for seeding")
     elif init == "first":
-        seeds, _ = seeding.first_k(points, k, order_by=order_by, features=features)
+        seeds, _ = seeding.first_k(candidates, k, order_by=order_by, features=features)
     elif init == "replacement":
-        seeds, _ = seeding.replacement(points, k, seed=seed, order_by=order_by, features=features)
+        seeds, _ = seeding.replacement(candidates, k, seed=seed, order_by=order_by, features=features)
     else:
         raise ValueError(f"unknown init {init!r}")
     return train(points, seeds, rounds, features=features, strict=strict)

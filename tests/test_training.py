@@ -181,9 +181,9 @@ def test_seeds_do_not_depend_on_partitioning(spark):
 def test_fit_and_predict_on_any_table(spark):
     import centroidal
 
-    pts = spark.createDataFrame(
-        [(i, [float(i % 2) * 10.0 + (i % 3) * 0.1, 0.0]) for i in range(60)], "row_id int, features array<double>"
-    )
+    rows = [(i, [float(i % 2) * 10.0 + (i % 3) * 0.1, 0.0]) for i in range(60)]
+    rows = [(-2, None), (-1, [1.0, None])] + rows
+    pts = spark.createDataFrame(rows, "row_id int, features array<double>")
     result = centroidal.fit(pts, 2, 3, init="first", order_by="row_id")
     assert sorted(c.num_points for c in result.final.centroids) == [30, 30]
     labelled = centroidal.predict(pts, result.final)
