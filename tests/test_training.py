@@ -187,7 +187,8 @@ def test_fit_and_predict_on_any_table(spark):
     result = centroidal.fit(pts, 2, 3, init="first", order_by="row_id")
     assert sorted(c.num_points for c in result.final.centroids) == [30, 30]
     labelled = centroidal.predict(pts, result.final)
-    assert labelled.groupBy("cluster_id").count().count() == 2
+    groups = {r["cluster_id"]: r["count"] for r in labelled.groupBy("cluster_id").count().collect()}
+    assert groups[None] == 2 and sorted(v for k, v in groups.items() if k is not None) == [30, 30]
     again = centroidal.fit(pts, 2, 3, init=result.final)
     assert again.final.close_to(result.final)
     with pytest.raises(ValueError):
