@@ -138,35 +138,40 @@ _STATE_SCHEMA = T.StructType(
 )
 
 
-def _delta(cluster_id: int, sign: int, xs) -> dict:
-    row = {"cluster_id": int(cluster_id), "sign": sign}
-    for i, x in enumerate(xs):
+_DELTA_COLUMNS = [f.name for f in _delta_schema().fields]
+
+
+def _delta(cluster_id: int, sign: int, xs) -> list:
+    """One delta row, in ``_DELTA_COLUMNS`` order."""
+    row = [int(cluster_id), sign]
+    for x in xs:
         x = float(x)
-        nan, pinf, ninf = math.isnan(x), x == math.inf, x == -math.inf
-        row[f"fin{i}"] = 0.0 if (nan or pinf or ninf) else sign * x
-        row[f"nan{i}"] = sign * int(nan)
-        row[f"pinf{i}"] = sign * int(pinf)
-        row[f"ninf{i}"] = sign * int(ninf)
+        nan, pinf, ninf = x != x, x == math.inf, x == -math.inf
+        row += [0.0 if (nan or pinf or ninf) else sign * x, sign * int(nan), sign * int(pinf), sign * int(ninf)]
     return row
 
 
 def _follow_current_version(key, batches, state: GroupState):
     """Keep each point's highest revision; emit a retraction and an insertion when it changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    top = rows.loc[rows["revision"].idxmax()]
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    revisions = rows["revision"].to_numpy()
+    top = int(revisions.argmax())
+    revision = int(revisions[top])
     old = state.get if state.exists else None
-    if old is not None and int(top["revision"]) <= int(old[0]):
+    if old is not None and revision <= int(old[0]):
         return
     out = []
     if old is not None and old[1] is not None and not pd.isna(old[1]):
         out.append(_delta(old[1], -1, old[2:]))
-    cid = None if pd.isna(top["cluster_id"]) else int(top["cluster_id"])
-    xs = [float(top[f"x{i}"]) if cid is not None else None for i in range(DIM)]
+    raw_cid = rows["cluster_id"].iat[top]
+    cid = None if pd.isna(raw_cid) else int(raw_cid)
+    xs = [float(rows[f"x{i}"].iat[top]) for i in range(DIM)] if cid is not None else [None] * DIM
     if cid is not None:
         out.append(_delta(cid, 1, xs))
-    state.update((int(top["revision"]), cid, *xs))
+    state.update((revision, cid, *xs))
     if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _delta_schema().fields])
+        yield pd.DataFrame(out, columns=_DELTA_COLUMNS)
 
 
 def cluster_count_changes(versions: DataFrame, model: Model) -> DataFrame:
