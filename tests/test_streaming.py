@@ -165,3 +165,19 @@ def test_hourly_counts_keep_late_rows(spark, scratch):
     assert got[(hour, 2)] == 1
     assert got[(later.replace(minute=0), 2)] == 1
     assert len(got) == 3
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    from centroidal.streaming.io import compact_changelog
+
+    path = f"{scratch}/changes"
+    schema = "k int, v double"
+    ChangelogSink(path)(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0)
+    ChangelogSink(path)(spark.createDataFrame([(1, 1.5)], schema), 1)
+    before = sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect())
+    assert compact_changelog(spark, path, ["k"]) == 1
+    assert compact_changelog(spark, path, ["k"]) is None
+    assert sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect()) == before
+    ChangelogSink(path)(spark.createDataFrame([(2, 3.0), (3, 4.0)], schema), 2)
+    after = sorted(tuple(r) for r in latest_rows(spark, path, ["k"]).collect())
+    assert after == [(1, 1.5), (2, 3.0), (3, 4.0)]
