@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from centroidal.llm.balanced_mix import mix_sources
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import pack_documents
+from centroidal.llm.repeated_passages import cut_repeats
 from centroidal.llm.token_counts import count_tokens
 from centroidal.llm.url_rules import judge_urls, site_rule, words_rule
 
@@ -41,6 +42,17 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier."""
+    return cut_repeats(read(spark, tables_dir, "documents"), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     mixed = mix_sources(read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
