@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from centroidal.llm.balanced_mix import mix_sources
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import pack_documents
+from centroidal.llm.personal_data import find_personal_data
 from centroidal.llm.repeated_passages import cut_repeats
 from centroidal.llm.token_counts import count_tokens
 from centroidal.llm.url_rules import judge_urls, site_rule, words_rule
@@ -53,6 +54,17 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, and places as ``kind:start:end``."""
+    found = find_personal_data(read(spark, tables_dir, "documents"))
+    plain = ("email", "ip", "card", "phone")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in plain]
+    base = places(of(*plain))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     mixed = mix_sources(read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
