@@ -5,10 +5,11 @@ to three cells of a small table.  Subtracting the tables of two versions
 cancels every paragraph they share.  A cell that holds a single key shows it,
 because a key carries its own checksum; taking that key out of its other cells
 uncovers the next ones, until all differing keys are recovered.  If some are
-left, a larger table is tried, made for as many keys as both texts have.
+left, larger tables are tried.
 
-A table is a sorted array of its non-zero cells, so it costs what its keys
-cost, whatever its size.  Everything here is a column expression.
+Long texts have several tables, each for its share of the keys, so the work
+grows with the number of paragraphs.  A table is a sorted array of its non-zero
+cells.  Everything here is a column expression.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARAGRAPH = r"[^\n]{1,120}\n?|\n"
-CELLS = 64
-ROUNDS = 40
-CELL = "struct<at:int,key:bigint>"
+PARAGRAPH = r"[^\n]{1,240}\n?|\n"
+THIRD = 32
+FINGERPRINT_THIRD = 8
+KEYS_PER_TABLE = (16, 6, 2)
+ROUNDS = 8
+KEY_BITS = 56
 
 
 def _bind(value: Column, use) -> Column:
@@ -28,102 +31,92 @@ def _bind(value: Column, use) -> Column:
 
 
 def _checksum(body: Column) -> Column:
-    return F.xxhash64(body, F.lit(1)).bitwiseAND(F.lit(0xFFFF))
+    return F.xxhash64(body).bitwiseAND(F.lit(0xFFFF))
 
 
 def paragraph_keys(text: Column) -> Column:
-    """Distinct keys of the lines of ``text``; lines over 120 characters count in parts.  NULL is empty.
+    """Distinct keys of the lines of ``text``; lines over 240 characters count in parts.  NULL is empty.
 
-    A key is 47 bits of the paragraph's hash and a checksum of them.
+    A key has 56 bits: 40 of the paragraph's hash and a checksum of them.
     """
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    bodies = F.transform(found, lambda paragraph: F.shiftrightunsigned(F.xxhash64(paragraph), 24))
+    return F.array_distinct(F.transform(bodies, lambda body: F.shiftleft(body, 16).bitwiseOR(_checksum(body))))
 
-    def key(paragraph: Column) -> Column:
-        return _bind(
-            F.shiftrightunsigned(F.xxhash64(paragraph), 17),
-            lambda body: F.shiftleft(body, 16).bitwiseOR(_checksum(body)),
-        )
 
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
-    return F.array_distinct(F.transform(found, key))
+def _cells_of(keys: Column, third: int, attempt: int = 0) -> Column:
+    """Every key in its three cells, one in each third of the table.  A cell's place stands above its key."""
+
+    def cell(key: Column, j: int) -> Column:
+        place = F.xxhash64(key, F.lit(3 * attempt + j)).bitwiseAND(F.lit(third - 1)) + third * j
+        return F.shiftleft(place, KEY_BITS).bitwiseOR(key)
+
+    return F.concat(*[F.transform(keys, lambda key: cell(key, j)) for j in range(3)])
+
+
+def _key(cell: Column) -> Column:
+    return cell.bitwiseAND(F.lit((1 << KEY_BITS) - 1))
 
 
 def _merged(cells: Column) -> Column:
     """Join entries of the same cell by exclusive-or and leave out cells that become zero."""
-    none = F.array().cast(f"array<{CELL}>")
 
     def closed(s: Column) -> Column:
-        return F.when(s["key"] == 0, s["done"]).otherwise(
-            F.concat(s["done"], F.array(F.struct(s["at"].alias("at"), s["key"].alias("key"))))
-        )
+        return F.when(_key(s["cell"]) == 0, s["done"]).otherwise(F.concat(s["done"], F.array(s["cell"])))
 
     def step(s: Column, c: Column) -> Column:
-        same = s["at"] == c["at"]
-        return F.struct(
-            F.when(same, s["done"]).otherwise(closed(s)).alias("done"),
-            c["at"].alias("at"),
-            F.when(same, s["key"].bitwiseXOR(c["key"])).otherwise(c["key"]).alias("key"),
+        same = F.shiftright(s["cell"], KEY_BITS) == F.shiftright(c, KEY_BITS)
+        return F.when(same, F.struct(s["done"].alias("done"), s["cell"].bitwiseXOR(_key(c)).alias("cell"))).otherwise(
+            F.struct(closed(s).alias("done"), c.alias("cell"))
         )
 
-    start = F.struct(none.alias("done"), F.lit(-1).alias("at"), F.lit(0).cast("bigint").alias("key"))
+    start = F.struct(F.array().cast("array<bigint>").alias("done"), F.lit(0).cast("bigint").alias("cell"))
     return F.aggregate(F.sort_array(cells), start, step, closed)
 
 
-def _cells_of(keys: Column, size: Column) -> Column:
-    """Every key in its three cells, one in each third of the table."""
-    third = F.floor(size / 3).cast("int")
-    place = lambda key, j: (F.pmod(F.xxhash64(key, F.lit(j)), third) + third * j).cast("int")
-    return F.flatten(
-        F.transform(keys, lambda k: F.array(*[F.struct(place(k, j).alias("at"), k.alias("key")) for j in range(3)]))
-    )
+def fingerprint(keys: Column) -> Column:
+    """One small table as text.  Equal texts have equal fingerprints."""
+    return F.array_join(F.transform(_merged(_cells_of(keys, FINGERPRINT_THIRD)), F.hex), " ")
 
 
-def sketch(keys: Column, size: Column) -> Column:
-    """The table of ``size`` cells for ``keys``."""
-    return _merged(_cells_of(keys, size))
+def _peeled(keys: Column, other: Column, attempt: int) -> Column:
+    """``(cells, found, new)`` of the difference of two tables: cells that stay mixed, and the keys recovered.
 
+    The tables are filled and subtracted in one step, as both mean exclusive-or.
+    """
 
-def fingerprint(keys: Column) -> Column:
-    """The table of ``CELLS`` cells as text.  Equal texts have equal fingerprints."""
-    return F.array_join(F.transform(sketch(keys, F.lit(CELLS)), lambda c: F.concat(F.hex(c["at"]), F.lit(":"), F.hex(c["key"]))), " ")
-
-
-def _peeled(keys: Column, other: Column, size: Column) -> Column:
-    """``(cells, found)``: the keys recovered from the difference of two tables, and cells that stay mixed."""
-
-    def single(c: Column) -> Column:
-        return c["key"].bitwiseAND(F.lit(0xFFFF)) == _checksum(F.shiftrightunsigned(c["key"], 16))
-
-    def step(state: Column, _: Column) -> Column:
-        alone = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: c["key"]))
-        return _bind(
-            alone,
-            lambda new: F.when(F.size(new) == 0, state).otherwise(
-                F.struct(
-                    _merged(F.concat(state["cells"], _cells_of(new, size))).alias("cells"),
-                    F.concat(state["found"], new).alias("found"),
-                )
-            ),
-        )
+    def alone(cells: Column) -> Column:
+        single = lambda key: key.bitwiseAND(F.lit(0xFFFF)) == _checksum(F.shiftright(key, 16))
+        return F.array_distinct(F.filter(F.transform(cells, _key), single))
 
-    both = _merged(F.concat(sketch(keys, size), sketch(other, size)))
-    start = F.struct(both.alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
+    def state(cells: Column, found: Column) -> Column:
+        return _bind(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("new")))
+
+    def step(s: Column, _: Column) -> Column:
+        more = state(_merged(F.concat(s["cells"], _cells_of(s["new"], THIRD, attempt))), F.concat(s["found"], s["new"]))
+        return F.when(F.size(s["new"]) == 0, s).otherwise(more)
+
+    filled = _merged(F.concat(_cells_of(keys, THIRD, attempt), _cells_of(other, THIRD, attempt)))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state(filled, F.array().cast("array<bigint>")), step)
 
 
 def differing_keys(keys: Column, other: Column) -> Column:
     """Keys of paragraphs that only one of two texts has, recovered from their tables.
 
-    Tables of ``CELLS`` cells are tried first, then tables with three and with
-    twelve cells for every key of both texts.
+    Each text has one table for every ``KEYS_PER_TABLE[0]`` keys of both, and a
+    key belongs to one of them.  If any table stays mixed, all are made anew for
+    fewer keys each, with other cells.
     """
-    total = F.size(keys) + F.size(other)
-    sizes = [F.lit(CELLS), CELLS + 3 * total, CELLS + 12 * total]
 
     def attempt(i: int) -> Column:
-        result = _peeled(keys, other, sizes[i])
-        if i + 1 == len(sizes):
-            return result["found"]
-        return _bind(result, lambda r: F.when(F.size(r["cells"]) == 0, r["found"]).otherwise(attempt(i + 1)))
+        tables = F.ceil((F.size(keys) + F.size(other) + 1) / KEYS_PER_TABLE[i]).cast("int")
+        part = lambda all_, t: F.filter(all_, lambda k: F.pmod(F.shiftright(k, 16), tables) == t)
+        peeled = F.transform(F.sequence(F.lit(0), tables - 1), lambda t: _peeled(part(keys, t), part(other, t), i))
+        found = lambda states: F.flatten(F.transform(states, lambda s: s["found"]))
+        if i + 1 == len(KEYS_PER_TABLE):
+            return found(peeled)
+        empty = lambda states: F.forall(states, lambda s: F.size(s["cells"]) == 0)
+        return _bind(peeled, lambda states: F.when(empty(states), found(states)).otherwise(attempt(i + 1)))
 
     return attempt(0)
 

@@ -39,9 +39,13 @@ def _digit_count(low: int, high: int) -> Callable[[Column], Column]:
 
 @dataclass(frozen=True)
 class Kind:
-    """``score`` counts for a span that passes ``check``; ``context`` words before it add ``context_score``."""
+    """``score`` counts for a span that passes ``check``; ``context`` words before it add ``context_score``.
+
+    Only texts that hold the character ``needs`` are searched.
+    """
 
     name: str
+    needs: str
     pattern: str
     check: Callable[[Column], Column] | None
     score: float
@@ -52,29 +56,29 @@ class Kind:
 NUMBER = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 KINDS = (
     Kind(
-        "email",
+        "email", "@",
         r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         None, 0.7, "e-?mail|contact|write|reach",
     ),
     Kind(
-        "ip",
-        r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+        "ip", "[0-9]",
+        r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
         lambda hit: hit.rlike(rf"^{NUMBER}(?:\.{NUMBER}){{3}}$"), 0.6, r"\bip\b|address|host|server",
     ),
     Kind(
-        "card",
-        r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}(?![ -]?[0-9])",
+        "card", "[0-9]",
+        r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){11,18}(?![ -]?[0-9])",
         lambda hit: F.call_function("luhn_check", _digits(hit)), 0.6, "card|visa|master|amex|credit|pay",
     ),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digit_count(9, 15), 0.6, "phone|tel|call|mobile|fax"),
+    Kind("phone", "[+]", r"\+[0-9][ ().0-9-]+[0-9]", _digit_count(9, 15), 0.6, "phone|tel|call|mobile|fax"),
     Kind(
-        "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        "iban", "[0-9]",
+        r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
         _remainder_is_one, 0.6, "iban|account|bank|transfer",
     ),
-    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.3, r"\bssn\b|social|security|\bid\b"),
+    Kind("national_id", "[0-9]", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.3, r"\bssn\b|social|security|\bid\b"),
     Kind(
-        "credential",
+        "credential", "[0-9]",
         r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,128}+(?![A-Za-z0-9])",
         None, 0.3, r"(?:password|passwd|secret|token|key)\W*$",
     ),
@@ -129,7 +133,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def _hits(text: Column, kind: Kind, rank: int) -> Column:
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
-    return F.when(text.rlike(kind.pattern), _spans(_pieces(text, kind), rank, kind)).otherwise(none).alias(f"_{kind.name}")
+    return F.when(text.rlike(kind.needs) & text.rlike(kind.pattern), _spans(_pieces(text, kind), rank, kind)).otherwise(none).alias(f"_{kind.name}")
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -145,5 +149,5 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
             _pieces(text, kind),
             lambda p: F.concat(p["before"], F.when(p["score"] >= KEEP, mask).otherwise(F.coalesce(p["hit"], F.lit("")))),
         )
-        docs = docs.withColumn(text_col, F.when(text.rlike(kind.pattern), F.array_join(parts, "")).otherwise(text))
+        docs = docs.withColumn(text_col, F.when(text.rlike(kind.needs) & text.rlike(kind.pattern), F.array_join(parts, "")).otherwise(text))
     return docs

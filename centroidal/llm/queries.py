@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm.balanced_mix import mix_sources
@@ -17,11 +17,14 @@ from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import pack_documents
 from centroidal.llm.personal_data import find_personal_data
 from centroidal.llm.repeated_passages import cut_repeats
+from centroidal.llm.segment_search import top_products
 from centroidal.llm.token_counts import count_tokens
+from centroidal.llm.toxicity import learn_toxicity, score_toxicity
 from centroidal.llm.url_rules import judge_urls, site_rule, words_rule
 
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+TOXIC = 0.3
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,6 +35,19 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _steps(x: Column) -> Column:
+    """Whole steps of 1/256 below ``x``; NaN and infinities stay what they are."""
+    return F.when(F.abs(x) < float("inf"), F.floor(x * 256).cast("double")).otherwise(x)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, over components in steps of 1/256."""
+    whole = read(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: _steps(x.cast("double"))).alias("vector")
+    )
+    return top_products(whole.where("vec_id % 50 = 0"), whole, k=5)
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return similar_documents(read(spark, tables_dir, "documents"), words=4, similarity=(85, 100))
@@ -65,6 +81,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of them is held out of training."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_toxicity(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     mixed = mix_sources(read(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
