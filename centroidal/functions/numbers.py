@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 DOUBLE_MAX = 1.7976931348623157e308
 
 # Delimiters stripped from the end of a line, and the single-character split.
-TRAILING_DELIMITERS = r"[, ]+$"
+TRAILING_DELIMITERS = r"[, ]+\z"
 SPLIT_DELIMITER = r"[, ]"
 
 # A signed nan token, which Spark's cast does not read; it is rewritten to NaN.

@@ -13,7 +13,7 @@ Two kernels compute the same labels:
   expression per centroid and a ``least`` over ``(distance, id)`` structs.  It
   stays inside whole-stage codegen and never shuffles the points.  Used while
   k·d is at most ``UNROLL_LIMIT``.
-* ``arrow``: a ``mapInPandas`` kernel that loops over centroids and dimensions
+* ``arrow``: a pandas function of the vector alone that loops over centroids and dimensions
   with NumPy on Arrow batches, the model shipped once per executor as a
   broadcast.  Used for larger models, where a literal plan would get too big.
 """
@@ -23,6 +23,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,29 +172,25 @@ def _assign_arrow(points, model, features, cluster_col, dist_col, dim) -> DataFr
         raise ValueError(f"model of {model.k} x {dim} values exceeds the broadcast limit of {MAX_MODEL_VALUES}")
     spark = points.sparkSession
     shared = spark.sparkContext.broadcast(_model_arrays(model, dim))
-    flagged = points.withColumn("_ok", is_fixed_clean(F.col(features), dim))
-    fields = list(points.schema.fields) + [T.StructField(cluster_col, T.IntegerType(), True)]
-    if dist_col:
-        fields.append(T.StructField(dist_col, T.DoubleType(), True))
-    schema = T.StructType(fields)
-
-    def kernel(batches):
-        import pandas as pd
 
+    def kernel(vectors, clean):
         ids, centers = shared.value
-        for pdf in batches:
-            ok, x = _clean_matrix(pdf[features].tolist(), pdf.pop("_ok").to_numpy(), dim)
-            best_i, best_d = nearest_numpy(x, ids, centers)
-            cid = pd.array(best_i, dtype="Int32")
-            cid[~ok] = pd.NA
-            pdf[cluster_col] = cid
-            if dist_col:
-                d = pd.array(best_d, dtype="Float64")
-                d[np.isinf(best_d) | ~ok] = pd.NA
-                pdf[dist_col] = d
-            yield pdf
-
-    return flagged.mapInPandas(kernel, schema)
+        ok, x = _clean_matrix(vectors.tolist(), clean.to_numpy(), dim)
+        best_i, best_d = nearest_numpy(x, ids, centers)
+        cid = pd.array(best_i, dtype="Int32")
+        cid[~ok] = pd.NA
+        d = pd.array(best_d, dtype="Float64")
+        d[np.isinf(best_d) | ~ok] = pd.NA
+        return pd.DataFrame({"cluster_id": cid, "dist_sq": d})
+
+    # only the vector goes to Python; all other columns stay as they are
+    kernel.__annotations__ = {"vectors": pd.Series, "clean": pd.Series, "return": pd.DataFrame}
+    nearest = F.pandas_udf(kernel, "cluster_id int, dist_sq double")
+    found = points.withColumn("_nearest", nearest(F.col(features), is_fixed_clean(F.col(features), dim)))
+    labels = [F.col("_nearest.cluster_id").alias(cluster_col)]
+    if dist_col:
+        labels.append(F.col("_nearest.dist_sq").alias(dist_col))
+    return found.select(*points.columns, *labels)
 
 
 def chosen_centroids(points: DataFrame, models: list[Model], features: str = "features", dim: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import add_vectors, divide_vector, is_fixed_clean, scale_vector, squared_distance
 from centroidal.operators.aggregate import cluster_means, merge_means, sum_summaries
-from centroidal.plans.workspace import exists, new_dir, table
+from centroidal.plans.workspace import exists, list_dirs, new_dir, table
 from centroidal.sources.point_lines import POINT_DIM
 from centroidal.sources.point_versions import VERSION_COLUMNS, current_points, first_and_last
 
@@ -24,29 +24,33 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_points(table(spark, tables_dir, "points"))
 
 
+def _versions(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The highest version number begun, and the folders of all finished versions in order."""
+    numbers = sorted(int(d[1:]) for d in list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit())
+    folders = [f"{path}/v{n:05d}" for n in numbers]
+    return max(numbers, default=0), [f for f in folders if exists(spark, f"{f}/_SUCCESS")]
+
+
 def upsert_points_table(spark: SparkSession, deliveries: DataFrame, path: str) -> str:
     """Merge ``deliveries`` into the current table at ``path``; returns the new version's folder.
 
     The table is a folder of versions ``v00001, v00002, …``; an upsert reads the
-    latest, merges and writes the next, so a reader never sees a half-written
-    table and a rerun with the same deliveries writes an identical version.
+    latest finished one, merges and writes the next, so a reader never sees a
+    half-written table and a rerun with the same deliveries writes an identical
+    version.  A version that a crash left unfinished is passed over.
     """
-    from centroidal.plans.workspace import list_dirs
-
-    versions = [d for d in list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit()]
-    existing = spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
-    nxt = f"{path}/v{(int(versions[-1][1:]) + 1) if versions else 1:05d}"
+    begun, finished = _versions(spark, path)
+    existing = spark.read.parquet(finished[-1]) if finished else None
+    nxt = f"{path}/v{begun + 1:05d}"
     current_points(deliveries, existing).write.mode("errorifexists").parquet(nxt)
     return nxt
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    from centroidal.plans.workspace import list_dirs
-
-    versions = [d for d in list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit()]
-    if not versions:
-        raise FileNotFoundError(f"no table versions under {path}")
-    return spark.read.parquet(f"{path}/{versions[-1]}")
+    _, finished = _versions(spark, path)
+    if not finished:
+        raise FileNotFoundError(f"no finished table version under {path}")
+    return spark.read.parquet(finished[-1])
 
 
 def upsert_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,12 +90,11 @@ FROM usable_points GROUP BY account"""
 def dimension_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions whose vector is NULL, not six long, or holds a NULL element."""
     f = F.col("features")
-    v = table(spark, tables_dir, "points").select("point_id", "revision", "features").dropDuplicates(
-        ["point_id", "revision"]
-    )
+    v = table(spark, tables_dir, "points").select("point_id", "revision", "features")
     nulls = F.size(F.filter(f, lambda x: x.isNull()))
     bad = f.isNull() | (F.size(f) != POINT_DIM) | (nulls > 0)
-    return v.where(bad).select(
+    # copies of a version are equal, so the few bad rows are picked before they are deduplicated
+    return v.where(bad).dropDuplicates(["point_id", "revision"]).select(
         "point_id",
         "revision",
         F.when(f.isNotNull(), F.size(f)).cast("int").alias("length"),

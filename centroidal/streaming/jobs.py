@@ -287,18 +287,13 @@ def current_merged_models(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly counts
 
-LATE_LIMIT = "31 days"
+def hourly_counts(versions: DataFrame, model: Model) -> DataFrame:
+    """Labelled versions per UTC hour of observation and cluster, however late they arrive.
 
-
-def hourly_counts(versions: DataFrame, model: Model, late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Labelled versions per UTC hour of observation and cluster, late rows within the limit included.
-
-    The watermark on ``observed_at`` bounds both the deduplication state and the
-    open windows: rows observed more than ``late_limit`` before the latest
-    observation seen so far are treated as too late.
+    No row is ever too late, so the counts do not depend on the order in which
+    files arrive.  The state keeps every version's key and every hour's counts.
     """
-    timed = versions.withWatermark("observed_at", late_limit)
-    once = timed.dropDuplicatesWithinWatermark(["point_id", "revision"])
+    once = versions.dropDuplicates(["point_id", "revision"])
     usable = once.where(is_fixed_clean(F.col("features"), DIM))
     labelled = assign(usable, model, dim=DIM, dist_col=None)
     g = labelled.groupBy(F.window("observed_at", "1 hour"), "cluster_id").agg(F.count(F.lit(1)).alias("num_versions"))
@@ -327,8 +322,9 @@ class OnlineKMeans:
     to the weighted mean of its old position (weight: its count times
     ``decay``) and the batch's points.  Model n is written to
     ``<path>/batch_id=<n>``, so a replayed batch recomputes the same model from
-    model n−1.  The first batch seeds the model with its first k points by
-    ``point_id`` when no initial model is given.
+    model n−1.  Without an initial model, usable points wait in
+    ``<path>/waiting`` until k different vectors have arrived.  The first k of
+    them by ``point_id`` seed the model, and all points that waited are counted.
     """
 
     def __init__(self, path: str, k: int = 10, decay: float = 1.0, initial: Model | None = None):
@@ -343,12 +339,23 @@ class OnlineKMeans:
             return self.initial
         return Model.of(spark.read.parquet(f"{self.path}/batch_id={done[-1]}").collect())
 
+    def _waiting(self, pts: DataFrame, batch_id: int) -> DataFrame:
+        """Save this batch's points and return those of all batches so far."""
+        from centroidal.plans.workspace import list_dirs
+
+        spark, path = pts.sparkSession, f"{self.path}/waiting"
+        pts.select("point_id", "features").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batches = [d for d in list_dirs(spark, path) if d.startswith("batch_id=") and int(d.split("=")[1]) <= batch_id]
+        return spark.read.parquet(*[f"{path}/{d}" for d in batches])
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pts = batch.where(is_fixed_clean(F.col("features"), DIM))
         model = self._previous(spark, batch_id)
         if model is None:
-            rows = pts.orderBy("point_id").limit(self.k).collect()
+            pts = self._waiting(pts, batch_id)
+            distinct = pts.groupBy("features").agg(F.min("point_id").alias("point_id"))
+            rows = distinct.orderBy("point_id").limit(self.k).collect()
             if len(rows) < self.k:
                 return
             model = Model.of([{"cluster_id": i, "num_points": 0, "center": r["features"]} for i, r in enumerate(rows)])
@@ -374,8 +381,11 @@ class OnlineKMeans:
 def start_online_kmeans(
     versions: DataFrame, output_dir: str, k: int = 10, decay: float = 1.0, initial: Model | None = None, trigger: dict | None = None
 ):
-    """Update a k-means model with every micro-batch; models go to ``<out>/models/batch_id=<n>``."""
-    w = versions.writeStream.foreachBatch(OnlineKMeans(f"{output_dir}/models", k=k, decay=decay, initial=initial))
+    """Update a k-means model with every micro-batch; models go to ``<out>/models/batch_id=<n>``.
+
+    A version that is delivered again is counted once.
+    """
+    w = versions.dropDuplicates(["point_id", "revision"]).writeStream.foreachBatch(OnlineKMeans(f"{output_dir}/models", k=k, decay=decay, initial=initial))
     w = w.option("checkpointLocation", f"{output_dir}/_checkpoint")
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
