@@ -32,6 +32,7 @@ RATE = 0.1
 TELLING = 5.0  # standard deviations between the classes for an n-gram to be trained
 SHARPNESS = 100.0  # a few words in a hundred decide, so averages are small
 REMEMBERED_WORDS = 1 << 20
+WORDS_AT_ONCE = 10_000
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -73,19 +74,29 @@ class Spread:
         return np.stack([np.bincount(self._rows, (s * self._share)[self._group], self._n) for s in slope])
 
 
-def telling(grams: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def telling(documents: Iterator[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """N-grams that one class uses much more often than chance allows.
 
-    ``grams`` stand in ``document``, pairwise.  The measure is the difference
-    of the classes' document shares in standard deviations.
+    ``documents`` are the n-grams of one text each.  The measure is the
+    difference of the classes' document shares in standard deviations.
     """
-    pairs = np.unique(grams * len(toxic) + document)
-    gram, mark = pairs // len(toxic), toxic[pairs % len(toxic)]
-    n1, n0 = toxic.sum(), (1 - toxic).sum()
-    in1 = np.bincount(gram, mark, BUCKETS)
-    in0 = np.bincount(gram, 1 - mark, BUCKETS)
-    share = (in1 + in0 + 1) / (n1 + n0 + 2)
-    return np.flatnonzero(np.abs(in1 / n1 - in0 / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) >= TELLING)
+    having = np.zeros((2, BUCKETS), dtype=np.int32)
+    for grams, label in zip(documents, toxic):
+        having[label, np.unique(grams)] += 1
+    n0, n1 = (toxic == 0).sum(), (toxic == 1).sum()
+    share = (having.sum(axis=0) + 1) / (n1 + n0 + 2)
+    spread = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
+    return np.flatnonzero(np.abs(having[1] / n1 - having[0] / n0) / spread >= TELLING)
+
+
+def _grams_of_all(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``word_grams`` of many words, some thousands at a time, and how many each word has."""
+    hasher, rows, sizes = RangeHasher(), [], []
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        found, starts = word_grams(words[at : at + WORDS_AT_ONCE], hasher)
+        rows.append(found.astype(np.int32))
+        sizes.append(np.diff(np.append(starts, len(found))))
+    return np.concatenate(rows), np.concatenate(sizes)
 
 
 @dataclass(frozen=True)
@@ -106,14 +117,12 @@ def train(texts: list[bytes], toxic: np.ndarray, prior: float) -> ToxicityModel:
     document = np.repeat(np.arange(len(documents)), lengths)
     words = Spread(flat, document, lengths, len(names))
 
-    rows, starts = word_grams(names, RangeHasher())
-    sizes = np.diff(np.append(starts, len(rows)))
-    once = np.unique(flat * len(documents) + document)  # every word of every document once
-    word, holder = once // len(documents), once % len(documents)
-    at = np.repeat(starts[word] - np.cumsum(sizes[word]) + sizes[word], sizes[word]) + np.arange(sizes[word].sum())
-    used = telling(rows[at], np.repeat(holder, sizes[word]), toxic)
-    kept = np.isin(rows, used)
-    grams = Spread(np.searchsorted(used, rows[kept]), np.repeat(np.arange(len(names)), sizes)[kept], sizes, len(used))
+    rows, sizes = _grams_of_all(names)
+    ends = np.cumsum(sizes)
+    distinct = (np.unique(flat[a : a + n]) for a, n in zip(np.cumsum(lengths) - lengths, lengths))
+    used = telling((np.concatenate([rows[ends[w] - sizes[w] : ends[w]] for w in d]) for d in distinct), toxic)
+    kept = np.flatnonzero(np.isin(rows, used))
+    grams = Spread(np.searchsorted(used, rows[kept]), np.searchsorted(ends, kept, side="right"), sizes, len(used))
 
     rng = np.random.default_rng(5)
     embedding = rng.normal(0, 0.01, (DIMENSIONS, len(used)))
@@ -152,8 +161,8 @@ class Scorer:
         self._known: dict[bytes, float] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at : at + 20_000]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at : at + WORDS_AT_ONCE]
             rows, starts = word_grams(part, self._hasher)
             counts = np.diff(np.append(starts, len(rows)))
             self._known.update(zip(part, (np.add.reduceat(self._gram_scores[rows], starts) / counts).tolist()))
