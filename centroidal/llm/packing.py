@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.llm.word_tokens import WordEncoder, read_vocabulary, splits_at_spaces, text_bytes
+from centroidal.llm.word_tokens import read_vocabulary, splits_at_spaces, text_bytes, worker_encoder
 from centroidal.operators.ordering import number_rows
 
 
 def _pieces(batches, vocabulary: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = WordEncoder(vocabulary), int(end_id).to_bytes(4, "little")
+    encoder, end = worker_encoder(vocabulary), int(end_id).to_bytes(4, "little")
     for batch in batches:
         row, start, length, crc, total = [], [], [], [], []
         for i, text in enumerate(text_bytes(batch.column(1))):

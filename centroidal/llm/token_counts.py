@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.llm.word_tokens import WordEncoder, read_vocabulary, splits_at_spaces, text_bytes
+from centroidal.llm.word_tokens import read_vocabulary, splits_at_spaces, text_bytes, worker_encoder
 
 
 def _lengths(batches, vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(vocabulary)
+    encoder = worker_encoder(vocabulary)
     for batch in batches:
         texts = text_bytes(batch.column(1))
         yield pa.RecordBatch.from_arrays(

@@ -2,13 +2,15 @@
 
 The vocabulary files this module serves drop white space, so no token crosses
 it and a text's ids are those of its words in turn.  Words repeat far more
-often than texts do: each task encodes a word once, in batches, and then only
-copies its ids.
+often than texts do: each Python worker encodes a word once, in batches, and
+then only copies its ids, in later tasks too.
 """
 
 from __future__ import annotations
 
 import os
+import sys
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +77,18 @@ class WordEncoder:
         return b"".join([known[w] for w in words])
 
 
+def worker_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this Python worker.
+
+    Spark reuses workers, but sends them this module anew for every task, so
+    the encoder is kept where Python keeps its loaded modules.
+    """
+    kept = sys.modules.setdefault("_kept_word_encoder", ModuleType("_kept_word_encoder"))
+    if getattr(kept, "vocabulary", None) != vocabulary:
+        kept.vocabulary, kept.encoder = vocabulary, WordEncoder(vocabulary)
+    return kept.encoder
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of every text; NULL is empty."""
     return column.fill_null("").cast(pa.binary()).to_pylist()
