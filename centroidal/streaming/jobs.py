@@ -14,16 +14,8 @@ of keys; on large inputs run these jobs with the RocksDB state store
 
 from __future__ import annotations
 
-import sys
-
-import math
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from centroidal.functions.vectors import is_fixed_clean
 from centroidal.operators.assign import assign
@@ -35,10 +27,6 @@ from centroidal.streaming.io import ChangelogSink, latest_rows, read_stream, run
 
 DIM = POINT_DIM
 
-# Functions of this module run inside Python workers; ship them by value so
-# that executors need only pyspark, pandas and NumPy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -117,95 +105,14 @@ def stream_assign_points(spark: SparkSession, tables_dir: str, output_dir: str |
 
 # ---------------------------------------------------------------- running cluster counts
 
-# Per element a delta row carries the finite part of the value and counts of
-# NaN, +Infinity and −Infinity, so that removing a point subtracts exactly what
-# adding it added, and the mean is rebuilt with IEEE rules at the end.
-_PARTS = ("fin", "nan", "pinf", "ninf")
-
-
-def _delta_schema() -> T.StructType:
-    fields = [T.StructField("cluster_id", T.IntegerType()), T.StructField("sign", T.LongType())]
-    for i in range(DIM):
-        fields.append(T.StructField(f"fin{i}", T.DoubleType()))
-        for p in _PARTS[1:]:
-            fields.append(T.StructField(f"{p}{i}", T.LongType()))
-    return T.StructType(fields)
-
-
-_STATE_SCHEMA = T.StructType(
-    [T.StructField("revision", T.IntegerType()), T.StructField("cluster_id", T.IntegerType())]
-    + [T.StructField(f"x{i}", T.DoubleType()) for i in range(DIM)]
-)
-
+def current_labels(versions: DataFrame, model: Model) -> DataFrame:
+    """Streaming ``point_id, current``: the label and vector of each point's highest revision.
 
-_DELTA_COLUMNS = [f.name for f in _delta_schema().fields]
-
-
-def _delta(cluster_id: int, sign: int, xs) -> list:
-    """One delta row, in ``_DELTA_COLUMNS`` order."""
-    row = [int(cluster_id), sign]
-    for x in xs:
-        x = float(x)
-        nan, pinf, ninf = x != x, x == math.inf, x == -math.inf
-        row += [0.0 if (nan or pinf or ninf) else sign * x, sign * int(nan), sign * int(pinf), sign * int(ninf)]
-    return row
-
-
-def _follow_current_version(key, batches, state: GroupState):
-    """Keep each point's highest revision; emit a retraction and an insertion when it changes."""
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    revisions = rows["revision"].to_numpy()
-    top = int(revisions.argmax())
-    revision = int(revisions[top])
-    old = state.get if state.exists else None
-    if old is not None and revision <= int(old[0]):
-        return
-    out = []
-    if old is not None and old[1] is not None and not pd.isna(old[1]):
-        out.append(_delta(old[1], -1, old[2:]))
-    raw_cid = rows["cluster_id"].iat[top]
-    cid = None if pd.isna(raw_cid) else int(raw_cid)
-    xs = [float(rows[f"x{i}"].iat[top]) for i in range(DIM)] if cid is not None else [None] * DIM
-    if cid is not None:
-        out.append(_delta(cid, 1, xs))
-    state.update((revision, cid, *xs))
-    if out:
-        yield pd.DataFrame(out, columns=_DELTA_COLUMNS)
-
-
-def cluster_count_changes(versions: DataFrame, model: Model) -> DataFrame:
-    """Streaming per-cluster sums over each point's current version."""
+    The label is NULL where that revision has no usable vector.
+    """
     labelled = assign(versions, model, dim=DIM, dist_col=None)
-    slim = labelled.select(
-        "point_id",
-        "revision",
-        "cluster_id",
-        *[F.get(F.col("features"), i).alias(f"x{i}") for i in range(DIM)],
-    )
-    deltas = slim.groupBy("point_id").applyInPandasWithState(
-        _follow_current_version,
-        outputStructType=_delta_schema(),
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    sums = [F.sum("sign").alias("num_points")]
-    for i in range(DIM):
-        sums += [F.sum(f"{p}{i}").alias(f"{p}{i}") for p in _PARTS]
-    return deltas.groupBy("cluster_id").agg(*sums)
-
-
-def mean_from_parts(i: int) -> F.Column:
-    """Element i of the mean, with the IEEE result of summing the non-finite values."""
-    n = F.col("num_points").cast("double")
-    nan, pinf, ninf = F.col(f"nan{i}"), F.col(f"pinf{i}"), F.col(f"ninf{i}")
-    return (
-        F.when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
-        .when(pinf > 0, F.lit(math.inf))
-        .when(ninf > 0, F.lit(-math.inf))
-        .otherwise(F.col(f"fin{i}") / n)
-    )
+    newest = F.max_by(F.struct("cluster_id", "features"), "revision")
+    return labelled.groupBy("point_id").agg(newest.alias("current"))
 
 
 def stream_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -217,14 +124,19 @@ def stream_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def start_cluster_counts(versions: DataFrame, model: Model, output_dir: str, trigger: dict | None = None):
-    """Keep per-cluster sums of current versions in ``<out>/changes`` (read with ``current_cluster_counts``)."""
-    changes = cluster_count_changes(versions, model)
-    return start_changelog(changes, f"{output_dir}/changes", f"{output_dir}/_checkpoint", trigger)
+    """Keep every point's current label in ``<out>/changes`` (read with ``current_cluster_counts``)."""
+    labels = current_labels(versions, model)
+    return start_changelog(labels, f"{output_dir}/changes", f"{output_dir}/_checkpoint", trigger)
 
 
 def current_cluster_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    cur = latest_rows(spark, changes_path, ["cluster_id"]).where(F.col("num_points") > 0)
-    return cur.select("cluster_id", "num_points", F.array(*[mean_from_parts(i) for i in range(DIM)]).alias("center"))
+    """Count and mean per cluster, summed anew from the current labels.
+
+    Nothing is ever subtracted, so a corrected huge value leaves no trace.
+    """
+    labels = latest_rows(spark, changes_path, ["point_id"]).select("current.*").where("cluster_id IS NOT NULL")
+    mean = F.array(*[F.avg(F.get(F.col("features"), i)) for i in range(DIM)])
+    return labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("num_points"), mean.alias("center"))
 
 
 # ---------------------------------------------------------------- merge partial summaries

@@ -6,8 +6,8 @@ from centroidal.operators.model import Centroid, Model
 from centroidal.streaming.io import latest_rows, read_stream, run_to_end
 from centroidal.streaming.jobs import (
     OnlineKMeans,
-    cluster_count_changes,
     current_cluster_counts,
+    current_labels,
     merged_from_elements,
     partial_element_sums,
     start_assign_points,
@@ -53,7 +53,7 @@ def test_cluster_counts_follow_corrections(spark, scratch):
 
     def run():
         q = (
-            cluster_count_changes(read_stream(spark, src, max_files_per_trigger=1), MODEL)
+            current_labels(read_stream(spark, src, max_files_per_trigger=1), MODEL)
             .writeStream.outputMode("update")
             .foreachBatch(ChangelogSink(changes))
             .option("checkpointLocation", ck)
@@ -69,6 +69,10 @@ def test_cluster_counts_follow_corrections(spark, scratch):
     drop_file(spark, src, "b2", [version(2, 1, 19, 5), version(3, 0, 21, 0)], VERSION_SCHEMA)
     drop_file(spark, src, "b3", [version(1, 1, None, 6), version(2, 0, 2, 0)], VERSION_SCHEMA)
     assert run() == {2: (2, 20.0)}
+    # a huge value and its correction leave the other values' mean exact
+    drop_file(spark, src, "b4", [version(4, 0, 1e150, 7), version(5, 0, 20, 7)], VERSION_SCHEMA)
+    drop_file(spark, src, "b5", [version(4, 1, 24, 8)], VERSION_SCHEMA)
+    assert run() == {2: (4, 21.0)}
 
 
 def test_merge_counts_each_batch_once(spark, scratch):
