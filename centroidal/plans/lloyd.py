@@ -279,7 +279,9 @@ def fit(
     ``init`` is "first" (the first k rows by ``order_by``), "replacement" (the
     replacement rule over ``order_by`` with ``seed``) or a ``Model`` of initial
     centroids.  Seeding from the table needs a unique ``order_by`` column and
-    considers only rows whose vector is non-empty with no NULL element.
+    considers only rows whose vector is non-empty with no NULL element.  Rows
+    that do not have as many numbers as the seeds are left out; with ``strict``
+    they raise.
     """
     from centroidal.functions.vectors import is_clean
     from centroidal.operators import seeding
@@ -295,6 +297,8 @@ def fit(
         seeds, _ = seeding.replacement(candidates, k, seed=seed, order_by=order_by, features=features)
     else:
         raise ValueError(f"unknown init {init!r}")
+    if strict and not points.where(~is_fixed_clean(F.col(features), seeds.dim)).isEmpty():
+        raise ValueError(f"some vectors do not have {seeds.dim} numbers")
     return train(points, seeds, rounds, features=features, strict=strict)
 
 

@@ -1,6 +1,8 @@
 """Resuming stopped runs against DuckDB rounds, and the sampled estimates against exact values."""
 
 import math
+import shutil
+from pathlib import Path
 
 from centroidal.plans import end_to_end, labelling
 from centroidal.plans.training import lloyd_sql
@@ -34,6 +36,24 @@ def test_resume_matches_duckdb_rounds(spark, small_dir):
     assert not got
 
 
+def test_resume_goes_on_after_its_own_models(spark, small_dir, scratch):
+    def rows(out):
+        found = end_to_end.kmeans_resume(spark, small_dir, out).collect()
+        return {(r["run"], r["iteration"], r["cluster_id"]): (r["num_points"], r["center"]) for r in found}
+
+    whole = rows(f"{scratch}/whole")
+    saved = {(run, t) for run, t, _ in whole}
+    for run in {run for run, _ in saved}:  # a call that stopped after the first new round of every run
+        first = min(t for r, t in saved if r == run)
+        shutil.copytree(f"{scratch}/whole/{run}/cluster{first}", f"{scratch}/stopped/{run}/cluster{first}")
+    for again in (rows(f"{scratch}/whole"), rows(f"{scratch}/stopped")):
+        assert again.keys() == whole.keys()
+        for key, (n, center) in again.items():
+            assert n == whole[key][0]
+            assert all(math.isclose(a, b, rel_tol=1e-9) or (a != a and b != b) for a, b in zip(center, whole[key][1]))
+    assert {(run, int(d.name[7:])) for run in {r for r, _ in saved} for d in Path(scratch, "stopped", run).iterdir()} == saved
+
+
 def exact_sizes_and_cost(spark, tables_dir):
     lab = labelling.labelled_lines(spark, tables_dir)
     sizes = {r["cluster_id"]: r["n"] for r in lab.groupBy("cluster_id").count().withColumnRenamed("count", "n").collect()}

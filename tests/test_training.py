@@ -61,6 +61,9 @@ def test_parameters_checked_before_writing(spark, scratch):
             train_files(lines, f"{scratch}/o", **params)
     with pytest.raises(FileNotFoundError):
         train_files(lines, f"{scratch}/o", k=2, rounds=1, n_files=4, dim=2)
+    for init in ("first", "replacement"):
+        with pytest.raises(ValueError):  # file 1 has four points
+            train_files(lines, f"{scratch}/o", k=5, rounds=1, n_files=2, dim=2, init=init)
     assert not os.path.exists(f"{scratch}/o")
 
 
@@ -193,3 +196,5 @@ def test_fit_and_predict_on_any_table(spark):
     assert again.final.close_to(result.final)
     with pytest.raises(ValueError):
         centroidal.fit(pts, 2, 3)
+    with pytest.raises(ValueError):  # two rows have no vector of two numbers
+        centroidal.fit(pts, 2, 3, init="first", order_by="row_id", strict=True)
