@@ -89,10 +89,12 @@ def kmeans_history(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def cost_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster cost and unassignable count of all points against models 0…5."""
-    result = fit_first_k(spark, tables_dir, final_cost=True)
+    return costs_df(spark, fit_first_k(spark, tables_dir, final_cost=True))
+
+
+def costs_df(spark: SparkSession, result: lloyd.Training) -> DataFrame:
     rows = [(c.iteration, c.cost, c.n_unassigned) for _, c in sorted(result.costs.items())]
-    schema = "iteration int, cost double, n_unassigned bigint"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, "iteration int, cost double, n_unassigned bigint")
 
 
 def count_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,16 +195,14 @@ KMEANS_FIT_SQL = _FIRST_K_TRAINING + "\nSELECT cluster_id, num_points, center FR
 
 KMEANS_HISTORY_SQL = _FIRST_K_TRAINING + "\n" + _history_select(ROUNDS)
 
-COST_PER_ROUND_SQL = (
-    _FIRST_K_TRAINING
-    + "\n"
-    + "\nUNION ALL ".join(
-        f"SELECT {t} AS iteration, sum(dist_sq) AS cost, count(*) FILTER (WHERE dist_sq IS NULL)::BIGINT AS n_unassigned "
-        f"FROM labels_{t + 1}"
-        for t in range(ROUNDS + 1)
-    )
+COSTS_SELECT = "\nUNION ALL ".join(
+    f"SELECT {t} AS iteration, sum(dist_sq) AS cost, count(*) FILTER (WHERE dist_sq IS NULL)::BIGINT AS n_unassigned "
+    f"FROM labels_{t + 1}"
+    for t in range(ROUNDS + 1)
 )
 
+COST_PER_ROUND_SQL = _FIRST_K_TRAINING + "\n" + COSTS_SELECT
+
 COUNT_LAG_REPORT_SQL = (
     _FIRST_K_TRAINING
     + """
