@@ -7,9 +7,9 @@ because a key carries its own checksum; taking that key out of its other cells
 uncovers the next ones, until all differing keys are recovered.  If some are
 left, larger tables are tried.
 
-Long texts have several tables, each for its share of the keys, so the work
-grows with the number of paragraphs.  A table is a sorted array of its non-zero
-cells.  Everything here is a column expression.
+Long texts have several tables, each for its share of the keys, so stored
+fingerprints have room for two texts that share nothing.  A table is a sorted
+array of its non-zero cells.  Everything here is a column expression.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PARAGRAPH = r"[^\n]{1,240}\n?|\n"
-THIRD = 32
-FINGERPRINT_THIRD = 8
-KEYS_PER_TABLE = (16, 6, 2)
-ROUNDS = 8
+THIRD = 64
+KEYS_PER_TABLE = 48
+KEYS_PER_LARGER_TABLE = (16, 4)
+ROUNDS = 16
 KEY_BITS = 56
 
 
@@ -44,11 +44,11 @@ def paragraph_keys(text: Column) -> Column:
     return F.array_distinct(F.transform(bodies, lambda body: F.shiftleft(body, 16).bitwiseOR(_checksum(body))))
 
 
-def _cells_of(keys: Column, third: int, attempt: int = 0) -> Column:
+def _cells_of(keys: Column, attempt: int) -> Column:
     """Every key in its three cells, one in each third of the table.  A cell's place stands above its key."""
 
     def cell(key: Column, j: int) -> Column:
-        place = F.xxhash64(key, F.lit(3 * attempt + j)).bitwiseAND(F.lit(third - 1)) + third * j
+        place = F.xxhash64(key, F.lit(3 * attempt + j)).bitwiseAND(F.lit(THIRD - 1)) + THIRD * j
         return F.shiftleft(place, KEY_BITS).bitwiseOR(key)
 
     return F.concat(*[F.transform(keys, lambda key: cell(key, j)) for j in range(3)])
@@ -74,16 +74,36 @@ def _merged(cells: Column) -> Column:
     return F.aggregate(F.sort_array(cells), start, step, closed)
 
 
-def fingerprint(keys: Column) -> Column:
-    """One small table as text.  Equal texts have equal fingerprints."""
-    return F.array_join(F.transform(_merged(_cells_of(keys, FINGERPRINT_THIRD)), F.hex), " ")
+def _tables(keys: Column, count: Column, attempt: int = 0) -> Column:
+    """``count`` tables, each with its share of ``keys``."""
+
+    def table(t: Column) -> Column:
+        return _merged(_cells_of(F.filter(keys, lambda k: F.pmod(F.shiftright(k, 16), count) == t), attempt))
 
+    return F.transform(F.sequence(F.lit(0), count - 1), table)
 
-def _peeled(keys: Column, other: Column, attempt: int) -> Column:
-    """``(cells, found, new)`` of the difference of two tables: cells that stay mixed, and the keys recovered.
 
-    The tables are filled and subtracted in one step, as both mean exclusive-or.
+def fingerprint(keys: Column) -> Column:
+    """The number of keys and their tables, as text.  Equal texts have equal fingerprints.
+
+    The number of tables is a power of two, so versions of about the same length mostly have equally many.
     """
+    doublings = F.ceil(F.log2(F.greatest(F.size(keys), F.lit(KEYS_PER_TABLE)) / KEYS_PER_TABLE)).cast("int")
+    tables = _bind(F.pow(F.lit(2), doublings).cast("int"), lambda count: _tables(keys, count))
+    return F.concat_ws(",", F.size(keys).cast("string"), F.transform(tables, lambda cells: F.array_join(F.transform(cells, F.hex), " ")))
+
+
+def _stored_tables(stored: Column) -> Column:
+    """The tables that ``fingerprint`` wrote."""
+    cells = lambda table: F.filter(F.split(table, " "), lambda cell: cell != "")
+    return F.transform(
+        F.filter(F.split(stored, ","), lambda _, i: i > 0),
+        lambda table: F.transform(cells(table), lambda cell: F.conv(cell, 16, -10).cast("bigint")),
+    )
+
+
+def _peeled(table: Column, attempt: int) -> Column:
+    """``(cells, found, new)`` of a table: cells that stay mixed, and the keys recovered."""
 
     def alone(cells: Column) -> Column:
         single = lambda key: key.bitwiseAND(F.lit(0xFFFF)) == _checksum(F.shiftright(key, 16))
@@ -93,35 +113,61 @@ def _peeled(keys: Column, other: Column, attempt: int) -> Column:
         return _bind(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("new")))
 
     def step(s: Column, _: Column) -> Column:
-        more = state(_merged(F.concat(s["cells"], _cells_of(s["new"], THIRD, attempt))), F.concat(s["found"], s["new"]))
+        # A mixed cell can pass for a key; that key turns up again later, and the second time takes it back.
+        found = F.concat(F.array_except(s["found"], s["new"]), F.array_except(s["new"], s["found"]))
+        more = state(_merged(F.concat(s["cells"], _cells_of(s["new"], attempt))), found)
         return F.when(F.size(s["new"]) == 0, s).otherwise(more)
 
-    filled = _merged(F.concat(_cells_of(keys, THIRD, attempt), _cells_of(other, THIRD, attempt)))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state(filled, F.array().cast("array<bigint>")), step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state(table, F.array().cast("array<bigint>")), step)
+
+
+def _recovered(tables: Column, attempt: int = 0) -> Column:
+    """All keys in ``tables``; NULL if cells stay mixed."""
+    empty = lambda states: F.forall(states, lambda s: F.size(s["cells"]) == 0)
+    found = lambda states: F.flatten(F.transform(states, lambda s: s["found"]))
+    return _bind(F.transform(tables, lambda t: _peeled(t, attempt)), lambda states: F.when(empty(states), found(states)))
+
+
+def _subtracted(tables: Column, other: Column) -> Column:
+    return F.zip_with(tables, other, lambda a, b: _merged(F.concat(a, b)))
+
+
+def stored_difference(stored: Column, other: Column) -> Column:
+    """Keys of paragraphs that only one of two texts has, from their fingerprints alone; NULL if cells stay mixed.
+
+    If one text has fewer tables, its keys are recovered and dealt to as many as the other has.
+    """
+
+    def difference(pair: Column) -> Column:
+        few, many = pair["few"], pair["many"]
+        dealt = _bind(_recovered(few), lambda keys: _tables(keys, F.size(many)))
+        return _recovered(_subtracted(F.when(F.size(few) == F.size(many), few).otherwise(dealt), many))
+
+    def ordered(both: Column) -> Column:
+        swap = F.size(both[0]) > F.size(both[1])
+        return F.struct(F.when(swap, both[1]).otherwise(both[0]).alias("few"), F.when(swap, both[0]).otherwise(both[1]).alias("many"))
+
+    return _bind(_bind(F.array(_stored_tables(stored), _stored_tables(other)), ordered), difference)
 
 
-def differing_keys(keys: Column, other: Column) -> Column:
-    """Keys of paragraphs that only one of two texts has, recovered from their tables.
+def differing_keys(keys: Column, other: Column, stored: tuple[Column, Column] | None = None) -> Column:
+    """Keys of paragraphs that only one of two texts has, recovered from their fingerprints.
 
-    Each text has one table for every ``KEYS_PER_TABLE[0]`` keys of both, and a
-    key belongs to one of them.  If any table stays mixed, all are made anew for
-    fewer keys each, with other cells.
+    ``stored`` are the fingerprints, if they are at hand.  If any table stays
+    mixed, all are made anew for fewer keys each, with other cells.
     """
 
-    def attempt(i: int) -> Column:
-        tables = F.ceil((F.size(keys) + F.size(other) + 1) / KEYS_PER_TABLE[i]).cast("int")
-        part = lambda all_, t: F.filter(all_, lambda k: F.pmod(F.shiftright(k, 16), tables) == t)
-        peeled = F.transform(F.sequence(F.lit(0), tables - 1), lambda t: _peeled(part(keys, t), part(other, t), i))
-        found = lambda states: F.flatten(F.transform(states, lambda s: s["found"]))
-        if i + 1 == len(KEYS_PER_TABLE):
-            return found(peeled)
-        empty = lambda states: F.forall(states, lambda s: F.size(s["cells"]) == 0)
-        return _bind(peeled, lambda states: F.when(empty(states), found(states)).otherwise(attempt(i + 1)))
+    def larger(i: int) -> Column:
+        count = F.ceil((F.size(keys) + F.size(other) + 1) / KEYS_PER_LARGER_TABLE[i]).cast("int")
+        tables = _bind(count, lambda n: _subtracted(_tables(keys, n, i + 1), _tables(other, n, i + 1)))
+        if i + 1 == len(KEYS_PER_LARGER_TABLE):
+            return F.flatten(F.transform(tables, lambda t: _peeled(t, i + 1)["found"]))
+        return F.coalesce(_recovered(tables, i + 1), larger(i + 1))
 
-    return attempt(0)
+    return F.coalesce(stored_difference(*(stored or (fingerprint(keys), fingerprint(other)))), larger(0))
 
 
-def likeness(keys: Column, other: Column) -> Column:
+def likeness(keys: Column, other: Column, stored: tuple[Column, Column] | None = None) -> Column:
     """Share of the paragraphs of two texts that both have: 1 for equal texts, two empty ones included."""
     total = F.size(keys) + F.size(other)
-    return F.when(total == 0, 1.0).otherwise(1.0 - F.size(differing_keys(keys, other)) / total)
+    return F.when(total == 0, 1.0).otherwise(1.0 - F.size(differing_keys(keys, other, stored)) / total)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from centroidal.llm.balanced_mix import mix_sources, source_targets
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import fill_sequences, pack_documents
-from centroidal.llm.paragraph_sketch import differing_keys, fingerprint, likeness, paragraph_keys
+from centroidal.llm.paragraph_sketch import differing_keys, fingerprint, likeness, paragraph_keys, stored_difference
 from centroidal.llm.personal_data import find_personal_data, mask_personal_data
 from centroidal.llm.repeated_passages import cut_repeats
 from centroidal.llm.segment_search import top_products
@@ -215,6 +215,17 @@ def test_sketches_recover_differing_paragraphs(spark):
     assert prints == [a == b or not (a or b) for a, b in pairs]
 
 
+def test_stored_fingerprints_give_the_difference(spark, scratch):
+    rng = random.Random(4)
+    lines = [f"{i} {sentence(rng, 4)}" for i in range(1200)]
+    pairs = [(lines[:a], lines[b:c]) for a, b, c in ((200, 100, 300), (400, 400, 800), (5, 3, 900), (900, 0, 0), (900, 3, 40), (100, 10, 95))]
+    df = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in pairs], "a string, b string")
+    keyed = df.select(paragraph_keys(F.col("a")).alias("a"), paragraph_keys(F.col("b")).alias("b"))
+    keyed.select("*", fingerprint(F.col("a")).alias("fa"), fingerprint(F.col("b")).alias("fb")).write.parquet(f"{scratch}/prints")
+    for r in spark.read.parquet(f"{scratch}/prints").select("a", "b", stored_difference(F.col("fa"), F.col("fb")).alias("d")).collect():
+        assert sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
+
+
 def test_toxicity_knows_unseen_misspellings(spark, nothing):
     rng = random.Random(4)  # "grumblefoo" stands for an insult
     forms = ["grumblefoo", "grumblefoos", "Grumblefoo,", "grumblefo"]
