@@ -5,7 +5,7 @@ to three cells of a small table.  Subtracting the tables of two versions
 cancels every paragraph they share.  A cell that holds a single key shows it,
 because a key carries its own checksum; taking that key out of its other cells
 uncovers the next ones, until all differing keys are recovered.  If some are
-left, larger tables are tried.
+left, larger tables are tried, and at last the keys themselves are compared.
 
 Long texts have several tables, each for its share of the keys, so stored
 fingerprints have room for two texts that share nothing.  A table is a sorted
@@ -154,14 +154,15 @@ def differing_keys(keys: Column, other: Column, stored: tuple[Column, Column] |
     """Keys of paragraphs that only one of two texts has, recovered from their fingerprints.
 
     ``stored`` are the fingerprints, if they are at hand.  If any table stays
-    mixed, all are made anew for fewer keys each, with other cells.
+    mixed, all are made anew for fewer keys each, with other cells; if that does
+    not help either, the keys themselves are compared.
     """
 
     def larger(i: int) -> Column:
+        if i == len(KEYS_PER_LARGER_TABLE):
+            return F.concat(F.array_except(keys, other), F.array_except(other, keys))
         count = F.ceil((F.size(keys) + F.size(other) + 1) / KEYS_PER_LARGER_TABLE[i]).cast("int")
         tables = _bind(count, lambda n: _subtracted(_tables(keys, n, i + 1), _tables(other, n, i + 1)))
-        if i + 1 == len(KEYS_PER_LARGER_TABLE):
-            return F.flatten(F.transform(tables, lambda t: _peeled(t, i + 1)["found"]))
         return F.coalesce(_recovered(tables, i + 1), larger(i + 1))
 
     return F.coalesce(stored_difference(*(stored or (fingerprint(keys), fingerprint(other)))), larger(0))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from centroidal.llm import paragraph_sketch
 from centroidal.llm.balanced_mix import mix_sources, source_targets
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import fill_sequences, pack_documents
@@ -226,6 +227,14 @@ def test_stored_fingerprints_give_the_difference(spark, scratch):
         assert sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
 
 
+def test_differences_are_whole_where_all_tables_stay_mixed(spark, monkeypatch):
+    monkeypatch.setattr(paragraph_sketch, "THIRD", 1)
+    df = spark.createDataFrame([("\n".join("abcdefgh"), "\n".join("efghijklmn"))], "a string, b string")
+    keyed = df.select(paragraph_keys(F.col("a")).alias("a"), paragraph_keys(F.col("b")).alias("b")).cache()
+    r = keyed.select("*", differing_keys(F.col("a"), F.col("b")).alias("d")).first()
+    assert sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
+
+
 def test_toxicity_knows_unseen_misspellings(spark, nothing):
     rng = random.Random(4)  # "grumblefoo" stands for an insult
     forms = ["grumblefoo", "grumblefoos", "Grumblefoo,", "grumblefo"]
