@@ -41,8 +41,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that sources weigh 3, 1, 2, repeating, in a mix as large as the corpus."""
-    mixed = mix_sources(docs, weights=(3, 1, 2), share=1.0, most=2.0)
+    """Repeat or leave out documents, so that sources weigh 3, 1, 2, repeating, in a mix of one and a half times the corpus."""
+    mixed = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0)
     copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
