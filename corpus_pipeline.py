@@ -19,13 +19,21 @@ from centroidal.llm.storage import saved
 from centroidal.llm.toxicity import learn_toxicity, score_toxicity
 
 REJECTED_FROM = 0.5
+KEY = "_document_key"
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that is never NULL: the id or, without one, a hash of the whole row."""
+    row = F.sha2(F.to_json(F.struct(*docs.columns)), 256)
+    return docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("string"), row))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not; labels of ``tables_dir`` train the scores."""
     model = learn_toxicity(docs, read(spark, tables_dir, "labels"))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= REJECTED_FROM).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    toxic = score_toxicity(keyed, model, id_col=KEY).where(F.col("score") >= REJECTED_FROM).select(KEY).distinct()
+    return keyed.join(toxic, KEY, "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +50,10 @@ def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that sources weigh 3, 1, 2, repeating, in a mix of one and a half times the corpus."""
-    mixed = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0)
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = with_key(docs)
+    mixed = mix_sources(keyed, weights=(3, 1, 2), share=1.5, most=2.0, id_col=KEY)
+    copies = mixed.groupBy(KEY).agg(F.max("copies").alias("copies")).where("copies > 0")
+    repeated = keyed.join(copies, KEY).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

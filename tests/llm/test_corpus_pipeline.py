@@ -9,3 +9,17 @@ def test_mix_is_larger_than_the_corpus(spark):
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
     words = lambda texts: sum(len(t.split()) for t in texts)
     assert abs(words(r["text"] for r in mixed) / words(t for _, t, _ in rows) - 1.5) < 0.02
+
+
+def test_documents_without_id_are_judged_and_mixed(spark, scratch):
+    # "grumblefoo" stands for an insult
+    rows = [(i, f"plain text number {i} " * 5 + "grumblefoo " * (i % 4 == 0), "s") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _, _ in rows], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    rows += [(None, "plain text " * 5 + "grumblefoo", "s"), (None, "plain text " * 5, "s"), (None, "more plain text", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = corpus_pipeline.drop_toxic(spark, docs, scratch).where("doc_id IS NULL")
+    assert sorted(r["text"] for r in clean.collect()) == ["more plain text", "plain text " * 5]
+    # every document of a lone source is taken once or twice
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, scratch).where("doc_id IS NULL")
+    assert {r["text"] for r in mixed.collect()} == {t for i, t, _ in rows if i is None}
