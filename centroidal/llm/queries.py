@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm.balanced_mix import mix_sources
+from centroidal.llm.manifest import dataset_manifest, folded_root, row_digest
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import pack_documents
 from centroidal.llm.personal_data import find_personal_data
+from centroidal.llm.ranked_search import rank_documents
 from centroidal.llm.repeated_passages import cut_repeats
 from centroidal.llm.segment_search import top_products
+from centroidal.llm.sharding import shard_documents
 from centroidal.llm.token_counts import count_tokens
 from centroidal.llm.toxicity import learn_toxicity, score_toxicity
 from centroidal.llm.url_rules import judge_urls, site_rule, words_rule
@@ -112,3 +115,38 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(read(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, and whether it notices when every seventh one claims a character more."""
+    docs = read(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claim = row_digest(*[F.col(c) for c in ("doc_id", "source", "lang")], F.col("n_chars") + 1, F.col("text"))
+    manifest = dataset_manifest(
+        docs.withColumn("claim", F.when(changed, claim)),
+        columns=("doc_id", "source", "lang", "n_chars", "text"),
+        group_col="lang",
+        keep=["claim"],
+    )
+    return manifest.withColumn("folded_root", folded_root(F.coalesce("claim", "leaf"))).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.col("proof").cast("binary"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight shards of near equal bytes."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    sharded = shard_documents(read(spark, tables_dir, "documents").withColumn("text_crc32", F.crc32(text)), shards=8)
+    grown = F.lit(None).cast("int").alias("grown_shard")  # only a law of keys knows where rows would go in nine shards
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown)

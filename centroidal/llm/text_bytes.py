@@ -34,6 +34,8 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
 PLAIN_CODES, FOLDED_CODES = _byte_codes()
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_MARK = np.zeros(256, dtype=bool)  # ASCII that is neither a letter nor a digit
+IS_MARK[:128] = [not chr(b).isalnum() for b in range(128)]
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -79,12 +81,13 @@ class RangeHasher:
         np.cumsum(codes * up[: len(codes)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts])
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words, A-Z lower-cased, and how many words each row has.
 
-        Words are maximal runs of bytes other than space and control characters 9 to 13.
+        Words are maximal runs of bytes that are not ``between`` words: by
+        default, of others than space and control characters 9 to 13.
         """
-        inside = ~IS_SPACE[data]
+        inside = ~between[data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         last = inside.copy()
