@@ -13,9 +13,9 @@ Two kernels compute the same labels:
   expression per centroid and a ``least`` over ``(distance, id)`` structs.  It
   stays inside whole-stage codegen and never shuffles the points.  Used while
   k·d is at most ``UNROLL_LIMIT``.
-* ``arrow``: a pandas function of the vector alone that loops over centroids and dimensions
-  with NumPy on Arrow batches, the model shipped once per executor as a
-  broadcast.  Used for larger models, where a literal plan would get too big.
+* ``arrow``: a function of the vector alone that works with NumPy on Arrow
+  batches, the model shipped once per executor as a broadcast.  Used for larger
+  models, where a literal plan would take longer to compile than to run.
 """
 
 from __future__ import annotations
@@ -23,21 +23,23 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from centroidal.functions.numbers import DOUBLE_MAX
 from centroidal.functions.vectors import fixed_squared_distance, is_fixed_clean
 from centroidal.operators.model import MAX_MODEL_VALUES, Model
 
-UNROLL_LIMIT = 4096
+UNROLL_LIMIT = 256
+DISTANCES_AT_ONCE = 1 << 20
+TAME = 1e290  # squares up to here can be added without overflow
+OVERFLOWS = 1e160  # an element this large has no usable distance to a tame point
 
-# Functions of this module run inside Python workers; ship them by value so
-# that executors need only pyspark, pandas and NumPy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Functions of the package run inside Python workers; ship them by value so
+# that executors need only pyspark, PyArrow and NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules["centroidal"])
 
 
 def _columns(features: Column, dim: int) -> list[Column]:
@@ -129,109 +131,92 @@ def assign(
     return with_best.select(*[F.col(c) for c in points.columns], F.inline(F.array(F.struct(*fields))))
 
 
-def nearest_numpy(x: np.ndarray, ids: np.ndarray, centers: np.ndarray):
-    """Nearest usable centroid for each row of ``x``: (ids with −1 for none, distances).
-
-    Distances are summed in element order like the SQL kernel; centroids are
-    visited in ascending id order and only a strictly smaller distance wins, so
-    ties go to the lower id.  NaN never compares smaller, so it never wins.
+def clean_vectors(vectors: pa.ListArray, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors have ``dim`` numbers and no NULL, and these as rows of a matrix."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ok = vectors.is_valid().to_numpy(zero_copy_only=False) & (lengths == dim)
+    values = vectors.flatten()
+    if values.null_count:
+        ok[np.repeat(np.arange(len(ok)), lengths)[values.is_null().to_numpy(zero_copy_only=False)]] = False
+    values = values.to_numpy(zero_copy_only=False)
+    return ok, (values if ok.all() else values[np.repeat(ok, lengths)]).reshape(-1, dim)
+
+
+def _nearest_exactly(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compare every distance, each summed in element order; only a strictly smaller one wins."""
+    position, least = np.full(len(x), -1), np.full(len(x), np.inf)
+    for j, center in enumerate(centers):
+        distance = np.zeros(len(x))
+        for i, c in enumerate(center):
+            diff = x[:, i] - c
+            distance += diff * diff
+        better = (distance < DOUBLE_MAX) & (distance < least)
+        position[better], least[better] = j, distance[better]
+    return position, least
+
+
+def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_nearest_exactly``, with one matrix product to rule out most centroids.
+
+    The product gives distances up to a known rounding error.  A point with a
+    single centroid within that error of the least is decided; the few others,
+    and numbers so large that squares may overflow, are compared exactly.
+    """
+    far = ~(np.abs(centers).max(axis=1, initial=0.0) < OVERFLOWS)  # NaN, or no usable distance to any tame point
+    norms = np.where(far, np.inf, (centers * centers).sum(axis=1))
+    sizes = (x * x).sum(axis=1)
+    if far.all() or norms[~far].max() > TAME:
+        return _nearest_exactly(x, centers)
+    rough = norms - 2 * (x @ np.where(far[:, None], 0.0, centers).T)
+    error = 16 * (x.shape[1] + 8) * np.finfo(float).eps * (sizes + norms[~far].max())
+    near = rough <= (rough.min(axis=1) + error)[:, None]
+    decided = (near.sum(axis=1) == 1) & (sizes < TAME)
+    position = near.argmax(axis=1)
+    least = np.zeros(len(x))
+    for i in range(x.shape[1]):
+        diff = x[:, i] - centers[position, i]
+        least += diff * diff
+    position[~decided], least[~decided] = _nearest_exactly(x[~decided], centers)
+    return position, least
+
+
+def nearest_positions(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``x`` the first of the nearest usable ``centers`` (−1 for none) and the squared distance.
+
+    With centres in ascending id order, ties go to the lower id.
     """
-    n, dim = x.shape
-    best_d = np.full(n, np.inf)
-    best_i = np.full(n, -1, dtype=np.int64)
-    order = np.argsort(ids, kind="stable")
+    if not len(centers):
+        return np.full(len(x), -1), np.full(len(x), np.inf)
+    rows = max(1, DISTANCES_AT_ONCE // len(centers))
     with np.errstate(over="ignore", invalid="ignore"):
-        for j in order:
-            dist = np.zeros(n)
-            for i in range(dim):
-                diff = x[:, i] - centers[j, i]
-                dist = dist + diff * diff
-            better = (dist < DOUBLE_MAX) & (dist < best_d)
-            best_d = np.where(better, dist, best_d)
-            best_i = np.where(better, ids[j], best_i)
-    return best_i, best_d
-
-
-def _clean_matrix(values: list, ok, dim: int):
-    """Stack the rows flagged ``ok`` (checked by Spark: NULL elements look like NaN here)."""
-    ok = np.asarray(ok, dtype=bool)
-    x = np.zeros((len(values), dim), dtype=np.float64)
-    if ok.any():
-        x[ok] = np.array([list(v) for v, good in zip(values, ok) if good], dtype=np.float64)
-    return ok, x
-
-
-def _model_arrays(model: Model, dim: int):
-    ids = np.array(model.ids, dtype=np.int64)
-    centers = np.array([list(c.center) for c in model.centroids], dtype=np.float64).reshape(len(ids), dim)
-    return ids, centers
+        parts = [_nearest(x[at : at + rows], centers) for at in range(0, max(len(x), 1), rows)]
+    return np.concatenate([p for p, _ in parts]), np.concatenate([d for _, d in parts])
 
 
 def _assign_arrow(points, model, features, cluster_col, dist_col, dim) -> DataFrame:
     if model.k * dim > MAX_MODEL_VALUES:
         raise ValueError(f"model of {model.k} x {dim} values exceeds the broadcast limit of {MAX_MODEL_VALUES}")
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast(_model_arrays(model, dim))
+    centers = np.array([c.center for c in model.centroids], dtype=np.float64).reshape(model.k, dim)
+    shared = points.sparkSession.sparkContext.broadcast((np.array([*model.ids, -1], dtype=np.int32), centers))
 
-    def kernel(vectors, clean):
+    @F.arrow_udf("cluster_id int, dist_sq double")
+    def nearest(vectors: pa.Array) -> pa.Array:
         ids, centers = shared.value
-        ok, x = _clean_matrix(vectors.tolist(), clean.to_numpy(), dim)
-        best_i, best_d = nearest_numpy(x, ids, centers)
-        cid = pd.array(best_i, dtype="Int32")
-        cid[~ok] = pd.NA
-        d = pd.array(best_d, dtype="Float64")
-        d[np.isinf(best_d) | ~ok] = pd.NA
-        return pd.DataFrame({"cluster_id": cid, "dist_sq": d})
+        ok, x = clean_vectors(vectors, dim)
+        position, distance = nearest_positions(x, centers)
+        labels, distances = np.zeros(len(ok), dtype=np.int32), np.full(len(ok), np.inf)
+        labels[ok], distances[ok] = ids[position], distance  # position −1 is the id −1 at the end
+        columns = [pa.array(labels, mask=~ok), pa.array(distances, mask=np.isinf(distances))]
+        return pa.StructArray.from_arrays(columns, names=["cluster_id", "dist_sq"])
 
     # only the vector goes to Python; all other columns stay as they are
-    kernel.__annotations__ = {"vectors": pd.Series, "clean": pd.Series, "return": pd.DataFrame}
-    nearest = F.pandas_udf(kernel, "cluster_id int, dist_sq double")
-    found = points.withColumn("_nearest", nearest(F.col(features), is_fixed_clean(F.col(features), dim)))
+    found = points.withColumn("_nearest", nearest(F.col(features).cast("array<double>")))
     labels = [F.col("_nearest.cluster_id").alias(cluster_col)]
     if dist_col:
         labels.append(F.col("_nearest.dist_sq").alias(dist_col))
     return found.select(*points.columns, *labels)
 
 
-def chosen_centroids(points: DataFrame, models: list[Model], features: str = "features", dim: int | None = None) -> DataFrame:
-    """Distinct ``(model, cluster_id)`` pairs: which centroid of each model some point chooses.
-
-    Many models are evaluated in one pass by a NumPy kernel over Arrow batches;
-    each batch emits only its distinct choices, so the output is bounded by the
-    total number of centroids per batch.  Points without a usable centroid
-    choose nothing.
-    """
-    dims = {m.dim for m in models if m.k}
-    dim = dim if dim is not None else (dims.pop() if len(dims) == 1 else None)
-    if dim is None:
-        raise ValueError("models must share one dimension")
-    total = sum(m.k for m in models) * dim
-    if total > MAX_MODEL_VALUES:
-        raise ValueError(f"{total} centroid values exceed the broadcast limit of {MAX_MODEL_VALUES}")
-    spark = points.sparkSession
-    shared = spark.sparkContext.broadcast([_model_arrays(m, dim) for m in models])
-    schema = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("cluster_id", T.IntegerType())])
-
-    def kernel(batches):
-        import pandas as pd
-
-        arrays = shared.value
-        for pdf in batches:
-            ok, x = _clean_matrix(pdf[features].tolist(), pdf["_ok"].to_numpy(), dim)
-            x = x[ok]
-            out = []
-            for m, (ids, centers) in enumerate(arrays):
-                if len(ids) == 0 or len(x) == 0:
-                    continue
-                best_i, _ = nearest_numpy(x, ids, centers)
-                for cid in np.unique(best_i[best_i != -1]):
-                    out.append((m, int(cid)))
-            yield pd.DataFrame(out, columns=["model", "cluster_id"]).astype({"model": "int32", "cluster_id": "int32"})
-
-    flagged = points.select(features, is_fixed_clean(F.col(features), dim).alias("_ok"))
-    return flagged.mapInPandas(kernel, schema).distinct()
-
-
 def centroid_distances(
     points: DataFrame,
     model: Model,

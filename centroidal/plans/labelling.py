@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import DOUBLE_MAX
 from centroidal.functions.vectors import fixed_squared_distance, is_fixed_clean
-from centroidal.operators.assign import assign, centroid_distances, chosen_centroids, nearest_struct
+from centroidal.operators.assign import assign, centroid_distances, nearest_struct
 from centroidal.operators.model import Model, collect_model
 from centroidal.operators.ordering import number_rows
+from centroidal.operators.totals import chosen_centroids
 from centroidal.plans.point_versions import CURRENT_POINTS_SQL, current
 from centroidal.plans.workspace import new_dir, table
 from centroidal.sources.models import SAVED_HISTORY_SQL, history_from_lines
@@ -395,9 +396,7 @@ WHERE o.cluster_id IS DISTINCT FROM n.cluster_id"""
 def lost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids of each run's last model that no usable current point chooses.
 
-    All runs are labelled in one pass: each point carries one nearest-centroid
-    expression per run, and only the distinct ``(run, cluster_id)`` choices are
-    aggregated.
+    All runs are labelled in one pass, which hands on only their totals.
     """
     h = history_from_lines(table(spark, tables_dir, "centroid_lines"))
     last = h.groupBy("run_dir").agg(F.max("iteration").alias("_last"))

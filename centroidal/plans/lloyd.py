@@ -7,16 +7,17 @@ element-wise mean.  Ids are never renumbered, a centroid that gets no point
 vanishes for good, and there is no convergence test.  So the counts stored in
 model t describe the labels against model t−1.
 
-Each round is one Spark job: the cached points are assigned with the model
-written into the plan, summed per cluster with map-side partial aggregation,
-and only the k new centroids come back to the driver.  The plan of round t does
-not grow with t, because the model enters it as literals rather than as the
-lineage of earlier rounds.  The same job also measures the cost of model t−1
-(sum of least squared distances, and how many points had no usable centroid).
+Each round is one Spark job: the model is broadcast, every task labels its
+cached points and adds them up per cluster, and only the k new centroids come
+back to the driver.  The plan is the same for every round and for a model of any
+size.  The same job also measures the cost of model t−1 (sum of least squared
+distances, and how many points had no usable centroid).  Many runs can share the
+scans: they advance together, one job per round for all of them.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -25,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import is_fixed_clean
-from centroidal.operators.assign import add_nearest
-from centroidal.operators.model import Model
+from centroidal.functions.vectors import is_clean
+from centroidal.operators.model import Centroid, Model
+from centroidal.operators.totals import cluster_totals
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -71,12 +72,6 @@ class Training:
         return spark.createDataFrame(list(self.history_rows()), HISTORY_SCHEMA)
 
 
-def point_columns(points: DataFrame, dim: int, features: str = "features") -> DataFrame:
-    """Clean ``dim``-element points as columns ``_x0 … _x{dim-1}`` (compact to cache)."""
-    f = F.col(features)
-    return points.where(is_fixed_clean(f, dim)).select(*[F.get(f, i).alias(f"_x{i}") for i in range(dim)])
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Repartition once when the input has fewer partitions than the cluster has cores.
 
@@ -89,97 +84,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def with_nearest(df: DataFrame, xs, model: Model) -> DataFrame:
-    """``df`` plus ``_b``: the nearest usable centroid as ``struct(dist_sq, cluster_id)``."""
-    return add_nearest(df, xs, model, out="_b")
-
-
-def one_round(xcols: DataFrame, model: Model, dim: int) -> tuple[Model, Cost]:
-    """Assign every point to ``model`` and average per cluster; returns (next model, cost)."""
-    xs = [F.col(f"_x{i}") for i in range(dim)]
-    labelled = with_nearest(xcols, xs, model).select("_b", *xs)
-    cid = F.coalesce(F.col("_b.cluster_id"), F.lit(-1)).alias("cluster_id")
-    agg = labelled.groupBy(cid).agg(
-        F.count(F.lit(1)).alias("num_points"),
-        F.sum("_b.dist_sq").alias("_cost"),
-        F.count(F.when(F.col("_b").isNull(), 1)).alias("_unassigned"),
-        *[F.sum(f"_x{i}").alias(f"_s{i}") for i in range(dim)],
-    )
-    n = F.col("num_points").cast("double")
-    rows = agg.select(
-        "cluster_id", "num_points", "_cost", "_unassigned", F.array(*[F.col(f"_s{i}") / n for i in range(dim)]).alias("center")
-    ).collect()
-    nxt = Model.of(rows)
-    costs = [r["_cost"] for r in rows if r["_cost"] is not None]
-    cost = Cost(
-        iteration=-1,
-        cost=float(sum(costs)) if costs else None,
-        n_unassigned=int(sum(r["_unassigned"] for r in rows)),
-        n_points=int(sum(r["num_points"] for r in rows)),
-    )
-    return nxt, cost
-
-
-def measure(xcols: DataFrame, model: Model, dim: int) -> Cost:
-    """Cost of the points against ``model`` without building a next model."""
-    xs = [F.col(f"_x{i}") for i in range(dim)]
-    r = with_nearest(xcols, xs, model).agg(
-        F.sum("_b.dist_sq").alias("cost"),
-        F.count(F.when(F.col("_b").isNull(), 1)).alias("u"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    return Cost(-1, None if r["cost"] is None else float(r["cost"]), int(r["u"]), int(r["n"]))
-
-
-def train(
-    points: DataFrame,
-    seeds: Model,
-    iterations: int,
-    features: str = "features",
-    dim: int | None = None,
-    start: int = 0,
-    strict: bool = False,
-    on_model: Callable[[int, Model], None] | None = None,
-    final_cost: bool = False,
-    storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
-) -> Training:
-    """Run rounds ``start+1 … iterations`` from ``seeds`` (model ``start``).
-
-    ``on_model(t, model)`` is called for every new model, for example to save
-    it.  With ``strict`` an unassignable point or a vanished centroid raises, as
-    a job run with assertions enabled would.  ``final_cost`` adds one pass
-    measuring the last model.
-    """
-    if iterations < start:
-        raise ValueError(f"round count {iterations} is below the starting model {start}")
-    dim = dim if dim is not None else seeds.dim
-    if dim is None:
-        raise ValueError("seeds are empty")
-    xcols = spread(point_columns(points, dim, features)).persist(storage)
-    try:
-        result = Training(models={start: seeds})
-        model = seeds
-        for t in range(start + 1, iterations + 1):
-            nxt, cost = one_round(xcols, model, dim)
-            cost.iteration = t - 1
-            result.costs[t - 1] = cost
-            if strict:
-                if cost.n_unassigned:
-                    raise ValueError(f"{cost.n_unassigned} points have no usable centroid in model {t - 1}")
-                lost = set(model.ids) - set(nxt.ids)
-                if lost:
-                    raise ValueError(f"model {t - 1} loses centroids {sorted(lost)}")
-            result.models[t] = nxt
-            if on_model is not None:
-                on_model(t, nxt)
-            model = nxt
-        if final_cost:
-            c = measure(xcols, model, dim)
-            c.iteration = result.last_iteration
-            result.costs[c.iteration] = c
-        return result
-    finally:
-        xcols.unpersist()
+def one_round(
+    points: DataFrame, models: list[Model], dim: int, shard_col: str | None = None, last_shards: list[int | None] | None = None
+) -> list[tuple[Model, Cost]]:
+    """For each model: the next one, and the cost of the points against this one."""
+    totals = cluster_totals(points, models, dim, shard_col=shard_col, last_shards=last_shards).collect()
+    found = []
+    for number in range(len(models)):
+        rows = [r for r in totals if r["model"] == number]
+        centroids = [Centroid(r["cluster_id"], r["num_points"], tuple(s / r["num_points"] for s in r["sums"])) for r in rows]
+        assigned = [r["cost"] for r in rows if r["num_points"] > r["unassigned"]]
+        cost = Cost(-1, sum(assigned) if assigned else None, sum(r["unassigned"] for r in rows), sum(r["num_points"] for r in rows))
+        found.append((Model.of(centroids), cost))
+    return found
 
 
 @dataclass
@@ -189,79 +106,83 @@ class RunSpec:
     Only points whose ``shard`` is at most ``max_shard`` belong to the run.
     """
 
-    name: str
+    name: str | int | tuple
     model: Model
     start: int
     end: int
     max_shard: int | None = None
 
 
+def _check_strictly(model: Model, following: Model, cost: Cost) -> None:
+    if cost.n_unassigned:
+        raise ValueError(f"{cost.n_unassigned} points have no usable centroid in model {cost.iteration}")
+    lost = set(model.ids) - set(following.ids)
+    if lost:
+        raise ValueError(f"model {cost.iteration} loses centroids {sorted(lost)}")
+
+
 def train_many(
     points: DataFrame,
     runs: list[RunSpec],
     dim: int,
     features: str = "features",
-    shard_col: str = "shard",
+    shard_col: str | None = "shard",
+    strict: bool = False,
     on_model: Callable[[str, int, Model], None] | None = None,
+    final_cost: bool = False,
     storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> dict[str, Training]:
     """Advance several runs together, one scan of the points per round.
 
-    Each pass carries one nearest-centroid expression per active run and
-    aggregates ``(run, cluster)`` groups, so twenty runs cost one scan per round
-    rather than twenty.
+    ``on_model(name, t, model)`` is called for every new model, for example to
+    save it.  With ``strict`` an unassignable point or a vanished centroid
+    raises, as a job run with assertions enabled would.  ``final_cost`` adds a
+    scan that measures the last models.
     """
-    f = F.col(features)
-    xcols = (
-        points.where(is_fixed_clean(f, dim))
-        .select(F.col(shard_col).alias("_shard"), *[F.get(f, i).alias(f"_x{i}") for i in range(dim)])
-    )
-    xcols = spread(xcols).persist(storage)
+    vectors = F.col(features).cast("array<double>")
+    shard = [F.col(shard_col).alias("shard")] if shard_col else []
+    clean = spread(points.where(is_clean(vectors, dim)).select(vectors.alias("features"), *shard)).persist(storage)
     try:
-        state = {r.name: r for r in runs}
         results = {r.name: Training(models={r.start: r.model}) for r in runs}
-        current = {r.name: (r.start, r.model) for r in runs}
-        xs = [F.col(f"_x{i}") for i in range(dim)]
-        while True:
-            active = [n for n, (t, _) in current.items() if t < state[n].end]
-            if not active:
-                return results
-            parts = []
-            with_d = xcols
-            bests = []
-            for idx, name in enumerate(active):
-                with_d = add_nearest(with_d, xs, current[name][1], out=f"_b{idx}", prefix=f"_d{idx}_")
-                bests.append(F.col(f"_b{idx}"))
-            for idx, name in enumerate(active):
-                spec = state[name]
-                inside = F.lit(True) if spec.max_shard is None else F.col("_shard") <= F.lit(spec.max_shard)
-                best = bests[idx]
-                parts.append(
-                    F.struct(
-                        F.lit(idx).alias("_run"),
-                        F.when(inside, F.coalesce(best["cluster_id"], F.lit(-1))).alias("_cid"),
-                    )
-                )
-            labelled = with_d.select(F.inline(F.array(*parts)), *xs).where(F.col("_cid").isNotNull())
-            agg = labelled.groupBy("_run", F.col("_cid").alias("cluster_id")).agg(
-                F.count(F.lit(1)).alias("num_points"), *[F.sum(f"_x{i}").alias(f"_s{i}") for i in range(dim)]
-            )
-            n = F.col("num_points").cast("double")
-            rows = agg.select(
-                "_run", "cluster_id", "num_points", F.array(*[F.col(f"_s{i}") / n for i in range(dim)]).alias("center")
-            ).collect()
-            by_run: dict[int, list] = {}
-            for r in rows:
-                by_run.setdefault(r["_run"], []).append(r)
-            for idx, name in enumerate(active):
-                t, _ = current[name]
-                nxt = Model.of(by_run.get(idx, []))
-                results[name].models[t + 1] = nxt
-                current[name] = (t + 1, nxt)
+        unfinished = lambda r, done: done.last_iteration < r.end or (final_cost and r.end not in done.costs)
+        while active := [r for r in runs if unfinished(r, results[r.name])]:
+            models = [results[r.name].final for r in active]
+            limits = [r.max_shard for r in active]
+            for r, model, (following, cost) in zip(active, models, one_round(clean, models, dim, "shard" if shard else None, limits)):
+                result = results[r.name]
+                t = cost.iteration = result.last_iteration
+                result.costs[t] = cost
+                if t == r.end:
+                    continue
+                if strict:
+                    _check_strictly(model, following, cost)
+                result.models[t + 1] = following
                 if on_model is not None:
-                    on_model(name, t + 1, nxt)
+                    on_model(r.name, t + 1, following)
+        return results
     finally:
-        xcols.unpersist()
+        clean.unpersist()
+
+
+def train(
+    points: DataFrame,
+    seeds: Model,
+    iterations: int,
+    features: str = "features",
+    dim: int | None = None,
+    start: int = 0,
+    on_model: Callable[[int, Model], None] | None = None,
+    **options,
+) -> Training:
+    """Run rounds ``start+1 … iterations`` from ``seeds`` (model ``start``); ``options`` are those of ``train_many``."""
+    if iterations < start:
+        raise ValueError(f"round count {iterations} is below the starting model {start}")
+    dim = dim if dim is not None else seeds.dim
+    if dim is None:
+        raise ValueError("seeds are empty")
+    told = on_model and (lambda _, t, model: on_model(t, model))
+    runs = [RunSpec("run", seeds, start, iterations)]
+    return train_many(points, runs, dim, features, shard_col=None, on_model=told, **options)["run"]
 
 
 def fit(
@@ -280,10 +201,9 @@ def fit(
     replacement rule over ``order_by`` with ``seed``) or a ``Model`` of initial
     centroids.  Seeding from the table needs a unique ``order_by`` column and
     considers only rows whose vector is non-empty with no NULL element.  Rows
-    that do not have as many numbers as the seeds are left out; with ``strict``
-    they raise.
+    that do not have as many numbers as the seeds are left out with a warning;
+    with ``strict`` they raise.
     """
-    from centroidal.functions.vectors import is_clean
     from centroidal.operators import seeding
 
     candidates = points.where(is_clean(F.col(features)) & (F.size(features) > 0))
@@ -297,8 +217,11 @@ def fit(
         seeds, _ = seeding.replacement(candidates, k, seed=seed, order_by=order_by, features=features)
     else:
         raise ValueError(f"unknown init {init!r}")
-    if strict and not points.where(~is_fixed_clean(F.col(features), seeds.dim)).isEmpty():
-        raise ValueError(f"some vectors do not have {seeds.dim} numbers")
+    other = points.where(~is_clean(F.col(features), seeds.dim)).count()
+    if other and strict:
+        raise ValueError(f"{other} vectors do not have {seeds.dim} numbers")
+    if other:
+        warnings.warn(f"leaving out {other} vectors that do not have {seeds.dim} numbers", stacklevel=2)
     return train(points, seeds, rounds, features=features, strict=strict)
 
 

@@ -1,11 +1,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import assign, centroid_distances, chosen_centroids
+from centroidal.operators.assign import _nearest_exactly, assign, centroid_distances, nearest_positions
 from centroidal.operators.model import Centroid, Model
+from centroidal.operators.totals import chosen_centroids
 
 MODEL = Model((Centroid(3, 0, (0.0, 0.0)), Centroid(7, 0, (2.0, 0.0))))
 
@@ -62,3 +64,16 @@ def test_assignment_does_not_shuffle(spark):
     df = spark.range(100).select(F.array(F.col("id").cast("double"), F.lit(0.0)).alias("features"))
     plan = assign(df, MODEL, dim=2)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_matrix_product_decides_like_exact_distances():
+    rng = np.random.default_rng(5)
+    centers = np.concatenate([rng.normal(0, 3, (30, 5)), rng.integers(-2, 3, (30, 5))])
+    centers = np.concatenate([centers, centers[:5], [[math.nan] * 5, [math.inf] * 5, [1e200] * 5]])
+    x = np.concatenate([rng.normal(0, 3, (500, 5)), rng.integers(-2, 3, (500, 5)), centers, (centers[:30] + centers[30:60]) / 2])
+    x = np.concatenate([x, x + 1e9, [[math.nan, 0, 0, 0, 0], [1e200, 1e200, 1e200, 1e200, 1e200], [1e155] * 5]])
+    for used in (centers, centers + 1e9, centers[-3:], np.append(centers, [[1e150] * 5], axis=0), centers[:0]):
+        with np.errstate(all="ignore"):
+            expected = _nearest_exactly(x, used)
+        for found, wanted in zip(nearest_positions(x, used), expected):
+            assert (found == wanted).all()

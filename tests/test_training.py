@@ -1,10 +1,13 @@
+import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from centroidal.operators import seeding
 from centroidal.operators.model import Centroid, Model
+from centroidal.operators.totals import cluster_totals
 from centroidal.plans import lloyd
 from centroidal.plans.end_to_end import run_files, train_files
 from centroidal.sources.models import read_model_text
@@ -140,28 +143,38 @@ def test_train_many_matches_single_runs(spark):
 
 def _round_plan(spark, model):
     pts = points_df(spark, [[float(i % 7), float(i % 5)] for i in range(200)])
-    xs = lloyd.point_columns(pts, 2)
-    labelled = lloyd.with_nearest(xs, [F.col("_x0"), F.col("_x1")], model)
-    agg = labelled.groupBy(F.coalesce(F.col("_b.cluster_id"), F.lit(-1))).agg(F.count(F.lit(1)), F.sum("_x0"))
-    return agg._jdf.queryExecution().executedPlan().toString()
+    return cluster_totals(pts, [model], model.dim)._jdf.queryExecution().executedPlan().toString()
 
 
-def test_round_shuffles_only_partial_aggregates(spark):
-    seeds = Model((Centroid(0, 0, (0.0, 0.0)), Centroid(1, 0, (5.0, 5.0))))
-    plan = _round_plan(spark, seeds)
-    exchange = plan.index("Exchange")
-    assert plan.count("Exchange") == 1
-    assert "partial_count" in plan[exchange:] and "Window" not in plan
+def test_round_shuffles_only_totals(spark):
+    plan = _round_plan(spark, Model((Centroid(0, 0, (0.0, 0.0)), Centroid(1, 0, (5.0, 5.0)))))
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+    assert "MapInArrow" in plan[plan.index("Exchange") :]  # tasks add up their points before the shuffle
 
 
-def test_round_plan_does_not_grow(spark):
-    pts = points_df(spark, [[float(i % 7), float(i % 5)] for i in range(200)])
-    seeds, _ = seeding.first_k(pts, 3)
-    result = lloyd.train(pts, seeds, 4)
-    sizes = [len(_round_plan(spark, result.models[t])) for t in (1, 4)]
+def test_round_plan_does_not_grow_with_the_model(spark):
+    models = [Model(tuple(Centroid(i, 0, (float(i), 0.5)) for i in range(k))) for k in (1, 500)]
+    sizes = [len(_round_plan(spark, m)) for m in models]
     assert abs(sizes[0] - sizes[1]) < 200
 
 
+def test_large_model_equals_plain_rounds(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, (2000, 64))
+    seeds = Model(tuple(Centroid(2 * i, 0, tuple(c)) for i, c in enumerate(x[:200].tolist())))
+    found = lloyd.train(points_df(spark, x.tolist()), seeds, 2, final_cost=True)
+    ids, centers = np.array(seeds.ids), x[:200]
+    for t in (1, 2):
+        distances = ((x[:, None, :] - centers[None]) ** 2).sum(axis=2)
+        labels = distances.argmin(axis=1)
+        assert math.isclose(found.costs[t - 1].cost, distances.min(axis=1).sum(), rel_tol=1e-9)
+        used = np.unique(labels)
+        centers, ids = np.array([x[labels == j].mean(axis=0) for j in used]), ids[used]
+        assert found.models[t].ids == ids.tolist()
+        assert np.allclose([c.center for c in found.models[t].centroids], centers, rtol=1e-12)
+        assert [c.num_points for c in found.models[t].centroids] == [(labels == j).sum() for j in used]
+
+
 def test_command_line_runs_the_whole_job(spark, scratch):
     from centroidal.cli import main
 
@@ -187,7 +200,8 @@ def test_fit_and_predict_on_any_table(spark):
     rows = [(i, [float(i % 2) * 10.0 + (i % 3) * 0.1, 0.0]) for i in range(60)]
     rows = [(-2, None), (-1, [1.0, None])] + rows
     pts = spark.createDataFrame(rows, "row_id int, features array<double>")
-    result = centroidal.fit(pts, 2, 3, init="first", order_by="row_id")
+    with pytest.warns(UserWarning, match="2 vectors"):
+        result = centroidal.fit(pts, 2, 3, init="first", order_by="row_id")
     assert sorted(c.num_points for c in result.final.centroids) == [30, 30]
     labelled = centroidal.predict(pts, result.final)
     groups = {r["cluster_id"]: r["count"] for r in labelled.groupBy("cluster_id").count().collect()}

@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import nearest_numpy
+from centroidal.operators.assign import nearest_positions
 from centroidal.plans import end_to_end, labelling, saved_models, training
 from centroidal.sources.models import SAVED_HISTORY_SQL, parse_model_line
 from centroidal.sources.point_lines import LINE_CLASSES_SQL
@@ -29,7 +29,7 @@ def test_random_init_obeys_the_round_law(spark, small_dir):
         prev = sorted(models[t - 1])
         ids = np.array([c for c, _, _ in prev])
         centers = np.array([v for _, _, v in prev], dtype=np.float64)
-        labels, _ = nearest_numpy(x, ids, centers)
+        labels = np.append(ids, -1)[nearest_positions(x, centers)[0]]
         want = {}
         for cid in np.unique(labels):
             members = x[labels == cid]
