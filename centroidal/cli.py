@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from centroidal.plans.end_to_end import check_parameters, run_files
 from centroidal.plans.workspace import exists
-from centroidal.sources.point_lines import POINT_DIM, read_point_text, shard_name
+from centroidal.sources.point_lines import read_point_text, shard_name
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -28,7 +28,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("files", type=int)
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--init", choices=["replacement", "first"], default="replacement")
-    p.add_argument("--dim", type=int, default=POINT_DIM)
+    p.add_argument("--dim", type=int, help="numbers per point; by default as on the first clean line of file 1")
     return p.parse_args(argv)
 
 

@@ -6,13 +6,16 @@ U+0020 (decimal or hex form, exponent, ``f``/``F``/``d``/``D`` suffix, ``NaN``,
 ``Infinity``), or when it spells nan/inf/infinity in any case, with an optional
 sign.  Spark's string-to-double cast is that same JVM parser plus the
 lower-case spellings, so the numbers are read with one array cast, and a token
-that does not read shows up as a NULL element.  Everything stays a built-in
-expression inside whole-stage codegen: no lambda, no Python, and no regular
-expression whose work grows with the number of tokens on a line.
+that does not read shows up as a NULL element.  Everything is a built-in
+expression: no Python, and no regular expression whose work grows with the
+number of tokens on a line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +48,15 @@ def parse_tokens(tokens: Column) -> Column:
     return tokens.try_cast("array<double>")
 
 
-def has_null(values: Column) -> Column:
-    """True when an ``array<double>`` holds a NULL element (NULL joins as '#')."""
-    return F.instr(F.array_join(values.cast("array<string>"), ",", "#"), "#") > 0
+FEW_NUMBERS = 32
+
+
+def has_null(values: Column, dim: int | None = None) -> Column:
+    """True when an ``array<double>`` holds a NULL element; quickest for arrays of ``dim`` numbers, if they are few."""
+    anywhere = F.exists(values, lambda x: x.isNull())
+    if dim is None or dim > FEW_NUMBERS:
+        return anywhere
+    return F.when(F.size(values) == dim, reduce(or_, [F.get(values, i).isNull() for i in range(dim)])).otherwise(anywhere)
 
 
 def parse_vector(line: Column) -> Column:
@@ -66,7 +75,7 @@ def line_problem(values: Column, dim: int) -> Column:
     n = F.size(values)
     return (
         F.when(n == 0, F.lit("empty"))
-        .when(has_null(values), F.lit("not_a_number"))
+        .when(has_null(values, dim), F.lit("not_a_number"))
         .when(n != dim, F.lit("wrong_dimension"))
     )
 

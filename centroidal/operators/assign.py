@@ -35,6 +35,7 @@ from centroidal.operators.model import MAX_MODEL_VALUES, Model
 UNROLL_LIMIT = 256
 DISTANCES_AT_ONCE = 1 << 20
 TAME = 1e290  # squares up to here can be added without overflow
+NO_LIMIT = np.iinfo(np.int64).max
 OVERFLOWS = 1e160  # an element this large has no usable distance to a tame point
 
 # Functions of the package run inside Python workers; ship them by value so
@@ -217,6 +218,47 @@ def _assign_arrow(points, model, features, cluster_col, dist_col, dim) -> DataFr
     return found.select(*points.columns, *labels)
 
 
+def assign_each(
+    points: DataFrame,
+    models: list[Model],
+    dim: int,
+    features: str = "features",
+    shard_col: str | None = None,
+    last_shards: list[int | None] | None = None,
+) -> DataFrame:
+    """``points`` against every model at once: a row each, with ``model`` (its place in the list), ``cluster_id, dist_sq``.
+
+    Points without a usable centroid get the id −1 and no distance; those that
+    don't have ``dim`` numbers have no row.  With ``last_shards`` a model only
+    gets points whose ``shard_col`` is not above its own.
+    """
+    values = sum(m.k for m in models) * dim
+    if values > MAX_MODEL_VALUES:
+        raise ValueError(f"{values} centroid values exceed the broadcast limit of {MAX_MODEL_VALUES}")
+    limits = np.array([NO_LIMIT if last is None else last for last in last_shards or [None] * len(models)], dtype=np.int64)
+    arrays = [(np.array([*m.ids, -1]), np.array([c.center for c in m.centroids], dtype=np.float64).reshape(m.k, dim)) for m in models]
+    shared = points.sparkSession.sparkContext.broadcast(arrays)
+
+    @F.arrow_udf("array<struct<model:int,cluster_id:int,dist_sq:double>>")
+    def nearest(vectors: pa.Array, shards: pa.Array) -> pa.Array:
+        ok, x = clean_vectors(vectors, dim)
+        has = np.zeros((len(ok), len(limits)), dtype=bool)
+        has[ok] = shards.to_numpy(zero_copy_only=False)[ok, None] <= limits
+        labels, distances = np.zeros(has.shape, dtype=np.int32), np.full(has.shape, np.inf)
+        for number, (ids, centers) in enumerate(shared.value):
+            own = has[:, number]
+            position, distances[own, number] = nearest_positions(x[own[ok]], centers)
+            labels[own, number] = ids[position]
+        number = np.broadcast_to(np.arange(len(limits), dtype=np.int32), has.shape)[has]
+        found = distances[has]
+        fields = [pa.array(number), pa.array(labels[has]), pa.array(found, mask=np.isinf(found))]
+        rows = pa.StructArray.from_arrays(fields, names=["model", "cluster_id", "dist_sq"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, has.sum(axis=1).cumsum()).astype(np.int32)), rows)
+
+    shard = F.col(shard_col).cast("long") if shard_col else F.lit(0).cast("long")
+    return points.select(*points.columns, F.inline(nearest(F.col(features).cast("array<double>"), shard)))
+
+
 def centroid_distances(
     points: DataFrame,
     model: Model,

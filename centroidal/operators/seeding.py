@@ -71,3 +71,25 @@ def replacement(
         slots[int(w["_slot"])] = (w["_w"]["_key"], tuple(w["_w"]["_f"]))
     model = Model(tuple(Centroid(i, 0, slots[i][1]) for i in range(k)))
     return model, [slots[i][0] for i in range(k)]
+
+
+def replacement_each(
+    points: DataFrame, wanted: list[tuple[int, int]], order_by: str = "line_no", features: str = "features"
+) -> list[Model | None]:
+    """The replacement rule for many pairs ``(k, seed)`` in two passes over ``points``; None where there are fewer than k."""
+    ranked = points.select(F.col(order_by).alias("_key"), F.col(features).alias("_f"))
+    first = ranked.orderBy("_key").limit(max((k for k, _ in wanted), default=0)).collect()
+    draws = []
+    for number, (k, seed) in enumerate(wanted):
+        if 1 <= k <= len(first):
+            slot = F.when(F.col("_key") > F.lit(first[k - 1]["_key"]), F.col(f"_hash{seed}") % F.lit(k * (k + 1)))
+            draws.append(F.struct(F.lit(number).alias("_number"), slot.alias("_slot"), F.lit(k).alias("_k")))
+    if not draws:
+        return [None] * len(wanted)
+    hashes = {seed: seed_hash(seed, F.col("_key")).alias(f"_hash{seed}") for _, seed in wanted}
+    later = ranked.select("_key", "_f", *hashes.values()).select("_key", "_f", F.inline(F.array(*draws))).where("_slot < _k")
+    winners = later.groupBy("_number", "_slot").agg(F.max_by("_f", "_key").alias("_f")).collect()
+    slots = [[r["_f"] for r in first[:k]] if 1 <= k <= len(first) else None for k, _ in wanted]
+    for w in winners:
+        slots[w["_number"]][w["_slot"]] = w["_f"]
+    return [found and Model(tuple(Centroid(i, 0, tuple(f)) for i, f in enumerate(found))) for found in slots]

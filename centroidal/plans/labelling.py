@@ -9,14 +9,11 @@ so labelling is a map-only pass over the points.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import DOUBLE_MAX
-from centroidal.functions.vectors import fixed_squared_distance, is_fixed_clean
-from centroidal.operators.assign import assign, centroid_distances, nearest_struct
+from centroidal.functions.vectors import is_fixed_clean
+from centroidal.operators.assign import assign, centroid_distances
 from centroidal.operators.model import Model, collect_model
 from centroidal.operators.ordering import number_rows
 from centroidal.operators.totals import chosen_centroids
@@ -110,12 +107,22 @@ def nearest_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
 NEAREST_CENTROID_SQL = LABELLED_LINES_SQL + "\nSELECT file_name, line_no, cluster_id, dist_sq FROM labels"
 
 
+def publish_labels(labelled: DataFrame, table_path: str, text_path: str) -> DataFrame:
+    """Save labelled point lines as a table and, from there, as text ascending by id; returns the table.
+
+    Lines are parsed and labelled once, for the table.
+    """
+    spark = labelled.sparkSession
+    labelled.select("file_name", "line_no", "features", "cluster_id").write.parquet(table_path)
+    published = spark.read.parquet(table_path)
+    write_labels_text(published, text_path, then_by=[file_number("file_name"), "line_no"])
+    return published
+
+
 def kmeans_label(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label every valid point line against model M and write ``id<TAB>x…`` text ascending by id."""
-    labelled = labelled_lines(spark, tables_dir)
-    out = output_dir or new_dir(spark, "labels")
-    write_labels_text(labelled, out, then_by=[file_number("file_name"), "line_no"])
-    return labelled.select("file_name", "line_no", "cluster_id")
+    labels = publish_labels(labelled_lines(spark, tables_dir), new_dir(spark, "label-table"), output_dir or new_dir(spark, "labels"))
+    return labels.select("file_name", "line_no", "cluster_id")
 
 
 KMEANS_LABEL_SQL = LABELLED_LINES_SQL + "\nSELECT file_name, line_no, cluster_id FROM labels"
@@ -123,9 +130,8 @@ KMEANS_LABEL_SQL = LABELLED_LINES_SQL + "\nSELECT file_name, line_no, cluster_id
 
 def sink_assignments(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the labelled points as text sorted by cluster id; returns the written lines."""
-    labelled = labelled_lines(spark, tables_dir)
     out = output_dir or new_dir(spark, "assignments")
-    write_labels_text(labelled, out, then_by=[file_number("file_name"), "line_no"])
+    publish_labels(labelled_lines(spark, tables_dir), new_dir(spark, "label-table"), out)
     return read_labels_text(spark, out)
 
 
@@ -213,76 +219,33 @@ def approx_cluster_distance_quantiles(spark: SparkSession, tables_dir: str, accu
     return g.select("cluster_id", "num_points", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
 
 
-def _sample_rate(spark: SparkSession, lines: DataFrame, budget: int) -> float:
-    n = lines.count()
-    return 1.0 if n <= budget else budget / float(n)
-
+def approx_cluster_sizes(
+    spark: SparkSession, tables_dir: str, error: float = 0.007, share: float = 0.01, seed: int | None = None
+) -> DataFrame:
+    """Estimated points per cluster of model M from a random sample of lines.
 
-def approx_cluster_sizes(spark: SparkSession, tables_dir: str, budget: int = 2_000_000, seed: int | None = None) -> DataFrame:
-    """Estimated points per cluster of model M from a Bernoulli sample of lines.
-
-    About ``budget`` lines are parsed and labelled; each sampled point counts
-    1/rate.  A cluster holding a share p of the points gets a relative standard
-    error of about sqrt((1-p)/(p·budget·valid share)): under 1% for p ≥ 1% with
-    the default budget.  Inputs below the budget are counted exactly.
+    Only sampled lines are parsed and labelled, and each counts 1/rate.  The rate
+    is the lowest that gives clusters holding at least ``share`` of the n lines
+    a relative standard error of ``error``: 1 / (1 + error² · share · n).
     """
     _, _, model = saved_model(spark, tables_dir)
     lines = table(spark, tables_dir, "point_lines")
-    rate = _sample_rate(spark, lines, budget)
-    sampled = lines if rate >= 1.0 else lines.sample(fraction=rate, seed=seed)
-    lab = assign(valid_points(sampled, POINT_DIM), model, dim=POINT_DIM, dist_col=None)
-    g = lab.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
-    return g.select("cluster_id", (F.col("_n") / F.lit(rate)).alias("est_points"))
-
-
-def approx_cost(spark: SparkSession, tables_dir: str, budget: int = 1_000_000, seed: int | None = None) -> DataFrame:
-    """Estimated total cost against model M, with the exact number of assignable points.
-
-    Stratified so that rare far points, which can hold most of the cost, are
-    never left to chance.  Every point gets a cheap upper bound on its cost: the
-    squared distance u to one anchor centroid (the nearest centroid is never
-    farther).  Points with u above four times the model's squared radius around
-    that centroid are measured exactly; the others have costs bounded by that
-    threshold and are Bernoulli-sampled (about ``budget`` lines) and scaled by
-    1/rate.  Full distances are computed only for measured and sampled points,
-    yet assignability is exact for all: a bounded u is itself a usable distance.
+    rate = 1 / (1 + error**2 * share * lines.count())
+    lab = assign(valid_points(lines.sample(fraction=rate, seed=seed), POINT_DIM), model, dim=POINT_DIM, dist_col=None)
+    return lab.groupBy("cluster_id").agg((F.count(F.lit(1)) / F.lit(rate)).alias("est_points"))
+
+
+def approx_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total cost against model M and the number of points it covers.
+
+    One far point may hold nearly all of the cost and can't be told from others
+    without its distance, so all distances are added up, in one scan.
     """
-    _, _, model = saved_model(spark, tables_dir)
-    lines = table(spark, tables_dir, "point_lines")
-    rate = _sample_rate(spark, lines, budget)
-    sample_flag = F.rand(seed) < F.lit(rate) if rate < 1.0 else F.lit(True)
-    pts = valid_points(lines, POINT_DIM).select(
-        *[F.get(F.col("features"), i).alias(f"_x{i}") for i in range(POINT_DIM)], sample_flag.alias("_s")
-    )
-    xs = [F.col(f"_x{i}") for i in range(POINT_DIM)]
-    sampled = F.col("_s")
-    finite = [c for c in model.centroids if all(math.isfinite(v) for v in c.center)]
-    minus_one_usable = any(c.cluster_id == -1 for c in finite)
-    if finite and not minus_one_usable:
-        ref = max(finite, key=lambda c: (c.num_points, -c.cluster_id))
-        radius2 = max(sum((a - b) ** 2 for a, b in zip(c.center, ref.center)) for c in finite)
-        u = fixed_squared_distance(xs, ref.center)
-        light = u <= F.lit(4.0 * radius2) if radius2 > 0 else F.lit(False)
-    else:
-        light = F.lit(False)
-    # the nearest centroid is evaluated once, and only for measured or sampled points
-    flagged = pts.withColumn("_light", light)
-    flagged = flagged.withColumn("_b", F.when(~F.col("_light") | sampled, nearest_struct(xs, model)))
-    b, lit_ = F.col("_b"), F.col("_light")
-    if minus_one_usable:
-        counted = F.coalesce(b["cluster_id"], F.lit(-1)) != -1
-    else:
-        counted = lit_ | b.isNotNull()
-    assigned = F.when(b["cluster_id"] != -1, b["dist_sq"])
-    r = flagged.agg(
-        F.count(F.when(counted, 1)).alias("n"),
-        F.sum(F.when(~lit_, assigned)).alias("exact"),
-        F.sum(F.when(lit_ & sampled, assigned)).alias("sampled"),
-    ).first()
-    parts = [r["exact"], None if r["sampled"] is None else r["sampled"] / rate]
-    known = [p for p in parts if p is not None]
-    est = float(sum(known)) if known else None
-    return spark.createDataFrame([(est, int(r["n"]))], "est_cost double, n_points bigint")
+    covered = labelled_lines(spark, tables_dir).where(F.col("cluster_id") != -1)
+    return covered.agg(F.sum("dist_sq").alias("est_cost"), F.count(F.lit(1)).alias("n_points"))
+
+
+APPROX_COST_SQL = LABELLED_LINES_SQL + "\nSELECT sum(dist_sq) AS est_cost, count(*)::BIGINT AS n_points FROM labels WHERE cluster_id <> -1"
 
 
 def predicted(spark: SparkSession, tables_dir: str) -> DataFrame:

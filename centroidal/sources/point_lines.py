@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.numbers import line_problem, line_tokens, parse_tokens, parse_vector
 
 POINT_DIM = 6
+BROADCAST_SPLITS = 100_000
 FILE_PATTERN = r"^Instance([0-9]+)\.txt$"
 
 
@@ -63,6 +64,14 @@ def quarantine(lines: DataFrame, dim: int = POINT_DIM, line_col: str = "line") -
     return c.where(F.col("reason").isNotNull()).select("file_name", "line_no", F.col(line_col).alias("line"), "reason")
 
 
+def found_dimension(lines: DataFrame) -> int:
+    """How many numbers are on the first line that holds only numbers."""
+    first = scan_points(lines).where(F.col("features").isNotNull()).orderBy("line_no").select(F.size("features")).first()
+    if first is None:
+        raise ValueError("no line holds only numbers")
+    return first[0]
+
+
 def shard_lines(lines: DataFrame, n_files: int) -> DataFrame:
     """Rows of files ``Instance1.txt`` … ``Instance<n_files>.txt``, tagged with ``shard``.
 
@@ -85,8 +94,8 @@ def read_point_text(spark: SparkSession, paths, keep_path: bool = False) -> Data
     The text source has no row index, so line numbers are rebuilt from the file
     splits: rows of one split are consecutive in their task, a split's first line
     number is the count of lines in earlier splits of the same file, and that
-    offset table has one row per split (small), so no file is ever funnelled
-    through one task.
+    offset table has one row per split, so no file is ever funnelled through one
+    task.  Up to ``BROADCAST_SPLITS`` splits the lines aren't shuffled either.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -100,7 +109,10 @@ def read_point_text(spark: SparkSession, paths, keep_path: bool = False) -> Data
     splits = raw.groupBy("_path", "_blk").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    lines = raw.join(offsets.select("_path", "_blk", "_first", "_offset"), ["_path", "_blk"])
+    offsets = offsets.select("_path", "_blk", "_first", "_offset")
+    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= BROADCAST_SPLITS:  # a split begins with a file or a task
+        offsets = F.broadcast(offsets)
+    lines = raw.join(offsets, ["_path", "_blk"])
     cols = ["file_name", (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("line_no"), "line"]
     if keep_path:
         cols.insert(0, F.col("_path").alias("path"))
@@ -184,7 +196,8 @@ def write_labels_text(labelled: DataFrame, path: str, then_by: list | None = Non
     """Write labelled points as text, globally ascending by cluster id.
 
     A range-partitioned sort on ``(cluster_id, *then_by)`` writes part files
-    whose name order is the id order.  The secondary keys split a cluster that
+    whose name order is the id order.  The sort reads its rows twice, so they
+    should come from a saved table.  The secondary keys split a cluster that
     holds a large share of the points over several tasks; points are never
     gathered into one file.
     """

@@ -4,9 +4,12 @@ import math
 import shutil
 from pathlib import Path
 
+import numpy as np
+
+from centroidal.operators.assign import nearest_positions
 from centroidal.plans import end_to_end, labelling
 from centroidal.plans.training import lloyd_sql
-from centroidal.sources.models import SAVED_HISTORY_SQL
+from centroidal.sources.models import SAVED_HISTORY_SQL, read_model_text
 from centroidal.sources.point_lines import LINE_CLASSES_SQL
 from conftest import duck
 
@@ -20,7 +23,7 @@ def test_resume_matches_duckdb_rounds(spark, small_dir):
     con = duck(small_dir)
     for spec in specs:
         seeds = f"""seeds AS (
-  SELECT cluster_id, center FROM saved_history WHERE run = '{spec.name}' AND iteration = {spec.start}
+  SELECT cluster_id, center FROM saved_history WHERE run_dir = '{spec.name}' AND iteration = {spec.start}
 )"""
         pts = f"""run_points AS (
   SELECT file_name, line_no, features FROM valid_lines
@@ -30,7 +33,7 @@ def test_resume_matches_duckdb_rounds(spark, small_dir):
         sql = f"WITH {LINE_CLASSES_SQL}, {SAVED_HISTORY_SQL}, {seeds}, {pts}, {lloyd_sql('run_points', 'file_name, line_no', 'seeds', rounds)}"
         for t in range(1, rounds + 1):
             for cid, n, center in con.execute(sql + f"\nSELECT cluster_id, num_points, center FROM model_{t}").fetchall():
-                mine = got.pop((spec.name, spec.start + t, cid))
+                mine = got.pop((end_to_end.run_name(spec.name), spec.start + t, cid))
                 assert mine[0] == n
                 assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (a != a and b != b) for a, b in zip(mine[1], center))
     assert not got
@@ -54,6 +57,29 @@ def test_resume_goes_on_after_its_own_models(spark, small_dir, scratch):
     assert {(run, int(d.name[7:])) for run in {r for r, _ in saved} for d in Path(scratch, "stopped", run).iterdir()} == saved
 
 
+def test_resumed_runs_label_their_points(spark, small_dir, scratch):
+    found = end_to_end.resume_labels(spark, small_dir, scratch + "/out").collect()
+    specs = {end_to_end.run_name(s.name): s for s in end_to_end.stopped_run_specs(spark, small_dir)}
+    points = end_to_end.sharded_points(spark, small_dir).collect()
+    labels = {(r["run"], r["file_name"], r["line_no"]): r["cluster_id"] for r in found}
+    assert len(labels) == len(found) == sum(p["shard"] <= s.max_shard for p in points for s in specs.values())
+    for run, spec in specs.items():
+        model = read_model_text(spark, f"{scratch}/out/{run}/cluster{spec.end}").orderBy("cluster_id").collect()
+        own = [p for p in points if p["shard"] <= spec.max_shard]
+        position, _ = nearest_positions(np.array([p["features"] for p in own]), np.array([c["center"] for c in model]))
+        ids = [*(c["cluster_id"] for c in model), -1]
+        expected = [ids[i] for i in position]
+        assert [labels[run, p["file_name"], p["line_no"]] for p in own] == expected
+        written = [int(line.split("\t")[0]) for part in sorted(Path(scratch, "out", run, "result").glob("part-*")) for line in open(part)]
+        assert written == sorted(expected)
+    assert sorted(map(tuple, end_to_end.resume_labels(spark, small_dir, scratch + "/out").collect())) == sorted(map(tuple, found))
+
+
+def test_runs_that_share_a_name_have_own_folders():
+    folders = end_to_end.run_folders(["/a/run1", "/b/run1", "/b/run2"], "/out")
+    assert folders["/b/run2"] == "/out/run2" and len(set(folders.values())) == 3
+
+
 def exact_sizes_and_cost(spark, tables_dir):
     lab = labelling.labelled_lines(spark, tables_dir)
     sizes = {r["cluster_id"]: r["n"] for r in lab.groupBy("cluster_id").count().withColumnRenamed("count", "n").collect()}
@@ -61,25 +87,24 @@ def exact_sizes_and_cost(spark, tables_dir):
     return sizes, valid.count(), valid.agg({"dist_sq": "sum"}).first()[0]
 
 
-def test_estimates_are_exact_below_the_budget(spark, mid_dir):
+def test_sampled_sizes_stay_close(spark, mid_dir):
     sizes, n_points, cost = exact_sizes_and_cost(spark, mid_dir)
-    est = {r["cluster_id"]: r["est_points"] for r in labelling.approx_cluster_sizes(spark, mid_dir).collect()}
-    assert est == {k: float(v) for k, v in sizes.items()}
+    big = {k: v for k, v in sizes.items() if v >= 0.01 * sum(sizes.values())}
+    for seed, error in ((0, 0.007), (1, 0.007), (2, 0.05)):
+        est = {r["cluster_id"]: r["est_points"] for r in labelling.approx_cluster_sizes(spark, mid_dir, error=error, seed=seed).collect()}
+        assert est != sizes  # only a part of the lines is labelled
+        assert all(abs(est[k] - v) <= 4 * error * v for k, v in big.items())
     r = labelling.approx_cost(spark, mid_dir).first()
     assert r["n_points"] == n_points and math.isclose(r["est_cost"], cost, rel_tol=1e-9)
 
 
-def test_sampled_estimates_stay_close(spark, mid_dir):
-    sizes, n_points, cost = exact_sizes_and_cost(spark, mid_dir)
-    total = sum(sizes.values())
-    big = {k: v for k, v in sizes.items() if v >= 0.05 * total}
-    for seed in range(3):
-        est = {r["cluster_id"]: r["est_points"] for r in labelling.approx_cluster_sizes(spark, mid_dir, budget=16000, seed=seed).collect()}
-        for k, v in big.items():
-            assert abs(est[k] - v) / v < 0.1
-        r = labelling.approx_cost(spark, mid_dir, budget=16000, seed=seed).first()
-        assert r["n_points"] == n_points
-        assert abs(r["est_cost"] - cost) / cost < 0.05
+def test_cost_with_one_far_point(spark, scratch):
+    """All points lie on a centroid but one, which has all of the cost."""
+    lines = [("Instance1.txt", i, "1,1,1,1,1,1") for i in range(400)] + [("Instance1.txt", 400, "51,1,1,1,1,1")]
+    model = [("/runs/a/cluster3/part-r-00000", 0, "0\t0,5,1.0,1.0,1.0,1.0,1.0,1.0")]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{scratch}/point_lines.parquet")
+    spark.createDataFrame(model, "path string, line_no int, line string").write.parquet(f"{scratch}/centroid_lines.parquet")
+    assert tuple(labelling.approx_cost(spark, scratch).first()) == (2500.0, 401)
 
 
 def test_quantiles_within_rank_error(spark, small_dir):

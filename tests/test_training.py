@@ -179,7 +179,7 @@ def test_command_line_runs_the_whole_job(spark, scratch):
     from centroidal.cli import main
 
     write_files(f"{scratch}/in", BLOBS)
-    assert main(["2", f"{scratch}/in/", f"{scratch}/out", "3", "2", "--init", "first", "--dim", "2"]) == 0
+    assert main(["2", f"{scratch}/in/", f"{scratch}/out", "3", "2", "--init", "first"]) == 0
     assert model_rows(spark, f"{scratch}/out/cluster3") == [(0, 4, [1.0, 1.0]), (1, 4, [11.0, 11.0])]
     with pytest.raises(FileExistsError):
         main(["2", f"{scratch}/in", f"{scratch}/out", "3", "2"])
