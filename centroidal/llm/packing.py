@@ -47,7 +47,8 @@ def fill_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
     """Kinds of sequences as (how many, lengths of their pieces), placing the longest lengths first.
 
     ``histogram`` has the number of pieces of each length.  A length goes to
-    the kind with the fewest tokens, if it fits there, or starts new sequences.
+    the kind with the fewest tokens, if it fits there.  Otherwise it starts as
+    many sequences as its pieces need when they fill them on their own.
     """
     kinds: list[tuple[int, int, int, tuple[int, ...]]] = []  # tokens, tie-breaker, how many, lengths
     made = 0
@@ -56,8 +57,10 @@ def fill_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
         while left:
             made += 1
             if not kinds or kinds[0][0] + length > capacity:
-                heapq.heappush(kinds, (length, made, left, (length,)))
-                break
+                new = -(-left // (capacity // length))
+                heapq.heappush(kinds, (length, made, new, (length,)))
+                left -= new
+                continue
             tokens, tie, n, lengths = heapq.heappop(kinds)
             filled = min(n, left)
             if filled < n:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(BASE, -1, 1 << 64)
 

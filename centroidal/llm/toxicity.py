@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm.text_bytes import PLAIN_CODES, RangeHasher
@@ -31,8 +31,10 @@ STEPS = 40
 RATE = 0.1
 TELLING = 5.0  # standard deviations between the classes for an n-gram to be trained
 SHARPNESS = 100.0  # a few words in a hundred decide, so averages are small
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_BYTES = 64 << 20
+WORD_BYTES = 150  # what a remembered word takes beside its bytes
 WORDS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 1000
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -154,27 +156,28 @@ def train(texts: list[bytes], toxic: np.ndarray, prior: float) -> ToxicityModel:
 
 
 class Scorer:
-    """Scores texts with a model; keeps the scores of a bounded number of words."""
+    """Scores texts with a model; remembers the scores of words in bounded memory."""
 
     def __init__(self, gram_scores: np.ndarray, bias: float) -> None:
         self._gram_scores, self._bias, self._hasher = gram_scores, bias, RangeHasher()
         self._known: dict[bytes, float] = {}
+        self._size = 0
 
     def _learn(self, words: list[bytes]) -> None:
         for at in range(0, len(words), WORDS_AT_ONCE):
             part = words[at : at + WORDS_AT_ONCE]
             rows, starts = word_grams(part, self._hasher)
             counts = np.diff(np.append(starts, len(rows)))
+            self._size += sum(map(len, part)) + len(part) * WORD_BYTES
             self._known.update(zip(part, (np.add.reduceat(self._gram_scores[rows], starts) / counts).tolist()))
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Chance of toxicity of every text."""
         documents = [_words(t) for t in texts]
-        fresh = {w for d in documents for w in d if w not in self._known}
-        if len(self._known) + len(fresh) > REMEMBERED_WORDS:
+        if self._size > REMEMBERED_BYTES:
             self._known.clear()
-            fresh = {w for d in documents for w in d}
-        self._learn(list(fresh))
+            self._size = 0
+        self._learn(list({w for d in documents for w in d if w not in self._known}))
         known = self._known
         logits = np.array([sum([known[w] for w in d]) / max(len(d), 1) for d in documents]) + self._bias
         return 1.0 / (1.0 + np.exp(-np.clip(logits, -500, 500)))
@@ -183,12 +186,26 @@ class Scorer:
 def _score(batches, model) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(*model.value)
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
             scores = pa.array(scorer.score(text_bytes(part.column(1))), pa.float64())
             yield pa.RecordBatch.from_arrays([part.column(0), scores], names=["id", "score"])
 
 
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+    """The score of each text as a column, so that rows can be filtered by it where they are read."""
+    shared = SparkSession.active().sparkContext.broadcast((model.gram_scores, model.bias))
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(*shared.value)
+        for texts in batches:
+            parts = [texts.slice(at, TEXTS_AT_ONCE) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+            yield pa.array(np.concatenate([np.zeros(0), *(scorer.score(text_bytes(p)) for p in parts)]))
+
+    return score(text.cast("string"))
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,

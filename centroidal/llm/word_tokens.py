@@ -15,7 +15,8 @@ from types import ModuleType
 import numpy as np
 import pyarrow as pa
 
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_BYTES = 96 << 20
+WORD_BYTES = 160  # what an entry takes beside its word and ids
 BATCH_BYTES = 1 << 16
 
 
@@ -35,7 +36,7 @@ def splits_at_spaces(vocabulary: str) -> bool:
 
 
 class WordEncoder:
-    """Encodes words with a ``tokenizers`` vocabulary and remembers a bounded number of them."""
+    """Encodes words with a ``tokenizers`` vocabulary and remembers them in bounded memory."""
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,10 +46,9 @@ class WordEncoder:
         self._encoder.no_truncation()
         self._encoder.no_padding()
         self._ids: dict[bytes, bytes] = {}
+        self._size = 0
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self._ids) + len(words) > REMEMBERED_WORDS:
-            self._ids.clear()
         batch, size = [], 0
         for word in words:
             batch.append(word)
@@ -61,7 +61,8 @@ class WordEncoder:
     def _encode(self, words: list[bytes]) -> None:
         encoded = self._encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
         for word, found in zip(words, encoded):
-            self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self._ids[word] = ids = np.array(found.ids, dtype="<u4").tobytes()
+            self._size += len(word) + len(ids) + WORD_BYTES
 
     def ids(self, text: bytes) -> bytes:
         """All token ids of ``text``, four little-endian bytes each."""
@@ -71,9 +72,10 @@ class WordEncoder:
             return b"".join([known[w] for w in words])
         except KeyError:
             pass
-        distinct = set(words)
-        fresh = [w for w in distinct if w not in known]
-        self._learn(fresh if len(known) + len(fresh) <= REMEMBERED_WORDS else list(distinct))
+        if self._size > REMEMBERED_BYTES:
+            known.clear()
+            self._size = 0
+        self._learn([w for w in set(words) if w not in known])
         return b"".join([known[w] for w in words])
 
 

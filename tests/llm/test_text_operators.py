@@ -56,6 +56,21 @@ def nothing(spark):
     return spark.createDataFrame([], COLUMNS)
 
 
+def test_short_pieces_share_sequences():
+    assert sum(n for n, _ in fill_sequences({100: 1000}, 4096)) == 25
+    rng = random.Random(8)
+    histogram = Counter(rng.randint(20, 200) for _ in range(100_000))
+    kinds = fill_sequences(histogram, 4096)
+    placed = Counter()
+    for n, lengths in kinds:
+        assert sum(lengths) <= 4096
+        for length in lengths:
+            placed[length] += n
+    assert placed == histogram
+    tokens = sum(length * n for length, n in histogram.items())
+    assert tokens / (4096 * sum(n for n, _ in kinds)) > 0.98
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     folder = os.environ.get("TOKENIZER_DIR")
