@@ -15,8 +15,9 @@ from centroidal.functions.vectors import add_vectors, divide_vector, is_fixed_cl
 from centroidal.operators.aggregate import cluster_means, merge_means, sum_summaries
 from centroidal.plans.workspace import exists, list_dirs, new_dir, table
 from centroidal.sources.point_lines import POINT_DIM
-from centroidal.sources.point_versions import VERSION_COLUMNS, current_points, first_and_last
+from centroidal.sources.point_versions import VERSION_COLUMNS, VERSION_SCHEMA, current_points, first_and_last
 
+BUCKETS = 64
 PARTIAL_COLUMNS = ["batch_id", "run", "iteration", "cluster_id", "num_points", "center", "emitted_at"]
 
 
@@ -28,36 +29,61 @@ def _versions(spark: SparkSession, path: str) -> tuple[int, list[str]]:
     """The highest version number begun, and the folders of all finished versions in order."""
     numbers = sorted(int(d[1:]) for d in list_dirs(spark, path) if d.startswith("v") and d[1:].isdigit())
     folders = [f"{path}/v{n:05d}" for n in numbers]
-    return max(numbers, default=0), [f for f in folders if exists(spark, f"{f}/_SUCCESS")]
+    return max(numbers, default=0), [f for f in folders if exists(spark, f"{f}/current/_SUCCESS")]
 
 
-def upsert_points_table(spark: SparkSession, deliveries: DataFrame, path: str) -> str:
+def _current_folders(spark: SparkSession, version: str | None) -> dict[int, str]:
+    """Where each bucket's rows are in a version; empty buckets are missing."""
+    if version is None:
+        return {}
+    return {r["bucket"]: r["folder"] for r in spark.read.parquet(f"{version}/current").collect()}  # one row per bucket
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(VERSION_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], VERSION_SCHEMA)
+
+
+def upsert_points_table(spark: SparkSession, deliveries: DataFrame, path: str, buckets: int = BUCKETS) -> str:
     """Merge ``deliveries`` into the current table at ``path``; returns the new version's folder.
 
-    The table is a folder of versions ``v00001, v00002, …``; an upsert reads the
-    latest finished one, merges and writes the next, so a reader never sees a
-    half-written table and a rerun with the same deliveries writes an identical
-    version.  A version that a crash left unfinished is passed over.
+    The table is split into ``buckets`` by the hash of ``point_id``; a bucket
+    should fit a task.  A version ``v00001, v00002, …`` holds the buckets that its
+    deliveries touch, merged with their latest rows, and a list of the folders
+    that now make up the table.  All other buckets stay where they are.  The list
+    is written last, so readers never see half a version, one that a crash left
+    unfinished is passed over, and a rerun with the same deliveries changes
+    nothing.  The number of buckets is fixed by the first version.
     """
     begun, finished = _versions(spark, path)
-    existing = spark.read.parquet(finished[-1]) if finished else None
-    nxt = f"{path}/v{begun + 1:05d}"
-    current_points(deliveries, existing).write.mode("errorifexists").parquet(nxt)
-    return nxt
+    folders = _current_folders(spark, finished[-1] if finished else None)
+    if finished:
+        buckets = spark.read.parquet(f"{finished[-1]}/buckets").first()["n"]
+    new = f"{path}/v{begun + 1:05d}"
+    deliveries.select(*VERSION_COLUMNS).write.mode("errorifexists").parquet(f"{new}/deliveries")  # read twice below
+    delivered = spark.read.schema(VERSION_SCHEMA).parquet(f"{new}/deliveries")
+    bucket = F.pmod(F.xxhash64("point_id"), F.lit(buckets)).cast("int")
+    touched = {r["bucket"] for r in delivered.select(bucket.alias("bucket")).distinct().collect()}
+    existing = _read_folders(spark, [folders[b] for b in sorted(touched) if b in folders])
+    merged = current_points(delivered, existing).withColumn("bucket", bucket)
+    merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{new}/data")
+    folders |= {b: f"{new}/data/bucket={b}" for b in touched}
+    spark.createDataFrame([(buckets,)], "n int").coalesce(1).write.parquet(f"{new}/buckets")
+    spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1).write.parquet(f"{new}/current")
+    return new
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     _, finished = _versions(spark, path)
     if not finished:
         raise FileNotFoundError(f"no finished table version under {path}")
-    return spark.read.parquet(finished[-1])
+    return _read_folders(spark, list(_current_folders(spark, finished[-1]).values()))
 
 
 def upsert_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current points table: per point_id the highest revision, account normalised."""
     out = output_dir or new_dir(spark, "current-points")
-    version = upsert_points_table(spark, table(spark, tables_dir, "points"), out)
-    return spark.read.parquet(version).select(*VERSION_COLUMNS)
+    upsert_points_table(spark, table(spark, tables_dir, "points"), out)
+    return latest_version(spark, out)
 
 
 CURRENT_POINTS_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import is_fixed_clean
 
 VERSION_COLUMNS = ["point_id", "revision", "account", "observed_at", "loaded_at", "features"]
+VERSION_SCHEMA = "point_id long, revision int, account string, observed_at timestamp, loaded_at timestamp, features array<double>"
 
 
 def normalize_account(account: Column) -> Column:

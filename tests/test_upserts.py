@@ -1,5 +1,9 @@
 """The current points table and the merged model history are upserts: reapplying changes nothing."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from centroidal.plans.point_versions import latest_version, upsert_points_table
 from centroidal.plans.saved_models import HISTORY_COLUMNS, upsert_history
 from centroidal.plans.workspace import table
@@ -33,6 +37,21 @@ def test_points_upsert_is_idempotent_and_order_free(spark, small_dir, scratch):
     assert snapshot(latest_version(spark, late_first)) == first
 
 
+def test_small_upsert_rewrites_only_its_buckets(spark, small_dir, scratch):
+    deliveries = table(spark, small_dir, "points")
+    upsert_points_table(spark, deliveries, scratch, buckets=50)
+    before = latest_version(spark, scratch)
+    ids = [r[0] for r in deliveries.select("point_id").distinct().orderBy("point_id").limit(5).collect()]
+    five = deliveries.where(F.col("point_id").isin(ids)).withColumn("revision", F.lit(9))
+    new = Path(upsert_points_table(spark, five, scratch))
+    assert 1 <= len(list(new.glob("data/bucket=*"))) <= 5
+    after = latest_version(spark, scratch)
+    assert after.count() == before.count() and after.where("revision = 9").count() == 5
+    assert snapshot(after.where("revision <> 9")) == snapshot(before.join(five.select("point_id"), "point_id", "left_anti"))
+    untouched = upsert_points_table(spark, deliveries.limit(0), scratch)
+    assert not list(Path(untouched).glob("data/bucket=*")) and snapshot(latest_version(spark, scratch)) == snapshot(after)
+
+
 def test_history_upsert_replaces_whole_rounds(spark, scratch):
     path = f"{scratch}/history"
     schema = "run string, iteration int, cluster_id int, num_points bigint, center array<double>, source string"
