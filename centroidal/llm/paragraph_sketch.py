@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from centroidal.llm.columns import bound
+
 PARAGRAPH = r"[^\n]{1,240}\n?|\n"
 THIRD = 64
 KEYS_PER_TABLE = 48
@@ -25,11 +27,6 @@ ROUNDS = 16
 KEY_BITS = 56
 
 
-def _bind(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _checksum(body: Column) -> Column:
     return F.xxhash64(body).bitwiseAND(F.lit(0xFFFF))
 
@@ -83,13 +80,23 @@ def _tables(keys: Column, count: Column, attempt: int = 0) -> Column:
     return F.transform(F.sequence(F.lit(0), count - 1), table)
 
 
+def _tables_of_many(keys: Column, count: Column) -> Column:
+    """As ``_tables``, but keys are dealt to groups of tables first, so that not every table searches all of them."""
+    place = lambda key: F.pmod(F.shiftright(key, 16), count)
+    width = F.ceil(F.sqrt(count)).cast("int")
+    last = F.floor((count - 1) / width).cast("int")
+    groups = F.transform(F.sequence(F.lit(0), last), lambda g: F.filter(keys, lambda k: F.floor(place(k) / width) == g))
+    own = lambda all_groups, t: F.filter(F.get(all_groups, F.floor(t / width).cast("int")), lambda k: place(k) == t)
+    return bound(groups, lambda g: F.transform(F.sequence(F.lit(0), count - 1), lambda t: _merged(_cells_of(own(g, t), 0))))
+
+
 def fingerprint(keys: Column) -> Column:
     """The number of keys and their tables, as text.  Equal texts have equal fingerprints.
 
     The number of tables is a power of two, so versions of about the same length mostly have equally many.
     """
     doublings = F.ceil(F.log2(F.greatest(F.size(keys), F.lit(KEYS_PER_TABLE)) / KEYS_PER_TABLE)).cast("int")
-    tables = _bind(F.pow(F.lit(2), doublings).cast("int"), lambda count: _tables(keys, count))
+    tables = bound(F.pow(F.lit(2), doublings).cast("int"), lambda count: _tables_of_many(keys, count))
     return F.concat_ws(",", F.size(keys).cast("string"), F.transform(tables, lambda cells: F.array_join(F.transform(cells, F.hex), " ")))
 
 
@@ -110,7 +117,7 @@ def _peeled(table: Column, attempt: int) -> Column:
         return F.array_distinct(F.filter(F.transform(cells, _key), single))
 
     def state(cells: Column, found: Column) -> Column:
-        return _bind(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("new")))
+        return bound(cells, lambda c: F.struct(c.alias("cells"), found.alias("found"), alone(c).alias("new")))
 
     def step(s: Column, _: Column) -> Column:
         # A mixed cell can pass for a key; that key turns up again later, and the second time takes it back.
@@ -125,7 +132,7 @@ def _recovered(tables: Column, attempt: int = 0) -> Column:
     """All keys in ``tables``; NULL if cells stay mixed."""
     empty = lambda states: F.forall(states, lambda s: F.size(s["cells"]) == 0)
     found = lambda states: F.flatten(F.transform(states, lambda s: s["found"]))
-    return _bind(F.transform(tables, lambda t: _peeled(t, attempt)), lambda states: F.when(empty(states), found(states)))
+    return bound(F.transform(tables, lambda t: _peeled(t, attempt)), lambda states: F.when(empty(states), found(states)))
 
 
 def _subtracted(tables: Column, other: Column) -> Column:
@@ -140,14 +147,14 @@ def stored_difference(stored: Column, other: Column) -> Column:
 
     def difference(pair: Column) -> Column:
         few, many = pair["few"], pair["many"]
-        dealt = _bind(_recovered(few), lambda keys: _tables(keys, F.size(many)))
+        dealt = bound(_recovered(few), lambda keys: _tables(keys, F.size(many)))
         return _recovered(_subtracted(F.when(F.size(few) == F.size(many), few).otherwise(dealt), many))
 
     def ordered(both: Column) -> Column:
         swap = F.size(both[0]) > F.size(both[1])
         return F.struct(F.when(swap, both[1]).otherwise(both[0]).alias("few"), F.when(swap, both[0]).otherwise(both[1]).alias("many"))
 
-    return _bind(_bind(F.array(_stored_tables(stored), _stored_tables(other)), ordered), difference)
+    return bound(bound(F.array(_stored_tables(stored), _stored_tables(other)), ordered), difference)
 
 
 def differing_keys(keys: Column, other: Column, stored: tuple[Column, Column] | None = None) -> Column:
@@ -162,7 +169,7 @@ def differing_keys(keys: Column, other: Column, stored: tuple[Column, Column] |
         if i == len(KEYS_PER_LARGER_TABLE):
             return F.concat(F.array_except(keys, other), F.array_except(other, keys))
         count = F.ceil((F.size(keys) + F.size(other) + 1) / KEYS_PER_LARGER_TABLE[i]).cast("int")
-        tables = _bind(count, lambda n: _subtracted(_tables(keys, n, i + 1), _tables(other, n, i + 1)))
+        tables = bound(count, lambda n: _subtracted(_tables(keys, n, i + 1), _tables(other, n, i + 1)))
         return F.coalesce(_recovered(tables, i + 1), larger(i + 1))
 
     return F.coalesce(stored_difference(*(stored or (fingerprint(keys), fingerprint(other)))), larger(0))

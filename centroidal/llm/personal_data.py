@@ -16,8 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centroidal.llm.columns import bound
+
 KEEP = 0.5
 CONTEXT_CHARS = 40
+BLOCK = 128
 
 
 def _digits(hit: Column) -> Column:
@@ -103,9 +106,30 @@ def _pieces(text: Column, kind: Kind) -> Column:
 
 
 def _spans(pieces: Column, rank: int, kind: Kind) -> Column:
-    """Places of the kept hits, in code points."""
+    """Places of the kept hits, in code points.
+
+    Every step of an aggregate copies what it has found, so pieces are handled a block at a time.
+    """
+    width = lambda p: F.length(p["before"]) + F.coalesce(F.length(p["hit"]), F.lit(0))
+
+    def with_start(blocks: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        ends = lambda state, block: F.struct(
+            F.aggregate(block, state["at"], lambda at, p: at + width(p)).alias("at"),
+            F.concat(state["starts"], F.array(state["at"])).alias("starts"),
+        )
+        return F.aggregate(blocks, start, ends, lambda state: state["starts"])
+
+    def cut(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), lambda first: F.slice(whole, first, BLOCK))
+
+    found = lambda blocks: F.flatten(F.zip_with(blocks, with_start(blocks), lambda block, at: _block_spans(block, at, rank, kind)))
+    return bound(bound(pieces, cut), found)
+
+
+def _block_spans(pieces: Column, start: Column, rank: int, kind: Kind) -> Column:
     span = "struct<start:int,rank:int,end:int,kind:string,score:double>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+    empty = F.struct(start.alias("at"), F.array().cast(f"array<{span}>").alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["before"])

@@ -28,6 +28,14 @@ from centroidal.llm.url_rules import judge_urls, site_rule, words_rule
 VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 TOXIC = 0.3
+# Words in addresses of sites that public blocklists file under gambling, medicines, adult content, advertising and
+# tracking, spam and fraud.
+JUNK_SITE_WORDS = (
+    "casino", "casinos", "poker", "bet", "bets", "betting", "slots", "jackpot", "lottery", "roulette",
+    "pills", "viagra", "cialis", "steroids", "porn", "porno", "xxx", "escort", "escorts", "camgirls",
+    "ads", "adserver", "adservice", "popunder", "clickbait", "spam", "phishing", "malware", "warez", "keygen",
+    "free-money", "get-rich", "payday-loans", "fake-watches",
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -108,8 +116,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         site_rule("block", "example.com", "/de/"),
         site_rule("allow", "org", "/fr/"),
     ]
-    junk = [words_rule("block", words) for words in ("spam-farm", "cheap-pills", "casino", "free-money")]
-    return judge_urls(read(spark, tables_dir, "pages"), rules, junk)
+    return judge_urls(read(spark, tables_dir, "pages"), rules, [words_rule("block", word) for word in JUNK_SITE_WORDS])
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,14 +102,14 @@ def _surroundings(batches, window: int) -> Iterator[pa.RecordBatch]:
                 for key, a, size in zip(seed[chosen].view(np.int64).tolist(), first[chosen].tolist(), n[chosen].tolist()):
                     where.append((int(ids[row + i]), low + a, key, raw[a : a + size + window - 1]))
             where.sort(key=lambda w: w[:2])
-            known: set[bytes] = set()
+            known: dict[bytes, tuple[int, int]] = {}
             rows = []
             for id_, start, key, around in where:
-                if around in known:
-                    rows.append((hash((id_, start)), id_, start, len(around), None))
-                else:
-                    known.add(around)
+                if around not in known:
+                    known[around] = id_, start
                     rows.append((key, id_, start, 0, around))
+                elif known[around] != (id_, start):  # else the same row comes twice
+                    rows.append((hash((id_, start)), id_, start, len(around), None))
             if rows:
                 key, id_, start, settled, around = zip(*rows)
                 numbers = [pa.array(x, pa.int64()) for x in (key, id_, start, settled)]
@@ -126,12 +126,17 @@ def _covered(batches, window: int) -> Iterator[pa.RecordBatch]:
     last seed are remembered.
     """
     runs = Runs(window)
-    last_seed, remembered = None, np.zeros(0, dtype=np.uint64)
+    last_row = last_seed = None
+    remembered = np.zeros(0, dtype=np.uint64)
     for batch in batches:
         seed, ids, start, settled = (batch.column(i).to_numpy() for i in range(4))
         done = np.flatnonzero(settled)
         yield _ranges(ids[done], start[done], start[done] + settled[done])
-        rows = np.flatnonzero(settled == 0)
+        keys = np.stack([seed, ids, start], axis=1)
+        again = np.append(last_row is not None and (keys[:1] == last_row).all(), (keys[1:] == keys[:-1]).all(axis=1))[: len(keys)]
+        rows = np.flatnonzero((settled == 0) & ~again)  # a row that comes twice isn't a repeat of itself
+        if len(keys):
+            last_row = keys[-1]
         if not len(rows):
             continue
         around = batch.column(4).take(pa.array(rows))
@@ -194,7 +199,8 @@ def cut_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", text
     (``array<struct<start, end>>``, bytes, joined where they touch) and
     ``kept binary``, the remaining bytes.  Strings are compared on the input and
     never cross documents.  NULL and empty texts, and texts shorter than the
-    window, keep what they have.  Ids must be unique and not NULL.
+    window, keep what they have.  Equal rows are one document, and each keeps what
+    it keeps.  Different texts need different ids, and ids can't be NULL.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     seeds = texts.mapInArrow(partial(_seeds, window=window), "id long, seeds array<long>")

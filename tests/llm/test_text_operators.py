@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -211,6 +212,28 @@ def test_personal_data_spans(spark):
     assert found[6][0] == ("email", 3, 16) and found[6][-1][0] == "ip"
 
 
+def test_very_long_texts_take_linear_time(spark):
+    """100,000 invented addresses, one a line: a few seconds each, where quadratic work would take an hour."""
+    text = "\n".join(f"a{i}@b{i % 97}.example.org" for i in range(100_000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    (spans,) = (r["spans"] for r in find_personal_data(df).collect())
+    assert [text[s["start"] : s["end"]] for s in spans] == text.split("\n")
+    assert time.monotonic() - started < 60
+    started = time.monotonic()
+    printed = df.select(paragraph_keys(F.col("text")).alias("keys")).select(fingerprint(F.col("keys"))).first()[0]
+    assert printed.startswith("100000,") and time.monotonic() - started < 60
+
+
+def test_rows_that_come_twice_keep_their_text(spark):
+    text = "a passage of a good many words that is longer than the window of one hundred bytes, made up for this test"
+    rows = [(1, text)] * 3 + [(2, text + " and more")] * 2 + [(3, "short")] * 2
+    for parts in (1, 5):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in cut_repeats(docs, window=100).collect())
+        assert found == [(1, text)] * 3 + [(2, " and more")] * 2 + [(3, "short")] * 2
+
+
 def test_personal_data_is_masked(spark):
     masked = {r["doc_id"]: r["text"] for r in mask_personal_data(spark.createDataFrame(PRIVATE, "doc_id long, text string")).collect()}
     assert masked[2].startswith("card <CARD>, 4111-1111-1111-1112, ") and "<PHONE> or +1 2" in masked[2]
