@@ -23,6 +23,7 @@ PARAGRAPH = r"[^\n]{1,240}\n?|\n"
 THIRD = 64
 KEYS_PER_TABLE = 48
 KEYS_PER_LARGER_TABLE = (16, 4)
+FEW_TABLES = 16  # up to here, grouping the keys takes longer than it saves
 ROUNDS = 16
 KEY_BITS = 56
 
@@ -96,7 +97,8 @@ def fingerprint(keys: Column) -> Column:
     The number of tables is a power of two, so versions of about the same length mostly have equally many.
     """
     doublings = F.ceil(F.log2(F.greatest(F.size(keys), F.lit(KEYS_PER_TABLE)) / KEYS_PER_TABLE)).cast("int")
-    tables = bound(F.pow(F.lit(2), doublings).cast("int"), lambda count: _tables_of_many(keys, count))
+    either = lambda count: F.when(count <= FEW_TABLES, _tables(keys, count)).otherwise(_tables_of_many(keys, count))  # equal tables
+    tables = bound(F.pow(F.lit(2), doublings).cast("int"), either)
     return F.concat_ws(",", F.size(keys).cast("string"), F.transform(tables, lambda cells: F.array_join(F.transform(cells, F.hex), " ")))
 
 
