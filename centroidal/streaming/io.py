@@ -21,17 +21,21 @@ from pyspark.sql import functions as F
 from centroidal.plans.workspace import _jvm_path
 
 
-def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder or file as a streaming DataFrame (schema taken from the data)."""
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet folder or file as a streaming DataFrame (schema taken from the data).
+
+    A backlog is worked off in micro-batches of at most ``max_files_per_trigger``
+    files, so a stream that starts late doesn't take all of it at once.
+    """
     p, fs = _jvm_path(spark, path)
     source = path
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         source = f"{path[:-1]}[{path[-1]}]"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 class ChangelogSink:

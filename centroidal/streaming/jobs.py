@@ -226,6 +226,7 @@ def start_hourly_counts(versions: DataFrame, model: Model, output_dir: str, trig
 
 # ---------------------------------------------------------------- online k-means
 
+MODEL_SCHEMA = "cluster_id int, num_points bigint, center array<double>"
 
 class OnlineKMeans:
     """``foreachBatch`` target that updates a k-means model with every micro-batch.
@@ -286,8 +287,7 @@ class OnlineKMeans:
             total = w_old + r["n"]
             center = [(x * w_old + r[f"s{i}"]) / total for i, x in enumerate(c.center)]
             rows.append((c.cluster_id, int(round(total)), center))
-        schema = "cluster_id int, num_points bigint, center array<double>"
-        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        spark.createDataFrame(rows, MODEL_SCHEMA).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
 def start_online_kmeans(
@@ -303,13 +303,18 @@ def start_online_kmeans(
 
 
 def streaming_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
-    """Online k-means over the point stream; returns the model after the last micro-batch."""
-    out = output_dir or new_dir(spark, "stream-kmeans")
-    run_to_end(start_online_kmeans(read_stream(spark, _path(tables_dir, "points")), out, k=k))
+    """Online k-means over the point stream; returns the model after the last micro-batch.
+
+    As long as fewer than ``k`` different vectors have arrived, there is no model and the result is empty.
+    """
     from centroidal.plans.workspace import list_dirs
 
-    last = sorted(int(d.split("=")[1]) for d in list_dirs(spark, f"{out}/models") if d.startswith("batch_id="))[-1]
-    return spark.read.parquet(f"{out}/models/batch_id={last}")
+    out = output_dir or new_dir(spark, "stream-kmeans")
+    run_to_end(start_online_kmeans(read_stream(spark, _path(tables_dir, "points")), out, k=k))
+    batches = [int(d.split("=")[1]) for d in list_dirs(spark, f"{out}/models") if d.startswith("batch_id=")]
+    if not batches:
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    return spark.read.parquet(f"{out}/models/batch_id={max(batches)}")
 
 
 # DuckDB SQL stating the final results of the streaming jobs.

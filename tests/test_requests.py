@@ -51,6 +51,8 @@ def test_requests_equal_single_runs(spark, lines, scratch):
         (2, False, "file 1 has fewer than 41 points"),
         (3, True, None),
     }
+    decisions = spark.read.parquet(f"{scratch}/out/decisions").where("NOT accepted")
+    assert {(r["request_id"], r["reason"]) for r in decisions.collect()} == {(4, "output_exists"), (5, "bad_k")}
     found = {}
     for r in history.collect():
         found.setdefault((r["request_id"], r["iteration"]), []).append((r["cluster_id"], r["num_points"], tuple(r["center"])))

@@ -134,6 +134,15 @@ def test_online_kmeans_moves_towards_batches(spark, scratch):
     assert got == {0: (3, 4.0 / 3.0), 1: (3, 22.0)}
 
 
+def test_online_kmeans_waits_for_enough_vectors(spark, scratch):
+    from centroidal.streaming.jobs import streaming_kmeans
+
+    os.makedirs(f"{scratch}/points.parquet")
+    drop_file(spark, f"{scratch}/points.parquet", "b1", [version(i, 0, i % 3, i) for i in range(9)], VERSION_SCHEMA)
+    assert streaming_kmeans(spark, scratch, f"{scratch}/four", k=4).collect() == []
+    assert sum(r["num_points"] for r in streaming_kmeans(spark, scratch, f"{scratch}/three", k=3).collect()) == 9
+
+
 def test_hourly_counts_keep_late_rows(spark, scratch):
     from centroidal.streaming.jobs import hourly_counts
 
