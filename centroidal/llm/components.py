@@ -3,8 +3,8 @@
 Each task first joins up the edges it holds; then every node's neighbours are
 hung under the smallest of them, alternately over all and over the smaller
 neighbours, until only stars are left.  Minimums are aggregated before the
-shuffle and joined back, so a hub with very many edges is never gathered in
-one task.
+shuffle, and those of hubs are sent to their edges, so a hub with very many
+edges is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centroidal.llm.hot_keys import join_by_key
 from centroidal.llm.storage import saved
 
 LOCAL_EDGES = 1 << 18
@@ -53,15 +54,15 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined()
 
 
-def _all_neighbours(edges: DataFrame) -> DataFrame:
+def _all_neighbours(edges: DataFrame, total: int) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")).withColumn("m", F.least("a", "m"))
+    return join_by_key(both.where("b > a"), least, ["a"], total).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def _smaller_neighbours(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+def _smaller_neighbours(edges: DataFrame, total: int) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    moved = join_by_key(edges, least, ["a"], total).where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -78,6 +79,7 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        edges = saved(_smaller_neighbours(_all_neighbours(edges)), "edges")
+        nearer = saved(_all_neighbours(edges, state[0]), "edges")
+        edges = saved(_smaller_neighbours(nearer, state[0]), "edges")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

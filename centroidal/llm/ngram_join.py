@@ -9,8 +9,12 @@ passes none of them less than once in a million times; pairs above it, more
 rarely still.  Passages that many documents share pass almost never, however
 frequent their words are.
 
-Candidates form families.  Each document's whole set is sent once per block of
-its family, and similarity is computed exactly between all sets of two blocks.
+Similarity is computed exactly, between whole sets, in two steps.  First every
+document meets the earliest candidate it has, together with a block of others
+that have the same; this links nearly all documents that are near copies of
+each other, and sends each text once.  Candidates that lead to each other form
+families.  Where links leave a family in several groups, its documents outside
+the largest group are then compared with the whole family, block by block.
 Documents with equal sets are one node throughout, so copies add no work.
 """
 
@@ -22,10 +26,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.llm.components import components
+from centroidal.llm.hot_keys import join_by_key
 from centroidal.llm.storage import saved
 from centroidal.llm.text_bytes import RangeHasher, mix, shingles, slices
 
@@ -85,28 +90,19 @@ def _sketch(batches, words: int, combinations: np.ndarray) -> Iterator[pa.Record
         )
 
 
-def _blocks(batches, words: int) -> Iterator[pa.RecordBatch]:
-    """Send every set (``node, text, family, blocks``) to each pair of blocks that holds its own."""
-    names = ["family", "low", "high", "node", "tokens"]
+def _send(batches, words: int) -> Iterator[pa.RecordBatch]:
+    """Send every set (``node, text, places``) to all parts of groups that its places name."""
+    names = ["group", "part", "node", "tokens"]
     for batch, row, sets in _sets(batches, words):
-        node = batch.column(0).to_numpy()[row : row + len(sets)]
-        family = batch.column(2).to_numpy()[row : row + len(sets)]
-        blocks = batch.column(3).to_numpy()[row : row + len(sets)]
-        own = (mix(node.view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
-        for i, tokens in enumerate(sets):
-            others = np.array([b for b in range(blocks[i]) if b != own[i]] or [own[i]])
-            for at in range(0, len(others), 64):
-                other = others[at : at + 64]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(other), family[i])),
-                        pa.array(np.minimum(other, own[i])),
-                        pa.array(np.maximum(other, own[i])),
-                        pa.array(np.full(len(other), node[i])),
-                        pa.array([tokens.tobytes()] * len(other), type=pa.binary()),
-                    ],
-                    names=names,
-                )
+        nodes, places = batch.column(0), batch.column(2)
+        for i, tokens in enumerate(sets, row):
+            node = nodes[i].as_py()
+            for place in places[i].as_py():
+                parts = range(place["start"], place["stop"], place["step"])
+                for at in range(0, len(parts), 64):
+                    some = parts[at : at + 64]
+                    numbers = [pa.array(x, pa.int64()) for x in ([place["group"]] * len(some), some, [node] * len(some))]
+                    yield pa.RecordBatch.from_arrays([*numbers, pa.array([tokens.tobytes()] * len(some), pa.binary())], names=names)
 
 
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -136,7 +132,7 @@ def links(sets: list[np.ndarray], similarity: tuple[int, int]) -> np.ndarray:
 
 
 def _groups(batches) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Nodes and sets of each (family, low, high); the rows arrive sorted by these three."""
+    """Nodes and sets of each part of a group; the rows arrive sorted by both."""
     key, nodes, sets = None, [], []
     for batch in batches:
         for *now, node, tokens in zip(*(c.to_pylist() for c in batch.columns)):
@@ -172,6 +168,69 @@ def _verify(batches, similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _linked(sets: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """Edges ``a, b`` between linked documents that meet (``node, text, places``)."""
+    sent = sets.mapInArrow(partial(_send, words=words), "group long, part long, node long, tokens binary")
+    return (
+        sent.repartition("group", "part")
+        .sortWithinPartitions("group", "part", "node")
+        .mapInArrow(partial(_verify, similarity=similarity), "a long, b long")
+    )
+
+
+def _blocks(documents: Column, n_shingles: Column) -> Column:
+    """How many blocks hold so many documents."""
+    return F.ceil(F.greatest(documents / BLOCK_DOCS, n_shingles / BLOCK_SHINGLES))
+
+
+def _place(group: Column | str, start: Column, stop: Column, step: Column) -> Column:
+    """Parts ``start, start + step, …`` below ``stop`` of a group."""
+    numbers = {"group": F.col(group), "start": start, "stop": stop, "step": step}
+    return F.struct(*[value.cast("long").alias(name) for name, value in numbers.items()])
+
+
+def _first_meetings(candidates: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
+    """``node, places``: every document meets its earliest candidate in one of the parts of that one's group."""
+    earliest = candidates.groupBy("a").agg(F.min("b").alias("group")).withColumnRenamed("a", "node").join(sizes, "node")
+    groups = earliest.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), _blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("parts")
+    )
+    own = groups.select(F.col("group").alias("node"), F.col("parts").alias("own_parts"))
+    part, one = F.expr("pmod(xxhash64(node), parts)"), F.lit(1)
+    guest = F.when(F.col("group") != F.col("node"), F.array(_place("group", part, part + 1, one)))
+    host = F.when(F.col("own_parts") > 0, F.array(_place("node", F.lit(0), F.col("own_parts"), one)))
+    nobody = F.array().cast("array<struct<group:long,start:long,stop:long,step:long>>")
+    placed = join_by_key(earliest, groups, ["group"], total).join(own, "node", "left")
+    return placed.select("node", F.concat(F.coalesce(guest, nobody), F.coalesce(host, nobody)).alias("places"))
+
+
+def _later_meetings(families: DataFrame, found: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
+    """``node, places``: in families of several groups, all pairs of blocks but those of the largest group.
+
+    Its blocks have the highest numbers.  The pair of blocks ``i < j`` is part ``i * blocks + j``.
+    """
+    members = families.join(sizes, "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    largest = groups.groupBy("family").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.max(F.struct("n", "component", "s")).alias("top")
+    )
+    parted = largest.where("groups > 1").select(
+        "family",
+        "n",
+        F.col("top.component").alias("main"),
+        _blocks(F.col("n") - F.col("top.n"), F.col("s") - F.col("top.s")).alias("others"),
+        _blocks(F.col("top.n"), F.col("top.s")).alias("mains"),
+    )
+    blocks, others, own = F.col("others") + F.col("mains"), F.col("others"), F.col("own")
+    in_main = F.expr("others + pmod(xxhash64(node), mains)")
+    placed = join_by_key(members, parted, ["family"], total).withColumn(
+        "own", F.when(F.col("component") == F.col("main"), in_main).otherwise(F.expr("pmod(xxhash64(node), others)"))
+    )
+    lower = _place("family", own, F.least(own, others) * blocks + own, blocks)
+    higher = _place("family", own * blocks + own + 1, (own + 1) * blocks, F.lit(1))
+    return placed.select("node", F.when(own < others, F.array(lower, higher)).otherwise(F.array(lower)).alias("places"))
+
+
 def similar_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -197,6 +256,7 @@ def similar_documents(
         ),
         "sketches",
     )
+    total = sketches.count()
     same_set = ["n_shingles", "digest1", "digest2"]
     nodes = (
         sketches.where("n_shingles > 0 AND id IS NOT NULL")
@@ -204,27 +264,22 @@ def similar_documents(
         .agg(F.min("id").alias("node"), F.min_by("keys", "id").alias("keys"))
     )
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    candidates = keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    families = components(candidates).withColumnRenamed("component", "family")
+    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
+    met = join_by_key(keyed, shared.where("first < last"), ["key"], total)
+    candidates = saved(met.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "candidates")
+    sizes = nodes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
 
-    sizes = nodes.select("node", "n_shingles").join(families, "node")
-    blocks = sizes.groupBy("family").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    members = saved(families.join(blocks, "family"), "families")
-    sets = (
-        texts.join(members.hint("shuffle_hash"), texts.id == members.node)
-        .select("node", "text", "family", "blocks")
-        .mapInArrow(partial(_blocks, words=words), "family long, low long, high long, node long, tokens binary")
+    first = _first_meetings(candidates, sizes, total)
+    sets = saved(
+        texts.join(first.hint("shuffle_hash"), texts.id == first.node).select("node", "text", "places"), "candidate-texts"
     )
-    near = (
-        sets.repartition("family", "low", "high")
-        .sortWithinPartitions("family", "low", "high", "node")
-        .mapInArrow(partial(_verify, similarity=similarity), "a long, b long")
-    )
-    found = components(near)
-    named = nodes.select(*same_set, "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return sketches.join(named, same_set, "left").select(
+    found = components(_linked(sets, words, similarity))
+    later = _later_meetings(components(candidates).withColumnRenamed("component", "family"), found, sizes, total)
+    rest = _linked(sets.select("node", "text").join(later.hint("shuffle_hash"), "node"), words, similarity)
+    found = components(found.toDF("a", "b").union(rest))
+
+    copies = sketches.groupBy(*same_set).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n")).where("n_shingles > 0")
+    named = copies.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
+    return join_by_key(sketches.select("id", *same_set), named, same_set, total, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
