@@ -4,7 +4,8 @@ Each task first joins up the edges it holds; then every node's neighbours are
 hung under the smallest of them, alternately over all and over the smaller
 neighbours, until only stars are left.  Minimums are aggregated before the
 shuffle, and those of hubs are sent to their edges, so a hub with very many
-edges is never gathered in one task.
+edges is never gathered in one task.  As soon as the edges that are left fit
+in the share of one task, that task joins them all.
 """
 
 from __future__ import annotations
@@ -78,6 +79,9 @@ def components(edges: DataFrame) -> DataFrame:
         state = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == before or state[0] == 0:
             break
+        if state[0] <= LOCAL_EDGES:
+            edges = saved(edges.coalesce(1).mapInArrow(_local_stars, "a long, b long"), "edges")
+            break
         before = state
         nearer = saved(_all_neighbours(edges, state[0]), "edges")
         edges = saved(_smaller_neighbours(nearer, state[0]), "edges")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.llm import hot_keys, ngram_join, paragraph_sketch
+from centroidal.llm import components, hot_keys, ngram_join, paragraph_sketch
 from centroidal.llm.balanced_mix import mix_sources, source_targets
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import fill_sequences, pack_documents
@@ -86,9 +86,10 @@ def rows_by_id(df):
 
 @pytest.mark.parametrize(("block", "share"), [(256, 1000), (3, 1)])
 def test_similar_documents_equal_all_pairs(docs, nothing, monkeypatch, block, share):
-    """Also where families fill many blocks, and where no key counts as hot."""
+    """Also where families fill many blocks, no key counts as hot, and edges don't fit in one task."""
     monkeypatch.setattr(ngram_join, "BLOCK_DOCS", block)
     monkeypatch.setattr(hot_keys, "HOT_SHARE", share)
+    monkeypatch.setattr(components, "LOCAL_EDGES", block if block < 256 else components.LOCAL_EDGES)
     sets = {}
     for r in docs.collect():
         w = WORD.findall(re.sub("[A-Z]+", lambda m: m.group().lower(), r["text"] or ""))
