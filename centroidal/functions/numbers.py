@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 DOUBLE_MAX = 1.7976931348623157e308
 
 # Delimiters stripped from the end of a line, and the single-character split.
-TRAILING_DELIMITERS = r"[, ]+\z"
+TRAILING_DELIMITERS = ", "
 SPLIT_DELIMITER = r"[, ]"
 
 # A signed nan token, which Spark's cast does not read; it is rewritten to NaN.
@@ -30,7 +30,7 @@ SIGNED_NAN = r"(?i)(^|[, ])[\x00-\x1F]*[+-]nan[\x00-\x1F]*(?=[, ]|$)"
 
 
 def stripped_line(line: Column) -> Column:
-    return F.regexp_replace(line, TRAILING_DELIMITERS, "")
+    return F.rtrim(line, F.lit(TRAILING_DELIMITERS))
 
 
 def line_tokens(line: Column) -> Column:
@@ -59,6 +59,21 @@ def has_null(values: Column, dim: int | None = None) -> Column:
     return F.when(F.size(values) == dim, reduce(or_, [F.get(values, i).isNull() for i in range(dim)])).otherwise(anywhere)
 
 
+PLAIN_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,3})?"
+MOST_PLAIN_NUMBERS = 256
+
+
+def is_plain_point(line: Column, dim: int) -> Column:
+    """True only for lines of ``dim`` decimal numbers, told without reading them.
+
+    False decides nothing: the line may still be a point whose numbers are
+    written in another way, or have more than ``MOST_PLAIN_NUMBERS`` of them.
+    """
+    if not 1 <= dim <= MOST_PLAIN_NUMBERS:
+        return F.lit(False)
+    return F.coalesce(line.rlike(rf"^(?:{PLAIN_NUMBER}[, ]){{{dim - 1}}}{PLAIN_NUMBER}[, ]*\z"), F.lit(False))
+
+
 def parse_vector(line: Column) -> Column:
     """A point line as ``array<double>`` of any length, or NULL when unreadable."""
     values = parse_tokens(line_tokens(line))

@@ -34,21 +34,14 @@ SCAN_POINT_SHARDS_SQL = pl.SCAN_POINT_SHARDS_SQL
 def ingest(point_lines: DataFrame, output_dir: str, dim: int = pl.POINT_DIM) -> tuple[str, str]:
     """Write valid lines to ``<out>/points`` and invalid ones to ``<out>/quarantine``.
 
-    Both come from one classified plan, cached so the lines are parsed once;
-    each write replaces what a previous run left there, so a rerun never
-    duplicates rows.  Returns the two folders.
+    The lines are read once for each table and never held in memory, where they
+    take many times the space of their files.  Each write replaces what a
+    previous run left there, so a rerun never duplicates rows.  Returns the two
+    folders.
     """
-    classified = pl.classify(point_lines, dim).select("file_name", "line_no", "line", "reason", "features").persist()
     points_dir, quarantine_dir = f"{output_dir}/points", f"{output_dir}/quarantine"
-    try:
-        classified.where(F.col("reason").isNull()).select("file_name", "line_no", "features").write.mode(
-            "overwrite"
-        ).parquet(points_dir)
-        classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_dir)
-    finally:
-        classified.unpersist()
+    pl.valid_points(point_lines, dim).write.mode("overwrite").parquet(points_dir)
+    pl.quarantine(point_lines, dim).write.mode("overwrite").parquet(quarantine_dir)
     return points_dir, quarantine_dir
 
 

@@ -3,9 +3,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import parse_vector, vector_text
+from centroidal.functions.numbers import is_plain_point, parse_vector, vector_text
+from centroidal.plans.point_files import ingest
 from centroidal.sources.models import parse_model_line
-from centroidal.sources.point_lines import classify
+from centroidal.sources.point_lines import classify, quarantine
 
 # Made-up lines for the test, many deliberately malformed.
 GRAMMAR = [
@@ -89,3 +90,22 @@ def test_bad_model_line_fails(spark):
 def test_java_number_text(spark):
     df = spark.createDataFrame([([1.0, 1e7, 0.001, 0.0001, -0.0, math.nan, -math.inf],)], "v array<double>")
     assert df.select(vector_text(F.col("v")).alias("t")).first()["t"] == "1.0,1.0E7,0.001,1.0E-4,-0.0,NaN,-Infinity"
+
+
+def test_plain_points_are_points(spark):
+    """No line that is taken for a point unread may turn out to be none; made-up lines."""
+    texts = [*(text for text, _ in GRAMMAR), "1,2\n", "1e999,-2", "1,2, ,", "1.,2", "12", "1.5 -2e-3", None]
+    df = spark.createDataFrame([(f"a{i}", i, text) for i, text in enumerate(texts)], "file_name string, line_no int, line string")
+    rows = classify(df, 2).select("line", "reason", is_plain_point(F.col("line"), 2).alias("plain")).collect()
+    assert all(r["reason"] is None for r in rows if r["plain"])
+    assert {"1,2", "1,2,", "1 2", "1.5 -2e-3"} <= {r["line"] for r in rows if r["plain"]}
+    bad = [r["line"] for r in rows if r["reason"] is not None]
+    assert sorted(map(str, bad)) == sorted(str(r["line"]) for r in quarantine(df, 2).collect())
+
+
+def test_ingest_holds_no_lines_in_memory(spark, scratch, monkeypatch):
+    df = spark.createDataFrame([("a", 0, "1,2"), ("a", 1, "x")], "file_name string, line_no int, line string")
+    monkeypatch.setattr(type(df), "persist", lambda *_: pytest.fail("lines are cached"))
+    points, others = ingest(df, scratch, 2)
+    assert [tuple(r) for r in spark.read.parquet(points).collect()] == [("a", 0, [1.0, 2.0])]
+    assert [tuple(r) for r in spark.read.parquet(others).collect()] == [("a", 1, "x", "not_a_number")]
