@@ -22,7 +22,7 @@ from centroidal.operators.assign import assign
 from centroidal.operators.model import Model
 from centroidal.plans import labelling
 from centroidal.plans.workspace import new_dir
-from centroidal.sources.point_lines import INGEST_POINT_FILES_SQL, POINT_DIM, classify
+from centroidal.sources.point_lines import INGEST_POINT_FILES_SQL, POINT_DIM, quarantine, valid_points
 from centroidal.streaming.io import ChangelogSink, latest_rows, read_stream, run_to_end
 
 DIM = POINT_DIM
@@ -50,16 +50,8 @@ def start_ingest_lines(lines: DataFrame, output_dir: str, checkpoint: str, trigg
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        c = classify(batch, POINT_DIM).persist()
-        try:
-            c.where(F.col("reason").isNull()).select("file_name", "line_no", "features").write.mode("overwrite").parquet(
-                f"{output_dir}/points/batch_id={batch_id}"
-            )
-            c.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
-        finally:
-            c.unpersist()
+        valid_points(batch, POINT_DIM).write.mode("overwrite").parquet(f"{output_dir}/points/batch_id={batch_id}")
+        quarantine(batch, POINT_DIM).write.mode("overwrite").parquet(f"{output_dir}/quarantine/batch_id={batch_id}")
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()

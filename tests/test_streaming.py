@@ -2,6 +2,9 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+
 from centroidal.operators.model import Centroid, Model
 from centroidal.streaming.io import latest_rows, read_stream, run_to_end
 from centroidal.streaming.jobs import (
@@ -102,7 +105,8 @@ def test_merge_counts_each_batch_once(spark, scratch):
     assert [(r["num_points"], r["center"]) for r in merged] == [(4, [3.0, 6.0])]
 
 
-def test_ingest_restart(spark, scratch):
+def test_ingest_restart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("lines are cached"))
     schema = "file_name string, line_no bigint, line string"
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     os.makedirs(src)
