@@ -162,22 +162,35 @@ def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray
     The product gives distances up to a known rounding error.  A point with a
     single centroid within that error of the least is decided; the few others,
     and numbers so large that squares may overflow, are compared exactly.
+    Distances are kept by centroid, so that every step runs along the points.
     """
     far = ~(np.abs(centers).max(axis=1, initial=0.0) < OVERFLOWS)  # NaN, or no usable distance to any tame point
     norms = np.where(far, np.inf, (centers * centers).sum(axis=1))
-    sizes = (x * x).sum(axis=1)
     if far.all() or norms[~far].max() > TAME:
         return _nearest_exactly(x, centers)
-    rough = norms - 2 * (x @ np.where(far[:, None], 0.0, centers).T)
-    error = 16 * (x.shape[1] + 8) * np.finfo(float).eps * (sizes + norms[~far].max())
-    near = rough <= (rough.min(axis=1) + error)[:, None]
-    decided = (near.sum(axis=1) == 1) & (sizes < TAME)
-    position = near.argmax(axis=1)
+    columns = x.T
+    sizes = np.einsum("ij,ij->j", columns, columns)
+    # Errors grow with the size of the point and of the centroid compared.  The latter is taken off here, so that one
+    # huge centroid leaves no doubt about the others; the nearest one is at most as large as its point and distance allow.
+    error = 4 * (x.shape[1] + 8) * np.finfo(float).eps
+    rough = (-2 * np.where(far[:, None], 0.0, centers)) @ columns
+    rough += (norms * (1 - error))[:, None]
+    limit = rough.min(axis=0)
+    limit += error * (12 * sizes + 6 * np.abs(limit))
+    position, candidates = np.zeros(len(x), dtype=np.intp), np.zeros(len(x), dtype=np.int32)
+    for j, distances in enumerate(rough):
+        near = distances <= limit
+        candidates += near
+        position += np.multiply(near, j, dtype=np.intp)
+    unsure = (candidates != 1) | ~(sizes < TAME)
+    position[unsure] = 0
     least = np.zeros(len(x))
-    for i in range(x.shape[1]):
-        diff = x[:, i] - centers[position, i]
-        least += diff * diff
-    position[~decided], least[~decided] = _nearest_exactly(x[~decided], centers)
+    for column, center in zip(columns, centers.T):
+        diff = column - center[position]
+        diff *= diff
+        least += diff
+    if unsure.any():
+        position[unsure], least[unsure] = _nearest_exactly(x[unsure], centers)
     return position, least
 
 

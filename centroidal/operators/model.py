@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +107,15 @@ class Model:
         return True
 
 
+def model_arrays(models: list[Model], dim: int, last_shards: list[int | None] | None = None) -> list[tuple]:
+    """``(ids, centers, last shard)`` of every model, to broadcast."""
+    values = sum(m.k for m in models) * dim
+    if values > MAX_MODEL_VALUES:
+        raise ValueError(f"{values} centroid values exceed the broadcast limit of {MAX_MODEL_VALUES}")
+    centers = [np.array([c.center for c in m.centroids], dtype=np.float64).reshape(m.k, dim) for m in models]
+    return [(np.array(m.ids, dtype=np.int64), c, last) for m, c, last in zip(models, centers, last_shards or [None] * len(models))]
+
+
 MAX_CENTROIDS = 1_000_000
 
 

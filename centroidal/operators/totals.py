@@ -1,10 +1,12 @@
 """What one training round needs of the points: totals per model and cluster.
 
-One scan serves any number of models.  Tasks label their points with NumPy on
-Arrow batches and keep, for every cluster, the number of points, their sum and
-their squared distances.  A task hands on one row per cluster that received
-points, so neither points nor labels are shuffled, and neither a cluster that
-holds most points nor a large model makes the plan any larger.
+One scan serves any number of models.  Points are first packed in blocks, each a
+matrix in one binary value, which training keeps for all its rounds: they take
+no more room than their numbers, and a round doesn't convert them row by row.
+Tasks label blocks with NumPy and keep, for every cluster, the number of points,
+their sum and their squared distances.  A task hands on one row per cluster that
+received points, so neither points nor labels are shuffled, and neither a cluster
+that holds most points nor a large model makes the plan any larger.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import clean_vectors, nearest_positions
-from centroidal.operators.model import MAX_MODEL_VALUES, Model
+from centroidal.operators.assign import NO_LIMIT, clean_vectors, nearest_positions
+from centroidal.operators.model import Model, model_arrays
 
+BLOCKS = "vectors binary, shards array<long>, ends array<long>"
 TOTALS = "model int, cluster_id int, num_points long, unassigned long, cost double, sums array<double>"
 
 
@@ -31,16 +34,42 @@ def _rows(model: list[int], cluster: list[int], counts: list, sums: np.ndarray)
     return pa.RecordBatch.from_arrays(columns, names=["model", "cluster_id", "num_points", "unassigned", "cost", "sums"])
 
 
+def _pack(batches, dim: int) -> Iterator[pa.RecordBatch]:
+    """One block per batch: its vectors ascending by shard, element by element, and where each shard ends."""
+    for batch in batches:
+        ok, x = clean_vectors(batch.column(0), dim)
+        if not len(x):
+            continue
+        shard = batch.column(1).fill_null(NO_LIMIT).to_numpy()[ok]
+        x = x[np.argsort(shard, kind="stable")]
+        shards, counts = np.unique(shard, return_counts=True)
+        columns = [pa.array([x.T.tobytes()], pa.binary()), *(pa.array([a], pa.list_(pa.int64())) for a in (shards, counts.cumsum()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["vectors", "shards", "ends"])
+
+
+def pack_points(points: DataFrame, dim: int, features: str = "features", shard_col: str | None = None) -> DataFrame:
+    """Blocks of the points that have ``dim`` numbers, for ``block_totals``."""
+    shard = F.col(shard_col).cast("long") if shard_col else F.lit(0).cast("long")
+    return points.select(F.col(features).cast("array<double>"), shard.alias("shard")).mapInArrow(partial(_pack, dim=dim), BLOCKS)
+
+
+def _blocks(batches, dim: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for vectors, shards, ends in zip(*batch.columns):
+            x = np.frombuffer(vectors.as_buffer(), dtype=np.float64).reshape(dim, -1).T
+            yield x, shards.values.to_numpy(), np.append(0, ends.values.to_numpy())
+
+
 def _label_and_add(batches, models, dim: int) -> Iterator[pa.RecordBatch]:
     """Totals of this task's points; the last line of each model is for points without a usable centroid."""
     models = models.value
     sums = [np.zeros((len(ids) + 1, dim)) for ids, _, _ in models]
     counts = [np.zeros((len(ids) + 1, 2)) for ids, _, _ in models]
-    for batch in batches:
-        ok, x = clean_vectors(batch.column(0), dim)
-        shard = batch.column(1).to_numpy(zero_copy_only=False)[ok]
+    for x, shards, ends in _blocks(batches, dim):
         for (_, centers, last_shard), total, count in zip(models, sums, counts):
-            own = x if last_shard is None else x[shard <= last_shard]
+            own = x if last_shard is None else x[: ends[np.searchsorted(shards, last_shard, side="right")]]
+            if not len(own):
+                continue
             position, distance = nearest_positions(own, centers)
             position[position < 0] = len(centers)
             distance[position == len(centers)] = 0
@@ -86,16 +115,13 @@ def cluster_totals(
     ``last_shards`` a model only gets points whose ``shard_col`` is not above its
     own.
     """
-    values = sum(m.k for m in models) * dim
-    if values > MAX_MODEL_VALUES:
-        raise ValueError(f"{values} centroid values exceed the broadcast limit of {MAX_MODEL_VALUES}")
-    arrays = []
-    for model, last in zip(models, last_shards or [None] * len(models)):
-        centers = np.array([c.center for c in model.centroids], dtype=np.float64).reshape(model.k, dim)
-        arrays.append((np.array(model.ids, dtype=np.int64), centers, last))
-    shard = F.col(shard_col).cast("long") if shard_col else F.lit(0).cast("long")
-    shared = points.sparkSession.sparkContext.broadcast(arrays)
-    parts = points.select(features, shard.alias("shard")).mapInArrow(partial(_label_and_add, models=shared, dim=dim), TOTALS)
+    return block_totals(pack_points(points, dim, features, shard_col), models, dim, last_shards)
+
+
+def block_totals(blocks: DataFrame, models: list[Model], dim: int, last_shards: list[int | None] | None = None) -> DataFrame:
+    """``cluster_totals`` of points that ``pack_points`` has packed."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model_arrays(models, dim, last_shards))
+    parts = blocks.mapInArrow(partial(_label_and_add, models=shared, dim=dim), TOTALS)
     return parts.repartition("model", "cluster_id").mapInArrow(partial(_add_up, dim=dim), TOTALS)
 
 

@@ -8,7 +8,7 @@ vanishes for good, and there is no convergence test.  So the counts stored in
 model t describe the labels against model t−1.
 
 Each round is one Spark job: the model is broadcast, every task labels its
-cached points and adds them up per cluster, and only the k new centroids come
+cached blocks of points and adds them up per cluster, and only the k new centroids come
 back to the driver.  The plan is the same for every round and for a model of any
 size.  The same job also measures the cost of model t−1 (sum of least squared
 distances, and how many points had no usable centroid).  Many runs can share the
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from centroidal.functions.vectors import is_clean
 from centroidal.operators.model import Centroid, Model
-from centroidal.operators.totals import cluster_totals
+from centroidal.operators.totals import block_totals, pack_points
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -84,11 +84,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def one_round(
-    points: DataFrame, models: list[Model], dim: int, shard_col: str | None = None, last_shards: list[int | None] | None = None
-) -> list[tuple[Model, Cost]]:
-    """For each model: the next one, and the cost of the points against this one."""
-    totals = cluster_totals(points, models, dim, shard_col=shard_col, last_shards=last_shards).collect()
+def one_round(blocks: DataFrame, models: list[Model], dim: int, last_shards: list[int | None] | None = None) -> list[tuple[Model, Cost]]:
+    """For each model: the next one, and the cost of the packed points against this one."""
+    totals = block_totals(blocks, models, dim, last_shards).collect()
     found = []
     for number in range(len(models)):
         rows = [r for r in totals if r["model"] == number]
@@ -139,16 +137,15 @@ def train_many(
     raises, as a job run with assertions enabled would.  ``final_cost`` adds a
     scan that measures the last models.
     """
-    vectors = F.col(features).cast("array<double>")
-    shard = [F.col(shard_col).alias("shard")] if shard_col else []
-    clean = spread(points.where(is_clean(vectors, dim)).select(vectors.alias("features"), *shard)).persist(storage)
+    needed = points.select(F.col(features).alias("features"), *([F.col(shard_col).alias("shard")] if shard_col else []))
+    blocks = pack_points(spread(needed), dim, shard_col="shard" if shard_col else None).persist(storage)
     try:
         results = {r.name: Training(models={r.start: r.model}) for r in runs}
         unfinished = lambda r, done: done.last_iteration < r.end or (final_cost and r.end not in done.costs)
         while active := [r for r in runs if unfinished(r, results[r.name])]:
             models = [results[r.name].final for r in active]
             limits = [r.max_shard for r in active]
-            for r, model, (following, cost) in zip(active, models, one_round(clean, models, dim, "shard" if shard else None, limits)):
+            for r, model, (following, cost) in zip(active, models, one_round(blocks, models, dim, limits if shard_col else None)):
                 result = results[r.name]
                 t = cost.iteration = result.last_iteration
                 result.costs[t] = cost
@@ -161,7 +158,7 @@ def train_many(
                     on_model(r.name, t + 1, following)
         return results
     finally:
-        clean.unpersist()
+        blocks.unpersist()
 
 
 def train(
