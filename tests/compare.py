@@ -10,6 +10,10 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
+
+TABLES = ["point_lines", "points", "partial_summaries", "centroid_lines", "run_requests"]
+
 
 def _norm(v, digits: int):
     if v is None:
@@ -122,3 +126,10 @@ def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(_plain(v) for v in r) for r in cur.fetchall()]
+
+
+def duck(tables_dir: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    return con

@@ -3,7 +3,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,8 +10,6 @@ ROOT = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-TABLES = ["point_lines", "points", "partial_summaries", "centroid_lines", "run_requests"]
-
 
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -57,10 +54,3 @@ def mid_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return str(data_root() / "odd")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return con

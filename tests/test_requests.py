@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from centroidal.operators import seeding
+from centroidal.operators.label_text import labelled_lines_each
+from centroidal.operators.model import Centroid, Model
 from centroidal.plans import end_to_end, lloyd
 from centroidal.sources.point_lines import valid_points
 
@@ -74,3 +76,15 @@ def test_requests_equal_single_runs(spark, lines, scratch):
 def test_no_request_is_accepted(spark, lines, scratch):
     history, outcomes = end_to_end.run_requests(requests(spark, (0, "/in/", "/out/e/", 1, 1)), lines, f"{scratch}/out")
     assert history.collect() == outcomes.collect() == []
+
+
+def test_lines_of_a_cluster_are_joined(spark):
+    """Few values carry all lines, with the text that a single line would have."""
+    points = spark.createDataFrame([(1 + i % 2, i, [float(i % 4), 0.5]) for i in range(400)], "shard int, line_no long, features array<double>")
+    models = [Model((Centroid(0, 0, (0.0, 0.5)), Centroid(7, 0, (3.0, 0.5)))), Model((Centroid(2, 0, (math.nan, 0.0)),))]
+    rows = labelled_lines_each(points.coalesce(1), models, 2, [2, 1]).collect()
+    assert len(rows) == 3
+    lines = {(r["model"], r["cluster_id"]): r["value"].split("\n") for r in rows}
+    assert sorted(lines[0, 0]) == ["0\t0.0,0.5"] * 100 + ["0\t1.0,0.5"] * 100
+    assert sorted(lines[0, 7]) == ["7\t2.0,0.5"] * 100 + ["7\t3.0,0.5"] * 100
+    assert sorted(lines[1, -1]) == ["-1\t0.0,0.5"] * 100 + ["-1\t2.0,0.5"] * 100

@@ -11,7 +11,7 @@ from centroidal.plans import end_to_end, labelling
 from centroidal.plans.training import lloyd_sql
 from centroidal.sources.models import SAVED_HISTORY_SQL, read_model_text
 from centroidal.sources.point_lines import LINE_CLASSES_SQL
-from conftest import duck
+from compare import duck
 
 
 def test_resume_matches_duckdb_rounds(spark, small_dir):

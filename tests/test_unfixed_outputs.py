@@ -9,7 +9,7 @@ from centroidal.operators.assign import nearest_positions
 from centroidal.plans import end_to_end, labelling, saved_models, training
 from centroidal.sources.models import SAVED_HISTORY_SQL, parse_model_line
 from centroidal.sources.point_lines import LINE_CLASSES_SQL
-from conftest import duck
+from compare import duck
 
 
 def valid_matrix(tables_dir):
