@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.operators import seeding
+from centroidal.operators import assign, seeding
 from centroidal.operators.model import Centroid, Model
-from centroidal.operators.totals import cluster_totals
+from centroidal.operators.totals import cluster_totals, pack_points
 from centroidal.plans import lloyd
 from centroidal.plans.end_to_end import run_files, train_files
 from centroidal.sources.models import read_model_text
@@ -212,3 +212,23 @@ def test_fit_and_predict_on_any_table(spark):
         centroidal.fit(pts, 2, 3)
     with pytest.raises(ValueError):  # two rows have no vector of two numbers
         centroidal.fit(pts, 2, 3, init="first", order_by="row_id", strict=True)
+
+
+def test_training_points_take_the_room_of_their_numbers(spark):
+    """Blocks hold the usable vectors, each shard's together, and little else."""
+    rows = [([float(i), 1.0, -float(i)], i % 3) for i in range(3000)] + [([1.0, None, 2.0], 0), ([1.0], 1), (None, 2)]
+    blocks = pack_points(spark.createDataFrame(rows, "features array<double>, shard int"), 3, shard_col="shard").collect()
+    assert sum(len(b["vectors"]) for b in blocks) == 3000 * 3 * 8
+    assert sum(b["ends"][-1] for b in blocks) == 3000 and all(b["shards"] == sorted(b["shards"]) for b in blocks)
+
+
+def test_huge_centroid_leaves_no_doubt_about_the_others(monkeypatch):
+    x = np.random.default_rng(1).normal(size=(500, 3))
+    centers = np.array([[0.0, 0.0, 0.0], [1.0, 1.0, 1.0], [1e100, 0.0, 0.0]])
+    expected = assign._nearest_exactly(x, centers)
+    compared = []
+    exactly = assign._nearest_exactly
+    monkeypatch.setattr(assign, "_nearest_exactly", lambda a, c: compared.append(len(a)) or exactly(a, c))
+    position, distance = assign.nearest_positions(x, centers)
+    assert (position == expected[0]).all() and (distance == expected[1]).all()
+    assert sum(compared) < 10
