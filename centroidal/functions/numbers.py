@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 DOUBLE_MAX = 1.7976931348623157e308
 
-# Delimiters stripped from the end of a line, and the single-character split.
+# Delimiters stripped from the end of a line.
 TRAILING_DELIMITERS = ", "
-SPLIT_DELIMITER = r"[, ]"
 
 # A signed nan token, which Spark's cast does not read; it is rewritten to NaN.
 SIGNED_NAN = r"(?i)(^|[, ])[\x00-\x1F]*[+-]nan[\x00-\x1F]*(?=[, ]|$)"
@@ -36,11 +35,12 @@ def stripped_line(line: Column) -> Column:
 def line_tokens(line: Column) -> Column:
     """The tokens of a point line: trailing commas/spaces dropped, then split.
 
-    An empty array stands for a line with no token left.
+    An empty array stands for a line with no token left.  Spaces become commas
+    first, because a split at one plain character needs no regular expression.
     """
     s = stripped_line(line)
     s = F.when(F.instr(F.lower(s), "nan") > 0, F.regexp_replace(s, SIGNED_NAN, "$1NaN")).otherwise(s)
-    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, SPLIT_DELIMITER, -1))
+    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(F.replace(s, F.lit(" "), F.lit(",")), ",", -1))
 
 
 def parse_tokens(tokens: Column) -> Column:
