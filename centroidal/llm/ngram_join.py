@@ -169,13 +169,14 @@ def _verify(batches, similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(sets: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """Edges ``a, b`` between linked documents that meet (``node, text, places``)."""
+    """Edges ``a, b`` between linked documents that meet (``node, text, places``).
+
+    They are written at once.  Otherwise the first step of ``components`` would
+    run in the same tasks, and each of them would need two Python workers.
+    """
     sent = sets.mapInArrow(partial(_send, words=words), "group long, part long, node long, tokens binary")
-    return (
-        sent.repartition("group", "part")
-        .sortWithinPartitions("group", "part", "node")
-        .mapInArrow(partial(_verify, similarity=similarity), "a long, b long")
-    )
+    met = sent.repartition("group", "part").sortWithinPartitions("group", "part", "node")
+    return saved(met.mapInArrow(partial(_verify, similarity=similarity), "a long, b long"), "links")
 
 
 def _blocks(documents: Column, n_shingles: Column) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.llm.text_bytes import PLAIN_CODES, RangeHasher
+from centroidal.llm.text_bytes import PLAIN_CODES, RangeHasher, slices
 from centroidal.llm.word_tokens import text_bytes
 
 BUCKETS = 1 << 18
@@ -33,8 +33,8 @@ TELLING = 5.0  # standard deviations between the classes for an n-gram to be tra
 SHARPNESS = 100.0  # a few words in a hundred decide, so averages are small
 REMEMBERED_BYTES = 64 << 20
 WORD_BYTES = 150  # what a remembered word takes beside its bytes
-WORDS_AT_ONCE = 10_000
-TEXTS_AT_ONCE = 1000
+WORDS_AT_ONCE = 2000
+BYTES_AT_ONCE = 1 << 18
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -92,7 +92,7 @@ def telling(documents: Iterator[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def _grams_of_all(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """``word_grams`` of many words, some thousands at a time, and how many each word has."""
+    """``word_grams`` of many words, a few thousand at a time, and how many each word has."""
     hasher, rows, sizes = RangeHasher(), [], []
     for at in range(0, len(words), WORDS_AT_ONCE):
         found, starts = word_grams(words[at : at + WORDS_AT_ONCE], hasher)
@@ -182,14 +182,17 @@ class Scorer:
         logits = np.array([sum([known[w] for w in d]) / max(len(d), 1) for d in documents]) + self._bias
         return 1.0 / (1.0 + np.exp(-np.clip(logits, -500, 500)))
 
+    def score_column(self, texts: pa.Array) -> pa.Array:
+        """``score`` of a string column, some texts at a time: words take many times the memory of their text."""
+        parts = slices(texts.cast(pa.string()), BYTES_AT_ONCE)
+        scores = [self.score(text_bytes(texts.slice(row, end - row))) for row, end, _, _ in parts]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
+
 
 def _score(batches, model) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(*model.value)
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            scores = pa.array(scorer.score(text_bytes(part.column(1))), pa.float64())
-            yield pa.RecordBatch.from_arrays([part.column(0), scores], names=["id", "score"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), scorer.score_column(batch.column(1))], names=["id", "score"])
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -200,8 +203,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(*shared.value)
         for texts in batches:
-            parts = [texts.slice(at, TEXTS_AT_ONCE) for at in range(0, len(texts), TEXTS_AT_ONCE)]
-            yield pa.array(np.concatenate([np.zeros(0), *(scorer.score(text_bytes(p)) for p in parts)]))
+            yield scorer.score_column(texts)
 
     return score(text.cast("string"))
 

@@ -4,14 +4,16 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.llm import components, hot_keys, ngram_join, paragraph_sketch
+from centroidal.llm import components, hot_keys, ngram_join, paragraph_sketch, toxicity
 from centroidal.llm.balanced_mix import mix_sources, source_targets
 from centroidal.llm.ngram_join import similar_documents
 from centroidal.llm.packing import fill_sequences, pack_documents
@@ -107,6 +109,19 @@ def test_similar_documents_equal_all_pairs(docs, nothing, monkeypatch, block, sh
     assert similar_documents(nothing).count() == 0
 
 
+def test_one_python_worker_per_task_compares_documents(docs, monkeypatch):
+    """Edges are read from files where they are joined up, so no task runs two Python steps."""
+    plans = []
+
+    def seen(edges):
+        plans.append(edges._jdf.queryExecution().optimizedPlan().toString())
+        return components.components(edges)
+
+    monkeypatch.setattr(ngram_join, "components", seen)
+    similar_documents(docs)
+    assert len(plans) == 3 and not any("MapInArrow" in p for p in plans)
+
+
 def test_repeats_are_cut_byte_by_byte(docs, nothing):
     seen, expected = set(), {}
     for r in sorted(docs.collect(), key=lambda r: r["doc_id"]):
@@ -291,6 +306,24 @@ def test_toxicity_knows_unseen_misspellings(spark, nothing):
     assert score_toxicity(nothing, untrained).count() == 0
 
 
+def test_scoring_takes_little_memory_beside_the_texts(spark):
+    """20,000 made-up words, each new to the scorer, in 2,000 texts that arrive together."""
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(20_000)]
+    texts = [" ".join([*words[10 * i : 10 * i + 10], *rng.choices(words, k=200)]) for i in range(2000)]
+    scores = np.random.default_rng(4).normal(size=toxicity.BUCKETS).astype(np.float32)
+    shared = spark.sparkContext.broadcast((scores, 0.5))
+    batch = pa.record_batch([pa.array(range(2000)), pa.array(texts)], names=["id", "text"])
+    shared.value
+    tracemalloc.start()
+    found = [x for part in toxicity._score([batch], shared) for x in part.column(1).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20, peak
+    scorer = toxicity.Scorer(scores, 0.5)
+    assert found == [scorer.score([t.encode()])[0] for t in texts]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [site_rule("block", "net"), site_rule("allow", "example.net", "/en/"), site_rule("block", "a.org", "/im")]
     urls = {
