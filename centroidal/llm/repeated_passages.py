@@ -19,10 +19,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from centroidal.llm.storage import saved
 from centroidal.llm.text_bytes import PLAIN_CODES, SLICE_BYTES, RangeHasher, slices
 
 SEED = 24
@@ -93,6 +92,8 @@ def _surroundings(batches, window: int) -> Iterator[pa.RecordBatch]:
         for row, _, data, offsets in slices(batch.column(1)):
             seen, where = None, []
             for i, low, part in _parts(data, offsets, window):
+                if not repeated[row + i].is_valid:
+                    continue
                 if seen != i:
                     seen, wanted = i, np.sort(repeated[row + i].values.to_numpy().view(np.uint64))
                 first, n, seed, _ = runs.find(part)
@@ -203,11 +204,12 @@ def cut_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", text
     it keeps.  Different texts need different ids, and ids can't be NULL.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    by_id = texts.repartition("id")  # joined twice with columns that leave it as it is, so texts are shuffled once
     seeds = texts.mapInArrow(partial(_seeds, window=window), "id long, seeds array<long>")
-    keyed = seeds.select("id", F.explode("seeds").alias("seed"))
-    common = keyed.groupBy("seed").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed")
-    wanted = keyed.join(common, "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
-    around = texts.join(wanted.hint("shuffle_hash"), "id").mapInArrow(
+    times = F.count(F.lit(1)).over(Window.partitionBy("seed"))
+    common = seeds.select("id", F.explode("seeds").alias("seed")).withColumn("times", times).where("times > 1")
+    wanted = common.groupBy("id").agg(F.collect_set("seed").alias("seeds"))
+    around = by_id.join(wanted.hint("shuffle_hash"), "id", "left").mapInArrow(
         partial(_surroundings, window=window), "seed long, id long, start long, settled long, around binary"
     )
     ranges = (
@@ -215,8 +217,8 @@ def cut_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", text
         .sortWithinPartitions("seed", "id", "start")
         .mapInArrow(partial(_covered, window=window), "id long, low long, high long")
     )
-    by_document = saved(ranges, "ranges").groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    cut = texts.join(by_document.hint("shuffle_hash"), "id", "left").mapInArrow(
+    by_document = ranges.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    cut = by_id.join(by_document.hint("shuffle_hash"), "id", "left").mapInArrow(
         _cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
     return cut.withColumnRenamed("id", id_col)

@@ -139,6 +139,16 @@ def test_repeats_are_cut_byte_by_byte(docs, nothing):
     assert cut_repeats(nothing).count() == 0
 
 
+def test_texts_are_shuffled_once_to_cut_repeats(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    cut = cut_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+    cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert len(reused) == 1 and "text#" in reused[0]
+    assert plan.count("Exchange hashpartitioning") - len(reused) == 5
+
+
 def test_token_counts_and_packing_equal_the_library(docs, nothing, vocabulary):
     from tokenizers import Tokenizer
 
