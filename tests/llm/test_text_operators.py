@@ -24,6 +24,7 @@ from centroidal.llm.segment_search import top_products
 from centroidal.llm.token_counts import count_tokens
 from centroidal.llm.toxicity import learn_toxicity, score_toxicity
 from centroidal.llm.url_rules import judge_urls, site_rule, words_rule
+from centroidal.llm.word_tokens import WordEncoder, read_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, source string, id string, node long, size int"
@@ -180,6 +181,24 @@ def test_special_strings_count_as_the_library_counts_them(spark, vocabulary):
     assert {i: r["n_tokens"] for i, r in rows_by_id(found).items()} == expected
 
 
+def test_words_are_encoded_once_in_any_case_and_before_punctuation(vocabulary):
+    encoder = WordEncoder(read_vocabulary(vocabulary))
+    encoder.ids(b"Word, word. WORD word,")
+    assert sorted(encoder._ids) == [b",", b".", b"word"]
+
+
+def test_folded_words_keep_the_ids_of_the_library(vocabulary):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(vocabulary)
+    encoder = WordEncoder(read_vocabulary(vocabulary))
+    marks = ["H\u0331 h\u0331", "I\u0307 İ", "T\u0308,\u0301 a,\u0338"]  # some letters join with a mark in one case only
+    special = ["<|ENDOFTEXT|> a,b", "A<|endoftext|>, B."]
+    for text in ["U.S.A., e.g. (A).,; x..y a,.b", "Don'T, we'LL.'s 1,5.A", "É, É. ÀB.C ẞ ſ K", "", *marks, *special]:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text.encode()), "<u4").tolist() == expected, text
+
+
 def test_sequences_are_filled_well():
     rng = random.Random(1)
     histogram = Counter(min(4096, int(rng.expovariate(1 / 600)) + 1) for _ in range(50_000))
