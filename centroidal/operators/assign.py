clustering_cost: keep the labelling code short enough for the JVM to compile

Symptom: clustering_cost used 781 CPU seconds per GB of input, nearly all in the stage that parses and labels the lines.
Evidence: the method generated for a model of 16 centres with 6 numbers had 12,093 bytes of bytecode. The JVM never compiles methods above 8,000 bytes, so each distance was interpreted.
Fix: distances are computed from elements that are never NULL, which leaves the NULL checks out of the generated code, and the id and distance are plain columns instead of a struct. Models whose code would still be too long use the NumPy kernel.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 97 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6119 -> 838 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.17 GB, longest task 130 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1222 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 97 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,12 +10,12 @@ assigned at all (NULL id).
 Two kernels compute the same labels:
 
 * ``unrolled``: the model is written into the plan as literals, one distance
-  expression per centroid and a ``least`` over ``(distance, id)`` structs.  It
-  stays inside whole-stage codegen and never shuffles the points.  Used while
-  k·d is at most ``UNROLL_LIMIT``.
+  expression per centroid and a ``least`` over them.  It stays inside
+  whole-stage codegen and never shuffles the points.  Used for models small
+  enough for ``is_unrolled``.
 * ``arrow``: a function of the vector alone that works with NumPy on Arrow
   batches, the model shipped once per executor as a broadcast.  Used for larger
-  models, where a literal plan would take longer to compile than to run.
+  models, whose generated code the JVM would only interpret.
 """
 
 from __future__ import annotations
@@ -32,7 +32,10 @@ from centroidal.functions.numbers import DOUBLE_MAX
 from centroidal.functions.vectors import fixed_squared_distance, is_fixed_clean
 from centroidal.operators.model import MAX_MODEL_VALUES, Model
 
-UNROLL_LIMIT = 256
+# The JVM never compiles a method above 8000 bytes of bytecode, and interpreted
+# code labels points ten times slower.  Unrolled code takes up to 56 bytes for
+# each of (k + 2)·(d + 1); this leaves room for other operators in the method.
+UNROLL_LIMIT = 128
 DISTANCES_AT_ONCE = 1 << 20
 TAME = 1e290  # squares up to here can be added without overflow
 NO_LIMIT = np.iinfo(np.int64).max
@@ -43,6 +46,11 @@ OVERFLOWS = 1e160  # an element this large has no usable distance to a tame poin
 cloudpickle.register_pickle_by_value(sys.modules["centroidal"])
 
 
+def is_unrolled(k: int, dim: int) -> bool:
+    """Whether a model of ``k`` centres of ``dim`` numbers is written into the plan."""
+    return (k + 2) * (dim + 1) <= UNROLL_LIMIT
+
+
 def _columns(features: Column, dim: int) -> list[Column]:
     return [F.get(features, i) for i in range(dim)]
 
@@ -67,28 +75,28 @@ def nearest_of(distances: list[Column], model: Model) -> Column:
     return cands[0] if len(cands) == 1 else F.least(*cands)
 
 
-def add_nearest(df: DataFrame, xs: list[Column], model: Model, out: str = "_b", prefix: str = "_d") -> DataFrame:
-    """Add ``out`` = ``struct(dist_sq, cluster_id)`` of the nearest usable centroid (or NULL).
+def add_nearest(df: DataFrame, xs: list[Column], model: Model, id_col: str, dist_col: str, prefix: str = "_d") -> DataFrame:
+    """Add the nearest usable centroid's id and squared distance, both NULL when there is none.
 
-    Three projections, each value computed once per row: the squared distance
-    to every centroid; their minimum over usable distances (below the largest
-    finite double, so NaN and overflow drop out) as a plain ``least``; then the
-    id of the first centroid in ascending id order at that minimum, so ties go
-    to the lower id.  All of it is primitive arithmetic in generated code.
+    Four projections, each value computed once per row: the elements, with NaN
+    for a missing one; the squared distance to every centroid; the least of
+    them, which counts only below the largest finite double, so NaN and
+    overflow drop out; then the id of the first centroid in ascending id order
+    at that distance, so ties go to the lower id.  No distance is NULL on the
+    way, so the generated code needs no NULL checks and stays short.
     """
     if model.k == 0:
-        return df.withColumn(out, F.lit(None).cast("struct<dist_sq:double,cluster_id:int>"))
-    names = [f"{prefix}{j}" for j in range(model.k)]
-    with_d = df.select("*", *[d.alias(n) for d, n in zip(distance_columns(xs, model, prefix), names)])
-    usable = [F.when(F.col(n) < F.lit(DOUBLE_MAX), F.col(n)) for n in names]
-    low = f"{prefix}min"
-    with_min = with_d.withColumn(low, usable[0] if len(usable) == 1 else F.least(*usable))
+        return df.select("*", F.lit(None).cast("int").alias(id_col), F.lit(None).cast("double").alias(dist_col))
+    elements, names, low = [f"{prefix}x{i}" for i in range(len(xs))], [f"{prefix}{j}" for j in range(model.k)], f"{prefix}min"
+    known = df.select("*", *[F.coalesce(x, F.lit(float("nan"))).alias(n) for x, n in zip(xs, elements)])
+    with_d = known.select("*", *distance_columns([F.col(n) for n in elements], model, prefix))
+    with_min = with_d.withColumn(low, F.col(names[0]) if len(names) == 1 else F.least(*names))
+    usable = F.col(low) < F.lit(DOUBLE_MAX)
     pick = None
     for n, c in sorted(zip(names, model.centroids), key=lambda pair: pair[1].cluster_id):
         cond = F.col(n) == F.col(low)
         pick = F.when(cond, F.lit(c.cluster_id)) if pick is None else pick.when(cond, F.lit(c.cluster_id))
-    best = F.when(F.col(low).isNotNull(), F.struct(F.col(low).alias("dist_sq"), pick.alias("cluster_id")))
-    return with_min.withColumn(out, best).drop(*names, low)
+    return with_min.select(*df.columns, F.when(usable, pick).alias(id_col), F.when(usable, F.col(low)).alias(dist_col))
 
 
 def nearest_struct(xs: list[Column], model: Model) -> Column:
@@ -115,18 +123,17 @@ def assign(
     if model.k and model.dim != dim:
         raise ValueError(f"model centres have {model.dim} elements, points {dim}")
     if method == "auto":
-        method = "unrolled" if model.k * dim <= UNROLL_LIMIT else "arrow"
+        method = "unrolled" if is_unrolled(model.k, dim) else "arrow"
     if method == "arrow":
         return _assign_arrow(points, model, features, cluster_col, dist_col, dim)
     if method != "unrolled":
         raise ValueError(f"unknown assignment method {method!r}")
     f = F.col(features)
-    valid = is_fixed_clean(f, dim)
-    with_best = add_nearest(points, _columns(f, dim), model, out="_best")
-    with_best = with_best.withColumn("_best", F.when(valid, F.col("_best")))
-    fields = [F.when(valid, F.coalesce(F.col("_best.cluster_id"), F.lit(-1))).alias(cluster_col)]
+    known = points.withColumn("_valid", is_fixed_clean(f, dim))
+    with_best = add_nearest(known, _columns(f, dim), model, "_id", "_sq")
+    fields = [F.when(F.col("_valid"), F.coalesce(F.col("_id"), F.lit(-1))).alias(cluster_col)]
     if dist_col:
-        fields.append(F.col("_best.dist_sq").alias(dist_col))
+        fields.append(F.when(F.col("_valid"), F.col("_sq")).alias(dist_col))
     # A one-row generator publishes the labels: filters on them stay above it
     # instead of being pushed down and recomputing every distance.
     return with_best.select(*[F.col(c) for c in points.columns], F.inline(F.array(F.struct(*fields))))

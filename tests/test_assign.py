@@ -1,11 +1,12 @@
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import _nearest_exactly, assign, centroid_distances, nearest_positions
+from centroidal.operators.assign import _nearest_exactly, assign, centroid_distances, is_unrolled, nearest_positions
 from centroidal.operators.model import Centroid, Model
 from centroidal.operators.totals import chosen_centroids
 
@@ -66,6 +67,22 @@ def test_assignment_does_not_shuffle(spark):
     assert "Exchange" not in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("k, dim", [(16, 6), (62, 1), (40, 2), (9, 10), (1, 41)])
+def test_generated_code_is_short_enough_to_compile(spark, capsys, k, dim):
+    assert is_unrolled(k, dim) and not is_unrolled(k + 10, dim + 10)
+    model = Model(tuple(Centroid(j, 0, tuple(j + i / 7 for i in range(dim))) for j in range(k)))
+    assign(spark.createDataFrame([([0.0] * dim,)], "features array<double>"), model, dim=dim).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods for good
+
+
+@pytest.mark.parametrize("method", ["unrolled", "arrow"])
+def test_null_and_ragged_vectors_have_no_label(spark, method):
+    model = Model((Centroid(5, 0, (0.0, 0.0)),))
+    pts = [[0.0, 0.0, 0.0], [None, None], [], [1.0, None, 1.0], None, [math.nan, None], [3.0, 4.0]]
+    assert labels(spark, pts, model=model, method=method) == [(None, None)] * 6 + [(5, 25.0)]
+
+
 def test_matrix_product_decides_like_exact_distances():
     rng = np.random.default_rng(5)
     centers = np.concatenate([rng.normal(0, 3, (30, 5)), rng.integers(-2, 3, (30, 5))])
