order_by_cluster: parse point lines in generated code and strip only lines that need it

Symptom: order_by_cluster used 494 CPU seconds per GB of input once labelling itself was fast, most of them for parsing lines.
Evidence: the check for unreadable numbers held a lambda inside the generator, so Spark interpreted that step for every line. Cutting delimiters off the end read each line from its start, up to four times, also where there was nothing to cut.
Fix: the generator only hands on the parsed numbers; the reason why a line is no point is worked out above it, and left out of the plan where only points are kept. Lines are stripped only if they end with a delimiter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1277 -> 694 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 120 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7186 -> 2259 s, shuffle 0.99 -> 0.99 GB, spill 0.81 -> 0.81 GB, read 4.40 -> 4.40 GB, longest task 151 -> 35 s, peak JVM execution memory of a task 1242 -> 1275 MB; with hot keys, at 1 GB of input CPU 1562 -> 595 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 107 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -29,7 +29,9 @@ SIGNED_NAN = r"(?i)(^|[, ])[\x00-\x1F]*[+-]nan[\x00-\x1F]*(?=[, ]|$)"
 
 
 def stripped_line(line: Column) -> Column:
-    return F.rtrim(line, F.lit(TRAILING_DELIMITERS))
+    """The line without delimiters at its end; ``rtrim`` reads a line from its start, so it only gets those that have some."""
+    ends = reduce(or_, [line.endswith(c) for c in TRAILING_DELIMITERS])
+    return F.when(ends, F.rtrim(line, F.lit(TRAILING_DELIMITERS))).otherwise(line)
 
 
 def line_tokens(line: Column) -> Column:
@@ -39,8 +41,8 @@ def line_tokens(line: Column) -> Column:
     first, because a split at one plain character needs no regular expression.
     """
     s = stripped_line(line)
-    s = F.when(F.instr(F.lower(s), "nan") > 0, F.regexp_replace(s, SIGNED_NAN, "$1NaN")).otherwise(s)
-    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(F.replace(s, F.lit(" "), F.lit(",")), ",", -1))
+    readable = F.when(line.contains("n") | line.contains("N"), F.regexp_replace(s, SIGNED_NAN, "$1NaN")).otherwise(s)
+    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(F.replace(readable, F.lit(" "), F.lit(",")), ",", -1))
 
 
 def parse_tokens(tokens: Column) -> Column:
@@ -51,12 +53,15 @@ def parse_tokens(tokens: Column) -> Column:
 FEW_NUMBERS = 32
 
 
-def has_null(values: Column, dim: int | None = None) -> Column:
-    """True when an ``array<double>`` holds a NULL element; quickest for arrays of ``dim`` numbers, if they are few."""
-    anywhere = F.exists(values, lambda x: x.isNull())
-    if dim is None or dim > FEW_NUMBERS:
-        return anywhere
-    return F.when(F.size(values) == dim, reduce(or_, [F.get(values, i).isNull() for i in range(dim)])).otherwise(anywhere)
+def has_null(values: Column) -> Column:
+    """True when an ``array<double>`` holds a NULL element."""
+    return F.exists(values, lambda x: x.isNull())
+
+
+def is_point(values: Column, dim: int) -> Column:
+    """True for arrays of ``dim`` numbers without NULL; few numbers are checked one by one, without a lambda."""
+    nulls = reduce(or_, [F.get(values, i).isNull() for i in range(dim)]) if 1 <= dim <= FEW_NUMBERS else has_null(values)
+    return (F.size(values) == dim) & ~nulls
 
 
 PLAIN_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]{1,3})?"
@@ -87,11 +92,11 @@ def line_problem(values: Column, dim: int) -> Column:
     number, 'wrong_dimension' when every token is a number but there are not
     ``dim`` of them.
     """
-    n = F.size(values)
     return (
-        F.when(n == 0, F.lit("empty"))
-        .when(has_null(values, dim), F.lit("not_a_number"))
-        .when(n != dim, F.lit("wrong_dimension"))
+        F.when(F.size(values) == 0, F.lit("empty"))
+        .when(is_point(values, dim), F.lit(None))
+        .when(has_null(values), F.lit("not_a_number"))
+        .when(F.size(values) != dim, F.lit("wrong_dimension"))
     )
 
 

@@ -40,16 +40,14 @@ def scan_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def classify(lines: DataFrame, dim: int = POINT_DIM, line_col: str = "line") -> DataFrame:
     """Adds ``reason`` (NULL for a valid point) and ``features`` (NULL unless valid).
 
-    The parsed tokens are computed once in a projection and both outputs come
-    out of a one-row generator on top of it.  Filters on ``reason`` therefore
-    stay above the parse: Catalyst cannot push them down and repeat the parse
-    inside the filter.
+    The parsed tokens come out of a one-row generator and both outputs are worked
+    out above it.  Filters on ``reason`` therefore stay above the parse: Catalyst
+    cannot push them down and repeat the parse inside the filter.  It does drop
+    the reasons where only valid points are kept.
     """
-    parsed = lines.withColumn("_values", parse_tokens(line_tokens(F.col(line_col))))
-    values = F.col("_values")
-    reason = line_problem(values, dim)
-    outputs = F.struct(reason.alias("reason"), F.when(reason.isNull(), values).alias("features"))
-    return parsed.select(*[F.col(c) for c in lines.columns], F.inline(F.array(outputs)))
+    parsed = lines.select("*", F.explode(F.array(parse_tokens(line_tokens(F.col(line_col))))).alias("_values"))
+    reason = line_problem(F.col("_values"), dim)
+    return parsed.select(*lines.columns, reason.alias("reason"), F.when(reason.isNull(), F.col("_values")).alias("features"))
 
 
 def valid_points(lines: DataFrame, dim: int = POINT_DIM, line_col: str = "line") -> DataFrame:

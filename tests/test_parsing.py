@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from centroidal.functions.numbers import is_plain_point, parse_vector, vector_text
 from centroidal.plans.point_files import ingest
 from centroidal.sources.models import parse_model_line
-from centroidal.sources.point_lines import classify, quarantine
+from centroidal.sources.point_lines import classify, quarantine, valid_points
 
 # Made-up lines for the test, many deliberately malformed.
 GRAMMAR = [
@@ -73,6 +74,24 @@ def test_reasons(spark, line, reason):
     assert (r["features"] is None) == (reason is not None)
 
 
+def test_points_are_parsed_in_generated_code(spark, tmp_path):
+    """A lambda in the generator would have Spark interpret it, and reasons nobody reads need not be worked out."""
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([("f", 0, "1,2")], "file_name string, line_no int, line string").write.parquet(path)
+    plan = valid_points(spark.read.parquet(path), 2)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate", plan) and "not_a_number" not in plan
+
+
+def test_odd_lines_among_points(spark):
+    """Made-up lines: missing, signed NaN, words with an n, and numbers of the right count beside unreadable ones."""
+    texts = [None, "-NAN,2", "1 +nan", "-nan,n", "Infinity,nan", "one,2", "1,,2", "N", "3,4", "3,4"]
+    df = spark.createDataFrame([("f", i, text) for i, text in enumerate(texts)], "file_name string, line_no int, line string")
+    rows = {r["line_no"]: (r["reason"], str(r["features"])) for r in classify(df, 2).collect()}
+    points = {0: "None", 1: "[nan, 2.0]", 2: "[1.0, nan]", 4: "[inf, nan]", 8: "[3.0, 4.0]", 9: "[3.0, 4.0]"}
+    assert rows == {i: (None, points[i]) if i in points else ("not_a_number", "None") for i in range(len(texts))}
+    assert {r["line_no"]: str(r["features"]) for r in valid_points(df, 2).collect()} == points
+
+
 def test_model_line_uses_id_after_tab(spark):
     df = spark.createDataFrame([("9\t0,2,1.0,2.0",), ("3\t3,0,1.0E-4,-0.0,NaN,Infinity",)], "line string")
     rows = df.select(parse_model_line(F.col("line")).alias("m")).select("m.*").collect()
