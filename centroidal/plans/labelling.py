sink_assignments: read the label table once to write sorted text

Symptom: sink_assignments read 12.7 million rows to write 3.15 million lines, and made each line of text twice.
Evidence: the sort by cluster id read the whole label table, text included, to find its ranges, and then again to shuffle it.
Fix: clusters are counted while the label table is saved. The counts tell which files each cluster fills, so the table is read once and no range is searched. Lines still ascend by cluster id over all files and by file and line within each; a large cluster spans several files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1680 -> 586 s, shuffle 1.20 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.97 GB, longest task 104 -> 23 s, peak JVM execution memory of a task 235 -> 42 MB; at 6 GB of input CPU 8868 -> 2570 s, shuffle 7.27 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 24.86 -> 18.28 GB, longest task 159 -> 31 s, peak JVM execution memory of a task 168 -> 503 MB; with hot keys, at 1 GB of input CPU 1537 -> 631 s, shuffle 1.20 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.97 GB, longest task 101 -> 25 s, peak JVM execution memory of a task 235 -> 42 MB.

@@ -9,7 +9,7 @@ so labelling is a map-only pass over the points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import is_fixed_clean
@@ -107,15 +107,27 @@ def nearest_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
 NEAREST_CENTROID_SQL = LABELLED_LINES_SQL + "\nSELECT file_name, line_no, cluster_id, dist_sq FROM labels"
 
 
+NUMBERS_AT_ONCE = 2_000_000  # that one task sorts and writes as text
+MOST_CLUSTERS = 100_000  # counted while labels are saved
+
+
 def publish_labels(labelled: DataFrame, table_path: str, text_path: str) -> DataFrame:
     """Save labelled point lines as a table and, from there, as text ascending by id; returns the table.
 
-    Lines are parsed and labelled once, for the table.
+    Lines are parsed and labelled once, for the table.  The clusters are counted
+    on the way, so the table is read once for the text.
     """
     spark = labelled.sparkSession
-    labelled.select("file_name", "line_no", "features", "cluster_id").write.parquet(table_path)
+    seen = Observation()
+    # exact as long as there are fewer clusters than it may return
+    clusters = F.expr(f"approx_top_k(cluster_id, {MOST_CLUSTERS}, {2 * MOST_CLUSTERS})").alias("clusters")
+    rows = labelled.select("file_name", "line_no", "features", "cluster_id")
+    rows.observe(seen, clusters, F.sum(F.size("features")).alias("numbers")).write.parquet(table_path)
     published = spark.read.parquet(table_path)
-    write_labels_text(published, text_path, then_by=[file_number("file_name"), "line_no"])
+    found = seen.get["clusters"]
+    sizes = {r["item"]: r["count"] for r in found if r["item"] is not None} if len(found) < MOST_CLUSTERS else None
+    tasks = 1 + (seen.get["numbers"] or 0) // NUMBERS_AT_ONCE
+    write_labels_text(published, text_path, then_by=[file_number("file_name"), "line_no"], sizes=sizes, tasks=tasks)
     return published
 
 

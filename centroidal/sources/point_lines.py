@@ -12,6 +12,8 @@ table on that reason, so every line lands in exactly one of them.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -193,27 +195,45 @@ def label_line(cluster_id: F.Column, features: F.Column) -> F.Column:
     return F.concat(cluster_id.cast("string"), F.lit("\t"), vector_text(features))
 
 
-def write_labels_text(labelled: DataFrame, path: str, then_by: list | None = None) -> None:
+def in_size_order(lines: DataFrame, keys: list[str], sizes: dict[int, int], tasks: int) -> DataFrame:
+    """``lines`` ascending by cluster id over ``tasks`` even partitions, and by all ``keys`` within each.
+
+    ``sizes`` has the number of lines of every cluster.  They tell which
+    partitions a cluster fills, so no line is read to find that out; a large
+    cluster spans several, its lines dealt out by their keys.
+    """
+    clusters = sorted(sizes)
+    room = np.array([sizes[c] for c in clusters], dtype=float) * tasks / sum(sizes.values())
+    first = np.append(0.0, room.cumsum()[:-1])  # exactly where the cluster before ends, so rounding can't mix them up
+    places = pa.table({"cluster_id": pa.array(clusters, pa.int32()), "_first": first, "_room": room})
+    placed = lines.join(F.broadcast(lines.sparkSession.createDataFrame(places)), "cluster_id", "left")
+    part = F.pmod(F.xxhash64(*keys), F.lit(1 << 20)) / F.lit(1 << 20)  # from 0 to below 1
+    place = F.coalesce((F.col("_first") + F.col("_room") * part).cast("int"), F.lit(0))  # lines without a cluster come first
+    return placed.repartitionById(tasks, F.least(place, F.lit(tasks - 1))).sortWithinPartitions(*keys)
+
+
+def write_labels_text(
+    labelled: DataFrame, path: str, then_by: list | None = None, sizes: dict[int, int] | None = None, tasks: int = 1
+) -> None:
     """Write labelled points as text, globally ascending by cluster id.
 
-    A range-partitioned sort on ``(cluster_id, *then_by)`` writes part files
-    whose name order is the id order.  The sort reads its rows twice, so they
-    should come from a saved table.  The secondary keys split a cluster that
-    holds a large share of the points over several tasks; points are never
-    gathered into one file.
+    The part files' name order is the id order, and a cluster that holds a large
+    share of the points is split over several of them by the keys ``then_by``;
+    points are never gathered into one file.  With the ``sizes`` of all clusters
+    the rows are read once and written by ``tasks`` tasks.  Without them a
+    range-partitioned sort reads its rows twice, so they should come from a
+    saved table.
     """
     from centroidal.plans.workspace import exists
 
     spark = labelled.sparkSession
     if exists(spark, path):
         raise FileExistsError(path)
-    keys = [F.col("cluster_id")] + [F.col(c) if isinstance(c, str) else c for c in (then_by or [])]
-    (
-        labelled.select(*keys, label_line(F.col("cluster_id"), F.col("features")).alias("value"))
-        .orderBy(*keys)
-        .select("value")
-        .write.text(path)
-    )
+    then = [(F.col(c) if isinstance(c, str) else c).alias(f"_key{i}") for i, c in enumerate(then_by or [])]
+    keys = ["cluster_id", *[f"_key{i}" for i in range(len(then))]]
+    lines = labelled.select("cluster_id", *then, label_line(F.col("cluster_id"), F.col("features")).alias("value"))
+    ordered = in_size_order(lines, keys, sizes, tasks) if sizes else lines.orderBy(*keys)
+    ordered.select("value").write.text(path)
 
 
 def read_labels_text(spark: SparkSession, path: str) -> DataFrame:

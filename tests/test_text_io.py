@@ -1,8 +1,11 @@
 import math
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from centroidal.plans import labelling
 from centroidal.plans.saved_models import read_models_text, write_models_text
 from centroidal.sources.models import parse_model_line
 from centroidal.sources.point_lines import read_labels_text, read_point_text, write_labels_text
@@ -42,6 +45,29 @@ def test_label_text_is_globally_sorted(spark, scratch):
     assert back == sum(1 for r in rows if r[0] == 1)
 
 
+def test_published_labels_are_read_once_and_sorted(spark, scratch, monkeypatch):
+    """Most lines are in one cluster, which spans several files; made-up points, one of them delivered twice."""
+    rows = [("Instance1.txt", i, [float(i), 0.5], 3 if i % 10 else i % 7 - 1) for i in range(2000)]
+    rows += [rows[5], ("other.txt", 0, [1.0, 2.0], 12)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, features array<double>, cluster_id int").repartition(5)
+    monkeypatch.setattr(labelling, "NUMBERS_AT_ONCE", 500)
+    monkeypatch.setattr(type(df), "orderBy", lambda *_: pytest.fail("a range sort reads all rows twice"))
+    table = labelling.publish_labels(df, f"{scratch}/table", f"{scratch}/text")
+    assert table.count() == len(rows)
+    files = [Path(scratch, "text", n).read_text().splitlines() for n in sorted(os.listdir(f"{scratch}/text")) if n.startswith("part-")]
+    lines = [line for file in files for line in file]
+    assert sorted(lines) == sorted(f"{c}\t{x},{y}" for _, _, (x, y), c in rows)
+    ids = [int(line.split("\t")[0]) for line in lines]
+    assert ids == sorted(ids)
+    assert len(files) == 9 and max(map(len, files)) < len(rows) / 5
+
+
+def test_no_labels_are_published_as_no_lines(spark, scratch):
+    df = spark.createDataFrame([], "file_name string, line_no bigint, features array<double>, cluster_id int")
+    labelling.publish_labels(df, f"{scratch}/table", f"{scratch}/text")
+    assert read_labels_text(spark, f"{scratch}/text").count() == 0
+
+
 def test_model_text_round_trip(spark, scratch):
     history = spark.createDataFrame(
         [
@@ -69,8 +95,6 @@ def test_model_text_round_trip(spark, scratch):
 
 
 def test_point_shards_read_only_the_named_files(spark, scratch):
-    import pytest
-
     from centroidal.sources.point_lines import read_point_shards
 
     os.makedirs(f"{scratch}/in")
